@@ -9,14 +9,18 @@ read back.  The business date of every job is ``AS_OF`` unless given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.operators import activities as act
 from gridlake.operators import attributes as attr
+from gridlake.operators import billing as bil
+from gridlake.operators import explore as exp
+from gridlake.operators import quality as qual
 from gridlake.operators.conform import conform, drop_null_fields
 from gridlake.plans.workspace import run_folder
 from gridlake.sources.catalog import register_table
 from gridlake.sources.files import write_parquet_overwrite
-from gridlake.sources.tables import read_conformed, read_conformed_tables, read_landing
+from gridlake.sources.tables import read_conformed, read_conformed_tables, read_landing, read_table
 
 AS_OF = "2025-01-01"
 
@@ -94,3 +98,132 @@ def customer_attributes_extended(spark: SparkSession, root: str) -> DataFrame:
     t = read_conformed_tables(spark, root, ATTRIBUTE_INPUTS)
     return attr.customer_attributes_extended(t["business_partner"], t["contract"], t["supplier_switch"],
                                              t["billing"], t["payment"], AS_OF)
+
+
+# ---------------------------------------------------------------- billing rules
+
+
+DEBT_DAYS = 90
+
+
+def billing_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return bil.billing_schedule(read_conformed(spark, root, "contract"), AS_OF)
+
+
+def rate_bills(spark: SparkSession, root: str) -> DataFrame:
+    t = read_conformed_tables(spark, root, ["consumption_monthly", "business_partner", "contract"])
+    return bil.rate_bills(t["consumption_monthly"], t["business_partner"], t["contract"],
+                          read_table(spark, root, "customer_profiles"))
+
+
+def consumption_from_bills(spark: SparkSession, root: str) -> DataFrame:
+    return bil.consumption_from_bills(read_conformed(spark, root, "billing"))
+
+
+def payable_bills(spark: SparkSession, root: str) -> DataFrame:
+    return bil.payable_bills(read_conformed(spark, root, "billing"), AS_OF, DEBT_DAYS)
+
+
+def unpaid_overdue_bills(spark: SparkSession, root: str) -> DataFrame:
+    return bil.unpaid_overdue_bills(read_conformed(spark, root, "billing"), read_conformed(spark, root, "payment"),
+                                    AS_OF, DEBT_DAYS)
+
+
+def bills_before_switch(spark: SparkSession, root: str) -> DataFrame:
+    return bil.bills_before_switch(read_conformed(spark, root, "billing"),
+                                   read_conformed(spark, root, "supplier_switch"), scope="contract")
+
+
+def bills_before_switch_customer(spark: SparkSession, root: str) -> DataFrame:
+    return bil.bills_before_switch(read_conformed(spark, root, "billing"),
+                                   read_conformed(spark, root, "supplier_switch"), scope="customer")
+
+
+def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return bil.billing_reconciliation(read_conformed(spark, root, "billing"),
+                                      read_conformed(spark, root, "consumption_monthly"))
+
+
+def bill_sequence(spark: SparkSession, root: str) -> DataFrame:
+    bills = read_conformed(spark, root, "billing").select(
+        "b_business_partner_no", "b_billing_no", "b_billing_date", "b_billing_amount")
+    return bil.order_by_date(bills, "b_business_partner_no", "b_billing_date", "b_billing_no",
+                             tie_breakers=("b_billing_amount",))
+
+
+def payment_sequence(spark: SparkSession, root: str) -> DataFrame:
+    pays = read_conformed(spark, root, "payment").select(
+        "p_business_partner_no", "p_payment_no", "p_billing_no", "p_payment_date", "p_payment_amount")
+    return bil.order_by_date(pays, "p_business_partner_no", "p_payment_date", "p_payment_no",
+                             tie_breakers=("p_billing_no", "p_payment_amount"))
+
+
+# ---------------------------------------------------------------- quality and exploration
+
+
+def switch_reasons_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return qual.switch_reasons_by_year(read_conformed(spark, root, "supplier_switch"))
+
+
+def kwh_band_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return qual.kwh_band_quantiles(read_conformed(spark, root, "billing"),
+                                   read_conformed(spark, root, "business_partner"))
+
+
+def landing_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return qual.landing_quality_report({n: read_landing(spark, root, n) for n in qual.LANDING_CHECKS})
+
+
+def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
+    children = {n: read_landing(spark, root, n) for n in qual.CHILD_KEYS}
+    return qual.orphan_child_rows(read_landing(spark, root, "business_partner"), children)
+
+
+DESCRIBED_TABLES = ["business_partner", "contract", "billing", "payment", "supplier_switch", "consumption_monthly",
+                    "contract_changes", "legacy_dump", "customer_profiles", "relation_weights"]
+
+
+def describe_tables(spark: SparkSession, root: str) -> DataFrame:
+    from functools import reduce
+
+    parts = [qual.describe_table(read_table(spark, root, n), n) for n in DESCRIBED_TABLES]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def drop_null_fields(spark: SparkSession, root: str) -> DataFrame:
+    from functools import reduce
+
+    from gridlake.operators.conform import null_field_report
+    from gridlake.schemas import trusted_name
+
+    parts = [null_field_report(read_conformed(spark, root, n), trusted_name(n)) for n in qual.LANDING_CHECKS]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def quarantine_bad_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Writes clean bills to the trusted bill table and unreadable ones to a
+    quarantine table; returns the quarantine."""
+    from gridlake.sources.files import write_parquet_append
+
+    clean, bad = qual.split_bad_bills(read_landing(spark, root, "billing"))
+    folder = run_folder(spark, "quarantine")
+    write_parquet_append(conform(clean, "billing"), f"{folder}/trusted_table_billing")
+    write_parquet_append(bad, f"{folder}/quarantine_table_billing")
+    register_table(spark, "trusted", "trusted_table_billing", f"{folder}/trusted_table_billing")
+    register_table(spark, "trusted", "quarantine_table_billing", f"{folder}/quarantine_table_billing")
+    return spark.read.parquet(f"{folder}/quarantine_table_billing")
+
+
+def preview_top_consumers(spark: SparkSession, root: str) -> DataFrame:
+    top = exp.preview(_attributes(spark, root), 20,
+                      [F.col("avg_kwh").desc_nulls_last(), F.col("business_partner_no").asc_nulls_last()])
+    return top.select("rank", "business_partner_no", "business_partner_name", "avg_kwh", "avg_billing", "bill_qty")
+
+
+def filter_kwh_range(spark: SparkSession, root: str) -> DataFrame:
+    return exp.filter_open_range(_attributes(spark, root), "avg_kwh", 6000, 8000).select(
+        "business_partner_no", "avg_kwh", "avg_billing")
+
+
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return exp.feature_matrix(_attributes(spark, root))
