@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from gridlake.operators import activities as act
 from gridlake.operators import attributes as attr
 from gridlake.operators import billing as bil
+from gridlake.operators import changes as chg
 from gridlake.operators import explore as exp
+from gridlake.operators import graph
 from gridlake.operators import quality as qual
 from gridlake.operators.conform import conform, drop_null_fields
 from gridlake.plans.workspace import run_folder
+from gridlake.sources import insert_dump as dump
 from gridlake.sources.catalog import register_table
 from gridlake.sources.files import write_parquet_overwrite
 from gridlake.sources.tables import read_conformed, read_conformed_tables, read_landing, read_table
@@ -227,3 +230,78 @@ def filter_kwh_range(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return exp.feature_matrix(_attributes(spark, root))
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def attribute_graph_vertices(spark: SparkSession, root: str) -> DataFrame:
+    partner = read_conformed(spark, root, "business_partner")
+    vertices = graph.graph_vertices(graph.customer_vertex_sources(partner, AS_OF))
+    return graph.vertex_styles(vertices, graph.customer_edges(partner, AS_OF))
+
+
+def attribute_graph_edges(spark: SparkSession, root: str) -> DataFrame:
+    return graph.customer_edges(read_conformed(spark, root, "business_partner"), AS_OF)
+
+
+def weighted_relations(spark: SparkSession, root: str) -> DataFrame:
+    return graph.weighted_graph(read_table(spark, root, "relation_weights"), combine="last")
+
+
+def weighted_relations_sum(spark: SparkSession, root: str) -> DataFrame:
+    return graph.weighted_graph(read_table(spark, root, "relation_weights"), combine="sum")
+
+
+def activity_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return graph.activity_graph(act.customer_timeline(read_conformed_tables(spark, root)))
+
+
+# ---------------------------------------------------------------- change capture
+
+
+def apply_contract_changes(spark: SparkSession, root: str) -> DataFrame:
+    return chg.apply_contract_changes(read_landing(spark, root, "contract"), read_table(spark, root, "contract_changes"))
+
+
+def attributes_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    state = chg.state_as_contract_table(apply_contract_changes(spark, root))
+    t = read_conformed_tables(spark, root, ["business_partner", "supplier_switch", "billing", "payment"])
+    return attr.customer_attributes(t["business_partner"], state, t["supplier_switch"], t["billing"], t["payment"])
+
+
+# ---------------------------------------------------------------- old and new SQL dumps
+
+
+def _legacy(spark: SparkSession, root: str, table: str) -> DataFrame:
+    lines = read_table(spark, root, "legacy_dump").where(F.col("dump_table") == table)
+    return dump.scan_insert_dump(lines, table)
+
+
+def legacy_partners(spark: SparkSession, root: str) -> DataFrame:
+    return _legacy(spark, root, "business_partner")
+
+
+def legacy_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return _legacy(spark, root, "contract")
+
+
+def legacy_switches(spark: SparkSession, root: str) -> DataFrame:
+    return _legacy(spark, root, "switch")
+
+
+def export_insert_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the conformed contracts as INSERT statements and returns the lines written."""
+    path = run_folder(spark, "insert-dump") + "/table_contract"
+    dump.write_insert_dump(read_conformed(spark, root, "contract"), "table_contract", path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def attribute_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the attribute table as CSV (lists as text), reads it back with
+    its schema and parses the lists again."""
+    from gridlake.sources.files import read_attribute_csv, write_attribute_csv
+
+    path = run_folder(spark, "attribute-export") + "/customer_attributes"
+    write_attribute_csv(_attributes(spark, root), path)
+    return read_attribute_csv(spark, path)

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from gridlake.functions.lists import format_list, parse_list_column
+from gridlake.schemas import CUSTOMER_ATTRIBUTES_SCHEMA
 
 # CSV dialect of the landing zone: a header line, RFC 4180 quoting (a quote
 # inside a value is doubled), NULL as an empty field and empty text as "".
@@ -63,3 +67,51 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 def scan_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Reads JSON lines with a given schema, one document per line."""
     return spark.read.schema(schema).json(path)
+
+
+# The attribute table's list columns and the element type of each.
+ATTRIBUTE_LIST_COLUMNS = {"contracts": "bigint", "contracts_act": "bigint", "switch_dates": "date"}
+
+
+def _with_header(header: str):
+    def prepend(batches):
+        import pandas as pd
+
+        yield pd.DataFrame({"value": [header]})
+        yield from batches
+
+    return prepend
+
+
+def write_quoted_csv(df: DataFrame, path: str) -> None:
+    """CSV with a header where every value is quoted (quotes doubled) and
+    NULL is an empty, unquoted field, so NULL and empty text stay apart.
+
+    Spark's ``quoteAll`` quotes NULLs as well, so each line is formatted as a
+    JVM expression and written as text; a pass over each partition's Arrow
+    batches puts the header line first in every output file."""
+    def quoted(c):
+        return F.concat(F.lit('"'), F.replace(F.col(f"`{c}`").cast("string"), F.lit('"'), F.lit('""')), F.lit('"'))
+
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+    lines = df.select(F.concat_ws(",", *[F.coalesce(quoted(c), F.lit("")) for c in df.columns]).alias("value"))
+    lines.mapInPandas(_with_header(header), "value string").write.mode("overwrite").text(path)
+
+
+def write_attribute_csv(attributes: DataFrame, path: str) -> None:
+    """Exports the attribute table as CSV with a header, every value quoted,
+    NULL as an empty field and lists as ``[1, 2]`` text in sorted order."""
+    cols = [format_list(F.array_sort(c)).alias(c) if c in ATTRIBUTE_LIST_COLUMNS else F.col(c)
+            for c in attributes.columns]
+    write_quoted_csv(attributes.select(*cols), path)
+
+
+def read_attribute_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads an attribute CSV export with the attribute schema given and turns
+    list text back into typed arrays (``[]`` empty, an empty field NULL)."""
+    schema = StructType.fromDDL(CUSTOMER_ATTRIBUTES_SCHEMA)
+    text_schema = StructType([StructField(f.name, StringType()) if f.name in ATTRIBUTE_LIST_COLUMNS else f
+                              for f in schema.fields])
+    raw = scan_csv(spark, path, text_schema)
+    return raw.select(*[parse_list_column(c, ATTRIBUTE_LIST_COLUMNS[c]).alias(c) if c in ATTRIBUTE_LIST_COLUMNS
+                        else F.col(c) for c in raw.columns])
