@@ -18,6 +18,7 @@ from gridlake.operators import changes as chg
 from gridlake.operators import explore as exp
 from gridlake.operators import graph
 from gridlake.operators import quality as qual
+from gridlake.operators import segments as seg
 from gridlake.operators.conform import conform, drop_null_fields
 from gridlake.plans.workspace import run_folder
 from gridlake.sources import insert_dump as dump
@@ -305,3 +306,79 @@ def attribute_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "attribute-export") + "/customer_attributes"
     write_attribute_csv(_attributes(spark, root), path)
     return read_attribute_csv(spark, path)
+
+
+# ---------------------------------------------------------------- segmentation
+
+# Fixed centres for scoring new customers, as (avg_kwh, avg_billing) per segment.
+SCORING_CENTRES = [(350.0, 48.0), (1000.0, 130.0), (3500.0, 385.0), (12000.0, 960.0)]
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    labelled, _ = seg.segment_customers(_attributes(spark, root), seg.TWO_FEATURES, 4, "avg_kwh",
+                                        keep=["business_partner_no"])
+    return labelled.select("business_partner_no", "avg_kwh", "avg_billing", "segment")
+
+
+def customer_segments_wide(spark: SparkSession, root: str) -> DataFrame:
+    labelled, _ = seg.segment_customers(_attributes(spark, root), seg.WIDE_FEATURES, 4, "avg_kwh",
+                                        keep=["business_partner_no"])
+    return labelled.select("business_partner_no", "segment")
+
+
+def trial_segments_k5(spark: SparkSession, root: str) -> DataFrame:
+    labelled, _ = seg.segment_customers(_attributes(spark, root), seg.TRIAL_FEATURES, 5, "avg_kwh",
+                                        keep=["business_partner_no"])
+    return labelled.select("business_partner_no", "segment")
+
+
+def yearly_usage_segments(spark: SparkSession, root: str) -> DataFrame:
+    yearly = attr.yearly_averages(read_conformed(spark, root, "billing")).select(
+        "business_partner_no", "avg_kwh_year", "avg_billing_year")
+    rows = _attributes(spark, root).select("business_partner_no").join(yearly, "business_partner_no", "left")
+    labelled, _ = seg.segment_customers(rows, seg.YEARLY_FEATURES, 2, "avg_kwh_year", keep=["business_partner_no"])
+    return labelled.select("business_partner_no", "avg_kwh_year", "avg_billing_year", "segment")
+
+
+def segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    labelled, _ = seg.segment_customers(_attributes(spark, root), seg.TWO_FEATURES, 4, "avg_kwh",
+                                        keep=["business_partner_no"])
+    return seg.segment_profile(labelled, seg.TWO_FEATURES).select(
+        "segment", "customers", "centre_avg_kwh", "centre_avg_billing")
+
+
+def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
+    return seg.elbow_curve(_attributes(spark, root), seg.TWO_FEATURES, range(2, 10))
+
+
+def elbow_curve_wide(spark: SparkSession, root: str) -> DataFrame:
+    return seg.elbow_curve(_attributes(spark, root), seg.WIDE_FEATURES, range(2, 10))
+
+
+def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    from gridlake.plans.workspace import materialize
+
+    points = materialize(seg.points_of(_attributes(spark, root), seg.WIDE_FEATURES, ["business_partner_no"]))
+    return seg.project(points, seg.fit_pca(points, seg.WIDE_FEATURES), ["business_partner_no"])
+
+
+def pca_centres(spark: SparkSession, root: str) -> DataFrame:
+    labelled, _ = seg.segment_customers(_attributes(spark, root), seg.WIDE_FEATURES, 4, "avg_kwh",
+                                        keep=["business_partner_no"])
+    pca = seg.fit_pca(labelled, seg.WIDE_FEATURES)
+    means = labelled.groupBy("segment").agg(*[F.avg(c).alias(c) for c in seg.WIDE_FEATURES])
+    return seg.project(means, pca, ["segment"])
+
+
+# Reference SQL of the two segmentation queries whose result SQL can state exactly.
+SEGMENT_REFERENCE_SQL = seg._reference_sql(SCORING_CENTRES)
+
+
+def assign_nearest_centre(spark: SparkSession, root: str) -> DataFrame:
+    return seg.assign_nearest_centre(_attributes(spark, root), seg.TWO_FEATURES, SCORING_CENTRES,
+                                     keep=["business_partner_no"])
+
+
+def scatter_grid(spark: SparkSession, root: str) -> DataFrame:
+    points = seg.points_of(_attributes(spark, root), seg.TWO_FEATURES)
+    return seg.scatter_grid(points, "avg_kwh", "avg_billing", bins=50)
