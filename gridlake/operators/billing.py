@@ -72,10 +72,11 @@ def customer_profiles(partner: DataFrame, profiles: DataFrame) -> DataFrame:
     return customer_types(partner).join(broadcast_if_small(prof, 10_000), "customer_type", "left")
 
 
-def rate_bills(consumption: DataFrame, partner: DataFrame, contract: DataFrame, profiles: DataFrame) -> DataFrame:
+def rate_bills(consumption: DataFrame, partner: DataFrame, contract: DataFrame, profiles: DataFrame,
+               keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """One bill per meter reading: amount = kWh x the profile's rate
     (unrounded), type ``email`` when any row of the contract has a true
-    e-bill flag, else ``paper``."""
+    e-bill flag, else ``paper``.  ``keep`` names reading columns to carry along."""
     rates = customer_profiles(partner, profiles).select(
         F.col("business_partner_no").alias("co_business_partner_no"), F.col("rate_per_kwh").alias("rate")
     )
@@ -88,6 +89,7 @@ def rate_bills(consumption: DataFrame, partner: DataFrame, contract: DataFrame,
         F.col("co_consumption_date").alias("billing_date"), F.col("co_kwh_month").alias("billing_kwh"),
         "rate", (F.col("co_kwh_month") * F.col("rate")).alias("billing_amount"),
         F.when(F.coalesce("ebill", F.lit(False)), F.lit("email")).otherwise(F.lit("paper")).alias("billing_type"),
+        *keep,
     )
 
 

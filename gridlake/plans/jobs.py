@@ -16,6 +16,7 @@ from gridlake.operators import attributes as attr
 from gridlake.operators import billing as bil
 from gridlake.operators import changes as chg
 from gridlake.operators import explore as exp
+from gridlake.operators import generate as gen
 from gridlake.operators import graph
 from gridlake.operators import quality as qual
 from gridlake.operators import segments as seg
@@ -382,3 +383,44 @@ def assign_nearest_centre(spark: SparkSession, root: str) -> DataFrame:
 def scatter_grid(spark: SparkSession, root: str) -> DataFrame:
     points = seg.points_of(_attributes(spark, root), seg.TWO_FEATURES)
     return seg.scatter_grid(points, "avg_kwh", "avg_billing", bins=50)
+
+
+# ---------------------------------------------------------------- generation
+
+SEED = 7
+# Customers generated by the partner generator.
+GENERATED_PARTNERS = 10_000
+
+
+def generate_partners(spark: SparkSession, root: str) -> DataFrame:
+    return gen.generate_partners(spark, read_table(spark, root, "customer_profiles"), GENERATED_PARTNERS, AS_OF, SEED)
+
+
+def generate_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return gen.generate_contracts(read_conformed(spark, root, "business_partner"),
+                                  read_table(spark, root, "customer_profiles"), AS_OF, SEED)
+
+
+def derive_switches(spark: SparkSession, root: str) -> DataFrame:
+    return gen.derive_switches(read_conformed(spark, root, "contract"), read_conformed(spark, root, "business_partner"),
+                               read_table(spark, root, "customer_profiles"), AS_OF, SEED)
+
+
+def derive_payments(spark: SparkSession, root: str) -> DataFrame:
+    return gen.derive_payments(read_conformed(spark, root, "billing"), read_conformed(spark, root, "business_partner"),
+                               read_table(spark, root, "customer_profiles"), AS_OF, SEED)
+
+
+def generate_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Generates as many customers as the landed partner table has rows,
+    writes the six tables as Parquet and returns one row per table written."""
+    n = read_table(spark, root, "business_partner").count()
+    tables = gen.generate_dataset(spark, read_table(spark, root, "customer_profiles"), n, AS_OF, SEED)
+    folder = run_folder(spark, "generated")
+    rows = []
+    for name, df in tables.items():
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        rows.append((name, written.count(), len(written.columns)))
+    return spark.createDataFrame(rows, "table_name string, rows bigint, columns int")
