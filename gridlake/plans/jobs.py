@@ -21,6 +21,7 @@ from gridlake.operators import graph
 from gridlake.operators import quality as qual
 from gridlake.operators import segments as seg
 from gridlake.operators.conform import conform, drop_null_fields
+from gridlake.plans import lake
 from gridlake.plans.workspace import run_folder
 from gridlake.sources import insert_dump as dump
 from gridlake.sources.catalog import register_table
@@ -424,3 +425,61 @@ def generate_dataset(spark: SparkSession, root: str) -> DataFrame:
         written = spark.read.parquet(path)
         rows.append((name, written.count(), len(written.columns)))
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns int")
+
+
+# ---------------------------------------------------------------- lake
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from gridlake.schemas import OPERATIONAL_TABLES
+
+    return {n: read_landing(spark, root, n) for n in OPERATIONAL_TABLES}
+
+
+def snapshot_to_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Full load of the six tables into landing CSV folders; returns the landed rows as text."""
+    folders = lake.snapshot_to_landing(spark, _sources(spark, root), run_folder(spark, "landing"))
+    return lake.landing_text(spark, folders)
+
+
+def landing_to_trusted(spark: SparkSession, root: str) -> DataFrame:
+    """Converts the landed tables (read with explicit schemas) into trusted
+    Parquet tables, incrementally; returns one profile row per table."""
+    from gridlake.schemas import OPERATIONAL_TABLES
+
+    folder = run_folder(spark, "trusted")
+    folders = {n: root for n in OPERATIONAL_TABLES}
+    globs = {n: f"{n}.parquet" for n in OPERATIONAL_TABLES}
+    return lake.landing_to_trusted(spark, folders, f"{folder}/trusted", f"{folder}/_checkpoints", fmt="parquet",
+                                   file_globs=globs)
+
+
+def build_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Lands, conforms and refines the six tables in a new lake folder."""
+    return lake.build_lake(spark, _sources(spark, root), run_folder(spark, "lake"))
+
+
+def register_zone_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the six tables, then registers every landing folder in the
+    landing zone with its inferred schema."""
+    landing = run_folder(spark, "landing")
+    lake.snapshot_to_landing(spark, _sources(spark, root), landing, register=False)
+    return lake.register_landing_folders(spark, landing)
+
+
+def daily_activity_index(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the activity log as one JSON-lines folder per activity day and reads the documents back."""
+    from gridlake.sources.files import read_daily_index, write_daily_index
+
+    path = run_folder(spark, "daily-index")
+    write_daily_index(act.customer_activities(read_conformed_tables(spark, root)), path)
+    return read_daily_index(spark, path)
+
+
+def activities_by_day_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the activity log into year/month/day folders and reads the tree back."""
+    from gridlake.sources.files import write_parquet_by_day
+
+    path = run_folder(spark, "activities-by-day")
+    write_parquet_by_day(act.customer_activities(read_conformed_tables(spark, root)), path)
+    return spark.read.parquet(path).select(*act.ACTIVITY_COLUMNS)

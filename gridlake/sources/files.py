@@ -10,13 +10,13 @@ from gridlake.functions.lists import format_list, parse_list_column
 from gridlake.schemas import CUSTOMER_ATTRIBUTES_SCHEMA
 
 # CSV dialect of the landing zone: a header line, RFC 4180 quoting (a quote
-# inside a value is doubled), NULL as an empty field and empty text as "".
+# inside a value is doubled), NULL as an empty field.  Empty text is written
+# as "" and read back as empty text (Spark's defaults for ``emptyValue``).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
 }
 
@@ -115,3 +115,39 @@ def read_attribute_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = scan_csv(spark, path, text_schema)
     return raw.select(*[parse_list_column(c, ATTRIBUTE_LIST_COLUMNS[c]).alias(c) if c in ATTRIBUTE_LIST_COLUMNS
                         else F.col(c) for c in raw.columns])
+
+
+# Prefix of the per-day search index names.
+DAILY_INDEX_PREFIX = "customer-activities-index-day-"
+
+ACTIVITY_DOCUMENT_SCHEMA = (
+    "activity_type string, activity_subtype string, activity_id bigint, activity_date date, "
+    "year int, month int, day int"
+)
+
+
+def activity_documents(activities: DataFrame, prefix: str = DAILY_INDEX_PREFIX) -> DataFrame:
+    """(index_name, value): one JSON document per dated activity, routed to
+    the index of its own day."""
+    from gridlake.functions.dates import daily_index_name
+
+    dated = activities.where(F.col("activity_date").isNotNull())
+    return dated.select(
+        daily_index_name(F.col("activity_date"), prefix).alias("index_name"),
+        F.to_json(F.struct(*[F.col(c) for c in activities.columns]), {"dateFormat": "yyyy-MM-dd"}).alias("value"),
+    )
+
+
+def write_daily_index(activities: DataFrame, path: str, prefix: str = DAILY_INDEX_PREFIX) -> None:
+    """Writes one JSON-lines folder per index (``index_name=<name>``), ready
+    for bulk loading.  Rows are grouped by index before writing, so a task
+    writes few folders; adaptive execution splits a day that is too big."""
+    docs = activity_documents(activities, prefix)
+    docs.hint("rebalance", "index_name").write.mode("overwrite").partitionBy("index_name").text(path)
+
+
+def read_daily_index(spark: SparkSession, path: str) -> DataFrame:
+    """Reads index folders back: index_name and the parsed document fields."""
+    raw = spark.read.option("basePath", path).text(path)
+    doc = F.from_json(F.col("value"), ACTIVITY_DOCUMENT_SCHEMA)
+    return raw.select(F.col("index_name").cast("string"), doc.alias("d")).select("index_name", "d.*")
