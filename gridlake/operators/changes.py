@@ -36,11 +36,15 @@ def versions(snapshot: DataFrame, changes: DataFrame, columns: Sequence[str]) ->
 
 def latest_versions(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str],
                     tie_order: Sequence[str]) -> DataFrame:
-    """Winning version per key, delete markers included (``op`` = ``D``).
+    """Winning version per key, delete markers included (``op`` = ``D``)."""
+    return latest_of(versions(snapshot, changes, columns), keys, columns, tie_order)
+
+
+def latest_of(v: DataFrame, keys: Sequence[str], columns: Sequence[str], tie_order: Sequence[str]) -> DataFrame:
+    """Winning row per key among versions (``op``, ``seq`` and ``columns``).
 
     The winner is the greatest (seq, *tie_order, op) struct; structs order
     NULL fields lowest, as the full-load tie rule asks."""
-    v = versions(snapshot, changes, columns)
     ranked = F.struct(F.col("seq"), *[F.col(c) for c in tie_order], F.col("op"),
                       *[F.col(c) for c in columns if c not in tie_order])
     winner = v.groupBy(*keys).agg(F.max(ranked).alias("w"))

@@ -483,3 +483,42 @@ def activities_by_day_folders(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "activities-by-day")
     write_parquet_by_day(act.customer_activities(read_conformed_tables(spark, root)), path)
     return spark.read.parquet(path).select(*act.ACTIVITY_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_conform_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Converts the landed bills into the trusted bill table as a stream run
+    to completion; returns the trusted table read back."""
+    from gridlake.streaming.conform import stream_conform
+
+    folder = run_folder(spark, "stream-conform")
+    target = f"{folder}/trusted_table_billing"
+    stream_conform(spark, "billing", root, target, f"{folder}/_checkpoint", fmt="parquet",
+                   file_glob="billing.parquet")
+    return spark.read.parquet(target)
+
+
+def stream_changes_to_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the contract table, then streams the captured changes after it;
+    returns the landing folder read back."""
+    from gridlake.streaming.changes import read_landed_changes
+    from gridlake.streaming.changes import stream_changes_to_landing as run
+
+    folder = run_folder(spark, "stream-changes")
+    landing = f"{folder}/table_contract"
+    run(spark, read_landing(spark, root, "contract"), root, landing, f"{folder}/_checkpoint",
+        file_glob="contract_changes.parquet")
+    return read_landed_changes(spark, landing)
+
+
+def stream_apply_contract_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Maintains the current contract state while the captured changes stream
+    in; returns the latest stored state."""
+    from gridlake.streaming.changes import read_current_state, stream_apply_changes
+
+    folder = run_folder(spark, "stream-state")
+    stream_apply_changes(spark, read_landing(spark, root, "contract"), root, f"{folder}/state",
+                         f"{folder}/_checkpoint", file_glob="contract_changes.parquet")
+    return read_current_state(spark, f"{folder}/state")

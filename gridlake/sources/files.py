@@ -10,15 +10,12 @@ from gridlake.functions.lists import format_list, parse_list_column
 from gridlake.schemas import CUSTOMER_ATTRIBUTES_SCHEMA
 
 # CSV dialect of the landing zone: a header line, RFC 4180 quoting (a quote
-# inside a value is doubled), NULL as an empty field.  Empty text is written
-# as "" and read back as empty text (Spark's defaults for ``emptyValue``).
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "multiLine": "true",
-}
+# inside a value is doubled), NULL as an empty unquoted field and empty text
+# as "".  Spark turns every value equal to ``nullValue`` into NULL, quoted or
+# not, so reading sets ``nullValue`` to a character that never occurs: an
+# unquoted empty field still reads as NULL and "" reads as empty text.
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000", "multiLine": "true"}
 
 
 def write_parquet_overwrite(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -43,15 +40,14 @@ def write_parquet_by_day(df: DataFrame, path: str, cols=("year", "month", "day")
 
 def write_landing_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Lands rows as CSV with a header; values are written as they are."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
-    df.write.mode(mode).options(**opts).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True) -> DataFrame:
     """Reads landing CSV.  With a schema, values keep their declared types;
     without one the types are inferred (slower, and lossy for text of digits)."""
-    reader = spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental conversion, change capture and per-day routing."""
