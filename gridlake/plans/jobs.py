@@ -20,7 +20,8 @@ from gridlake.operators import generate as gen
 from gridlake.operators import graph
 from gridlake.operators import quality as qual
 from gridlake.operators import segments as seg
-from gridlake.operators.conform import conform, drop_null_fields
+from gridlake.operators import conform as cf
+from gridlake.operators.conform import conform
 from gridlake.plans import lake
 from gridlake.plans.workspace import run_folder
 from gridlake.sources import insert_dump as dump
@@ -70,7 +71,7 @@ def customer_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def _conform_job(table: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return drop_null_fields(conform(read_landing(spark, root, table), table))
+        return cf.drop_null_fields(conform(read_landing(spark, root, table), table))
 
     job.__name__ = f"conform_{table}"
     job.__doc__ = f"Trusted form of the landed {table} table; all-NULL columns are left out."
