@@ -27,10 +27,10 @@ def _col(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Date rule: trimmed ``yyyy-MM-dd`` (plus an optional time of day) that is
     a real calendar date; anything else, such as ``0000-00-00``,
-    ``dd.MM.yyyy`` or empty text, is NULL."""
+    ``dd.MM.yyyy`` or empty text, is NULL.  One pattern test guards a cast
+    of the first ten characters; the cast rejects impossible days."""
     text = F.trim(_col(c))
-    day = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    return F.try_to_date(F.when(day != "", day), "yyyy-MM-dd")
+    return F.when(text.rlike(DATE_TEXT_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
 def parse_number(c: Column | str) -> Column:
