@@ -158,6 +158,11 @@ def _lloyd_pass(points: DataFrame, features: list[str], models: dict[int, np.nda
     return out
 
 
+# After this many Lloyd steps, starts whose cost exceeds the best current cost
+# of the same k by more than this factor stop advancing.
+PRUNE_AFTER, PRUNE_FACTOR = 10, 1.25
+
+
 def kmeans_search(points: DataFrame, features: Sequence[str], ks: Sequence[int], restarts: int = 128,
                   seed: int = 0, max_iter: int = 300) -> dict[int, Segmentation]:
     """Euclidean k-means for every k in ``ks``: ``restarts`` k-means++ starts
@@ -186,22 +191,28 @@ def kmeans_search(points: DataFrame, features: Sequence[str], ks: Sequence[int],
             centres[m] = np.vstack([centres[m], centres[m][-1]])
     active = dict(centres)
     result: dict[int, tuple[float, bool, np.ndarray]] = {}
-    for _ in range(max_iter):
+    for step in range(max_iter):
         if not active:
             break
         stats = _lloyd_pass(points, features, active)
-        still = {}
+        still, costs = {}, {}
         for m, cs in active.items():
             seg = stats.get(m, {})
             new = cs.copy()
             for s, (n, _, total) in seg.items():
                 new[s] = total / n
             cost = sum(v[1] for v in seg.values())
+            costs[m] = cost
             full = len(seg) == len(cs)
             if np.array_equal(new, cs):
                 result[m] = (cost, full, cs)
             else:
                 still[m] = new
+        if step + 1 >= PRUNE_AFTER:
+            best_by_k: dict[int, float] = {}
+            for m, cost in costs.items():
+                best_by_k[specs[m]] = min(best_by_k.get(specs[m], np.inf), cost)
+            still = {m: c for m, c in still.items() if costs[m] <= PRUNE_FACTOR * best_by_k[specs[m]]}
         active = still
     for m, cs in active.items():
         stats = _lloyd_pass(points, features, {m: cs})
@@ -224,9 +235,19 @@ def order_centres(centres: np.ndarray, features: Sequence[str], by: str) -> np.n
     return centres[order]
 
 
+# Points handled by one task in each k-means pass; fewer, fuller tasks cut
+# the fixed cost of every pass.
+POINTS_PER_TASK = 250_000
+
+
 def with_point_ids(points: DataFrame) -> DataFrame:
-    """Materialises the points with a stable ``_pid`` per row."""
-    return materialize(points.withColumn("_pid", F.monotonically_increasing_id()))
+    """Materialises the points with a stable ``_pid`` per row, then groups
+    the stored partitions (a narrow coalesce) so that each pass runs about
+    one task per ``POINTS_PER_TASK`` points."""
+    stored = materialize(points.withColumn("_pid", F.monotonically_increasing_id()))
+    n = stored.count()
+    tasks = max(1, -(-n // POINTS_PER_TASK))
+    return stored.coalesce(tasks) if tasks < stored.rdd.getNumPartitions() else stored
 
 
 def fit_segments(points: DataFrame, features: Sequence[str], k: int, order_by: str | None = None,

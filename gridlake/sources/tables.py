@@ -23,12 +23,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed operational table with the landing column order and types."""
-    df = read_table(spark, root, name)
+    """A landed operational table with the landing column order and types.
+
+    The schema is given, so no job runs to read file footers first."""
     if name not in LANDING_SCHEMAS:
-        return df
-    schema = landing_schema(name)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return read_table(spark, root, name)
+    return spark.read.schema(landing_schema(name)).parquet(table_path(root, name))
 
 
 def read_conformed(spark: SparkSession, root: str, name: str) -> DataFrame:
