@@ -224,14 +224,12 @@ def customer_attributes_extended(partner: DataFrame, contract: DataFrame, switch
 # Each statement reads the landed tables as views named like the tables and
 # states what the matching function returns; tests compare the two.
 
-def _reference_sql():
+def _reference_sql(contract_sql: str | None = None):
     from gridlake.functions.sql_text import conformed_sql
 
-    ctes = ", ".join(
-        f"{alias} AS ({conformed_sql(table)})"
-        for alias, table in [("bp", "business_partner"), ("co", "contract"), ("sw", "supplier_switch"),
-                             ("bi", "billing"), ("pa", "payment")]
-    )
+    sources = {"bp": conformed_sql("business_partner"), "co": contract_sql or conformed_sql("contract"),
+               "sw": conformed_sql("supplier_switch"), "bi": conformed_sql("billing"), "pa": conformed_sql("payment")}
+    ctes = ", ".join(f"{alias} AS ({sql})" for alias, sql in sources.items())
     summaries = f"""
     cs AS (SELECT c_business_partner_no AS k, count(*) AS contract_amount,
                   list_sort(list_distinct(list(c_contract_no))) AS contracts,
@@ -301,3 +299,15 @@ LEFT JOIN m ON m.k = bp.business_partner_no LEFT JOIN d ON d.k = bp.business_par
 
 (CUSTOMER_ATTRIBUTES_SQL, YEARLY_AVERAGES_SQL, MONTHLY_AVERAGES_SQL, CUSTOMER_DEBT_SQL,
  CUSTOMER_ATTRIBUTES_EXTENDED_SQL) = _reference_sql()
+
+
+def _after_changes_sql() -> str:
+    from gridlake.operators.changes import APPLY_CONTRACT_CHANGES_SQL
+
+    state = ("SELECT c_business_partner_no, c_contract_no, c_contract_type, c_contract_start_date, "
+             f"c_contract_end_date, c_contract_ebill_flag FROM ({APPLY_CONTRACT_CHANGES_SQL})")
+    return _reference_sql(state)[0]
+
+
+# The attribute table over the contract state after applying the captured changes.
+ATTRIBUTES_AFTER_CHANGES_SQL = _after_changes_sql()

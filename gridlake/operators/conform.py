@@ -251,3 +251,22 @@ def _conform_sql() -> dict[str, str]:
 
 # Trusted form of each landed table as DuckDB SQL, before all-NULL columns are dropped.
 CONFORMED_SQL = _conform_sql()
+
+
+def _null_field_sql() -> str:
+    from gridlake.functions.sql_text import conformed_sql
+    from gridlake.schemas import trusted_name
+
+    parts = []
+    for table, mapping in MAPPINGS.items():
+        for f in mapping:
+            parts.append(
+                f"SELECT '{trusted_name(table)}' AS table_name, '{f.target}' AS column_name, "
+                f"(count({f.target}) > 0 OR count(*) = 0) AS kept, count({f.target}) AS non_null, count(*) AS rows "
+                f"FROM ({conformed_sql(table)})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Per conformed column: kept or dropped, with its non-NULL and row counts.
+NULL_FIELD_REPORT_SQL = _null_field_sql()

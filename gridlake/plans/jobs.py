@@ -190,6 +190,10 @@ DESCRIBED_TABLES = ["business_partner", "contract", "billing", "payment", "suppl
                     "contract_changes", "legacy_dump", "customer_profiles", "relation_weights"]
 
 
+# Reference SQL of the table description, stated from the stored schemas.
+DESCRIBE_TABLES_SQL = qual._describe_sql(DESCRIBED_TABLES)
+
+
 def describe_tables(spark: SparkSession, root: str) -> DataFrame:
     from functools import reduce
 

@@ -68,3 +68,23 @@ ACTIVITY_SCHEMA = (
     "activity_type string, activity_subtype string, activity_id bigint, activity_date date, "
     "year int, month int, day int"
 )
+
+# Schemas of the other landed tables, as stored.
+OTHER_SCHEMAS: dict[str, str] = {
+    "contract_changes": CHANGE_COLUMNS + ", " + LANDING_SCHEMAS["contract"],
+    "legacy_dump": "line_no bigint, dump_table string, line string",
+    "customer_profiles": (
+        "profile_name string, share double, contracts_per_customer int, ended_prob double, max_tenure_years int, "
+        "contract_types array<struct<name:string,weight:double>>, switch_prob double, switch_after double, "
+        "switch_reasons array<struct<name:string,weight:double>>, "
+        "payment_methods array<struct<name:string,weight:double>>, payment_delay_days int, "
+        "kwh_bands array<struct<lo:double,hi:double,weight:double>>, rate_per_kwh double, in_debt boolean, "
+        "in_debt_days int"
+    ),
+    "relation_weights": "src string, dst string, weight bigint, ord bigint",
+}
+
+
+def table_schema(table: str) -> StructType:
+    """Stored schema of any landed table."""
+    return StructType.fromDDL(LANDING_SCHEMAS.get(table) or OTHER_SCHEMAS[table])

@@ -10,7 +10,10 @@ import pytest
 from gridlake.operators import billing as bil
 from gridlake.operators import explore as exp
 from gridlake.operators import quality as qual
+from gridlake.operators.attributes import ATTRIBUTES_AFTER_CHANGES_SQL
+from gridlake.operators.conform import NULL_FIELD_REPORT_SQL
 from gridlake.plans import jobs
+from gridlake.sources.insert_dump import EXPORT_INSERT_DUMP_SQL
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -31,6 +34,10 @@ CASES = [
     (jobs.preview_top_consumers, exp.REFERENCE_SQL["preview_top_consumers"]),
     (jobs.filter_kwh_range, exp.REFERENCE_SQL["filter_kwh_range"]),
     (jobs.feature_matrix, exp.REFERENCE_SQL["feature_matrix"]),
+    (jobs.drop_null_fields, NULL_FIELD_REPORT_SQL),
+    (jobs.describe_tables, jobs.DESCRIBE_TABLES_SQL),
+    (jobs.attributes_after_changes, ATTRIBUTES_AFTER_CHANGES_SQL),
+    (jobs.export_insert_dump, EXPORT_INSERT_DUMP_SQL),
 ]
 
 
