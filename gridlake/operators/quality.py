@@ -204,14 +204,13 @@ FROM ({conformed_sql("supplier_switch")}) WHERE s_switch_date IS NOT NULL GROUP
 
 
 def _describe_sql(tables) -> str:
-    from gridlake.schemas import table_schema
+    from gridlake.schemas import LANDING_SCHEMAS, OTHER_SCHEMAS, ddl_columns
 
     parts = []
     for t in tables:
-        for i, f in enumerate(table_schema(t).fields):
-            parts.append(f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, CAST({i + 1} AS INTEGER) AS ordinal, "
-                         f"'{f.dataType.simpleString()}' AS data_type, count(*) AS rows, count({f.name}) AS non_null "
-                         f"FROM {t}")
+        for i, (name, kind) in enumerate(ddl_columns(LANDING_SCHEMAS.get(t) or OTHER_SCHEMAS[t])):
+            parts.append(f"SELECT '{t}' AS table_name, '{name}' AS column_name, CAST({i + 1} AS INTEGER) AS ordinal, "
+                         f"'{kind}' AS data_type, count(*) AS rows, count({name}) AS non_null FROM {t}")
     return "\nUNION ALL\n".join(parts)
 
 

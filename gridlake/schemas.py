@@ -88,3 +88,19 @@ OTHER_SCHEMAS: dict[str, str] = {
 def table_schema(table: str) -> StructType:
     """Stored schema of any landed table."""
     return StructType.fromDDL(LANDING_SCHEMAS.get(table) or OTHER_SCHEMAS[table])
+
+
+def ddl_columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a ``name type, ...`` schema string, read without
+    Spark (commas inside ``<...>`` belong to nested types)."""
+    cols, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, _, kind = ddl[start:i].strip().partition(" ")
+            cols.append((name, kind.strip()))
+            start = i + 1
+    return cols
