@@ -121,35 +121,22 @@ def activity_graph(timeline: DataFrame, key: str = "business_partner_no") -> Dat
     directly follows another in a customer's history, ordered by date, type,
     subtype and id.  Rows with a NULL date are left out.
 
-    Within one customer and date the order starts with the type, so the
-    date's rows are its types in sorted order: a type seen n times gives n-1
-    self-loop steps, and consecutive distinct types one step each.  Only the
-    step from one date to the next needs an ordered scan, and that runs over
-    one small row per customer and date.  No task ever sorts all of a busy
-    customer's activities."""
+    Because the order starts with date and type, a customer's history is a
+    run of (date, type) groups: a group of n rows adds n-1 self-loop steps,
+    and each group follows the one before it.  So the rows are first counted
+    per (customer, date, type), partially before the shuffle, and a ``lag``
+    over those counts gives the steps between groups.  The ordered window
+    sees one row per customer, date and type, so no task ever sorts all of a
+    busy customer's activities."""
     dated = timeline.where(F.col("activity_date").isNotNull())
-    per_type = dated.groupBy(key, "activity_date", "activity_type").agg(F.count(F.lit(1)).alias("n"))
-    per_date = per_type.groupBy(key, "activity_date").agg(
-        F.sort_array(F.collect_list(F.struct("activity_type", "n"))).alias("types")
-    )
-    loops = per_type.where(F.col("n") > 1).select(
-        F.col("activity_type").alias("a"), F.col("activity_type").alias("b"), (F.col("n") - 1).alias("w")
-    )
-    steps_within = per_date.where(F.size("types") > 1).select(
-        F.explode(F.transform(
-            F.sequence(F.lit(1), F.size("types") - 1),
-            lambda i: F.struct(F.element_at("types", i)["activity_type"].alias("x"),
-                               F.element_at("types", i + 1)["activity_type"].alias("y")),
-        )).alias("p")
-    ).select(*undirected(F.col("p.x"), F.col("p.y")), F.lit(1).alias("w"))
-    by_date = Window.partitionBy(key).orderBy("activity_date")
-    boundaries = per_date.select(
-        F.lag(F.element_at("types", -1)["activity_type"]).over(by_date).alias("prev_last"),
-        F.element_at("types", 1)["activity_type"].alias("first"),
-    ).where(F.col("prev_last").isNotNull())
-    steps_across = boundaries.select(*undirected(F.col("prev_last"), F.col("first")), F.lit(1).alias("w"))
-    steps = loops.unionAll(steps_within).unionAll(steps_across)
-    return steps.groupBy("a", "b").agg(F.sum("w").cast("bigint").alias("weight"))
+    groups = dated.groupBy(key, "activity_date", "activity_type").agg(F.count(F.lit(1)).alias("n"))
+    history = Window.partitionBy(key).orderBy("activity_date", "activity_type")
+    following = groups.select(F.lag("activity_type").over(history).alias("prev"), "activity_type")
+    steps = following.where(F.col("prev").isNotNull()).select(
+        *undirected(F.col("prev"), F.col("activity_type")), F.lit(1).cast("bigint").alias("w"))
+    loops = groups.where(F.col("n") > 1).select(
+        F.col("activity_type").alias("a"), F.col("activity_type").alias("b"), (F.col("n") - 1).alias("w"))
+    return steps.unionAll(loops).groupBy("a", "b").agg(F.sum("w").cast("bigint").alias("weight"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -79,3 +79,28 @@ def test_payable_boundary(spark):
 def test_sequence_spreads_a_busy_customer(spark, sf001):
     plan = jobs.bill_sequence(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_kwh_quantiles_are_within_rank_tolerance(spark, request, root_name):
+    import math
+
+    from gridlake.functions.sql_text import conformed_sql
+    from tests.oracle import duck
+
+    root = request.getfixturevalue(root_name)
+    con = duck(root)
+    con.execute(f"""CREATE TABLE typed AS
+        SELECT b_billing_kwh AS kwh, t.ty FROM ({conformed_sql("billing")}) b
+        JOIN (SELECT business_partner_no, min(lower(trim(business_partner_type))) AS ty
+              FROM business_partner GROUP BY 1) t ON t.business_partner_no = b.b_business_partner_no
+        WHERE b_billing_kwh IS NOT NULL""")
+    rows = jobs.kwh_band_quantiles(spark, root).collect()
+    assert len(rows) == 5 * con.execute("SELECT count(DISTINCT ty) FROM typed").fetchone()[0]
+    for r in rows:
+        n, below, upto = con.execute("SELECT count(*), count(*) FILTER (WHERE kwh < ?), "
+                                     "count(*) FILTER (WHERE kwh <= ?) FROM typed WHERE ty = ?",
+                                     [r.kwh, r.kwh, r.customer_type]).fetchone()
+        assert r.bills == n
+        target = math.ceil(r.percentile * n)
+        assert below + 1 - 0.01 * n <= target <= upto + 0.01 * n

@@ -118,3 +118,38 @@ def test_pca_centres_are_projected_means(spark, sf001):
 def test_scoring_and_grid_match_sql(spark, request, root_name, name):
     root = request.getfixturevalue(root_name)
     assert_matches_sql(getattr(jobs, name)(spark, root), root, jobs.SEGMENT_REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("name,features,k", [("trial_segments_k5", seg.TRIAL_FEATURES, 5),
+                                             ("customer_segments_wide", seg.WIDE_FEATURES, 4)])
+def test_id_only_segmentations_keep_the_laws(spark, sf001, name, features, k):
+    points = seg.points_of(jobs._attributes(spark, sf001), features, ["business_partner_no"]).collect()
+    by_no = {r.business_partner_no: [r[c] for c in features] for r in points}
+    rows = getattr(jobs, name)(spark, sf001).collect()
+    assert len(rows) == len(points)
+    x = np.array([by_no[r.business_partner_no] for r in rows])
+    labels = np.array([r.segment for r in rows])
+    cost = _check_laws(x, labels, k, features.index("avg_kwh"))
+    assert cost <= 1.01 * _numpy_best(x, k, restarts=60)
+
+
+def test_yearly_usage_segments_keep_the_laws(spark, sf001):
+    rows = jobs.yearly_usage_segments(spark, sf001).collect()
+    x = np.array([[r.avg_kwh_year, r.avg_billing_year] for r in rows])
+    labels = np.array([r.segment for r in rows])
+    cost = _check_laws(x, labels, 2, 0)
+    assert cost <= 1.01 * _numpy_best(x, 2, restarts=60)
+
+
+def test_pca_centres_equal_projected_segment_means(spark, sf001):
+    segments = {r.business_partner_no: r.segment for r in jobs.customer_segments_wide(spark, sf001).collect()}
+    projected = jobs.pca_projection(spark, sf001).collect()
+    sums = {}
+    for r in projected:
+        s = segments[r.business_partner_no]
+        n, a, b = sums.get(s, (0, 0.0, 0.0))
+        sums[s] = (n + 1, a + r.pc1, b + r.pc2)
+    centres = {r.segment: (r.pc1, r.pc2) for r in jobs.pca_centres(spark, sf001).collect()}
+    for s, (n, a, b) in sums.items():
+        assert centres[s][0] == pytest.approx(a / n, rel=1e-6, abs=1e-6)
+        assert centres[s][1] == pytest.approx(b / n, rel=1e-6, abs=1e-6)
