@@ -76,7 +76,8 @@ def child_events(contract: DataFrame | None = None, switch: DataFrame | None = N
         parts.append(_tagged(billing, _BILL, "b_business_partner_no", None, F.col("b_billing_date"),
                              amount=F.col("b_billing_amount"), kwh=F.col("b_billing_kwh")))
     if payment is not None:
-        parts.append(_tagged(payment, _PAYMENT, "p_business_partner_no", None, F.col("p_payment_date")))
+        parts.append(_tagged(payment, _PAYMENT, "p_business_partner_no", None, F.col("p_payment_date"),
+                             amount=F.col("p_payment_amount")))
     return reduce(DataFrame.unionAll, parts)
 
 
@@ -92,7 +93,9 @@ def customer_summaries(contract: DataFrame, switch: DataFrame, billing: DataFram
     year 9999; switch_amount counts switches and switch_dates keeps repeated
     dates; avg_billing and avg_kwh are means per bill; bill_qty and
     payment_qty count rows with a date.  A customer without rows of a table
-    gets NULL for that table's measures, never 0 or an empty list."""
+    gets NULL for that table's measures, never 0 or an empty list.
+    customer_debt is billed minus paid (a missing side as 0), NULL without
+    bills and payments."""
     src = F.col("src")
     is_c, is_s, is_b, is_p = (src == _CONTRACT), (src == _SWITCH), (src == _BILL), (src == _PAYMENT)
     is_act = is_c & F.col("active")
@@ -111,6 +114,8 @@ def customer_summaries(contract: DataFrame, switch: DataFrame, billing: DataFram
         F.count(_when(is_b, F.col("day"))).alias("n_bill_dated"),
         F.count(_when(is_p)).alias("n_payment"),
         F.count(_when(is_p, F.col("day"))).alias("n_payment_dated"),
+        F.sum(_when(is_b, F.col("amount"))).alias("billed"),
+        F.sum(_when(is_p, F.col("amount"))).alias("paid"),
     )
     has_c, has_a = F.col("n_contract") > 0, F.col("n_active") > 0
     return agg.select(
@@ -127,6 +132,8 @@ def customer_summaries(contract: DataFrame, switch: DataFrame, billing: DataFram
         _when(F.col("n_payment") > 0, F.col("n_payment_dated")).alias("payment_qty"),
         "first_contract_date",
         "first_contract_act_date",
+        _when((F.col("n_bill") > 0) | (F.col("n_payment") > 0),
+              F.coalesce("billed", F.lit(0.0)) - F.coalesce("paid", F.lit(0.0))).alias("customer_debt"),
     )
 
 
@@ -139,30 +146,37 @@ def customer_attributes(partner: DataFrame, contract: DataFrame, switch: DataFra
     return partner.select(*PARTNER_COLUMNS).join(summaries, KEY, "left").select(*ATTRIBUTE_COLUMNS)
 
 
-def yearly_averages(billing: DataFrame) -> DataFrame:
+def monthly_sums(billing: DataFrame) -> DataFrame:
+    """Billed amount and kWh per customer and calendar month of dated bills.
+
+    The bill-sized table is reduced here, partially before the shuffle;
+    yearly and monthly averages both start from this result, so a plan that
+    needs both reads the bills once and reuses the shuffle."""
+    return (
+        billing.where(F.col("b_billing_date").isNotNull())
+        .groupBy(F.col("b_business_partner_no").alias(KEY), F.trunc("b_billing_date", "month").alias("month"))
+        .agg(F.sum("b_billing_amount").alias("amount"), F.sum("b_billing_kwh").alias("kwh"))
+    )
+
+
+def yearly_averages(billing: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Per customer with a dated bill: mean yearly billed amount and kWh over
     the calendar years with bills (``years``).  A year whose values are all
     NULL has a NULL sum and does not enter the mean."""
-    return _period_averages(billing, F.year("b_billing_date"), "years", "avg_billing_year", "avg_kwh_year")
+    months = months if months is not None else monthly_sums(billing)
+    per_year = months.groupBy(KEY, F.year("month").alias("year")).agg(
+        F.sum("amount").alias("amount"), F.sum("kwh").alias("kwh"))
+    return per_year.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("years"), F.avg("amount").alias("avg_billing_year"),
+        F.avg("kwh").alias("avg_kwh_year"))
 
 
-def monthly_averages(billing: DataFrame) -> DataFrame:
+def monthly_averages(billing: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """As yearly_averages, per calendar month (year and month) of the bill date."""
-    return _period_averages(billing, F.trunc("b_billing_date", "month"), "months",
-                            "avg_billing_month", "avg_kwh_month")
-
-
-def _period_averages(billing: DataFrame, period: Column, count_name: str, bill_name: str, kwh_name: str) -> DataFrame:
-    per_period = (
-        billing.where(F.col("b_billing_date").isNotNull())
-        .groupBy(F.col("b_business_partner_no").alias(KEY), period.alias("period"))
-        .agg(F.sum("b_billing_amount").alias("amount"), F.sum("b_billing_kwh").alias("kwh"))
-    )
-    return per_period.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.avg("amount").alias(bill_name),
-        F.avg("kwh").alias(kwh_name),
-    )
+    months = months if months is not None else monthly_sums(billing)
+    return months.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("months"), F.avg("amount").alias("avg_billing_month"),
+        F.avg("kwh").alias("avg_kwh_month"))
 
 
 def customer_debt(billing: DataFrame, payment: DataFrame) -> DataFrame:
@@ -201,18 +215,19 @@ EXTENDED_COLUMNS = ATTRIBUTE_COLUMNS + [
 def customer_attributes_extended(partner: DataFrame, contract: DataFrame, switch: DataFrame,
                                  billing: DataFrame, payment: DataFrame, as_of) -> DataFrame:
     """The attribute table plus first-contract dates, whole years as customer
-    at ``as_of``, yearly and monthly averages and debt.  All extra summaries
-    are keyed by the partner number, so each join reuses that partitioning."""
+    at ``as_of``, yearly and monthly averages and debt.  Debt comes from the
+    shared child aggregate and both averages from one monthly reduction of
+    the bills, so bills are read twice and payments once; every summary is
+    keyed by the partner number."""
     summaries = customer_summaries(contract, switch, billing, payment)
-    yearly = yearly_averages(billing).drop("years")
-    monthly = monthly_averages(billing).drop("months")
-    debt = customer_debt(billing, payment).select(KEY, F.col("debt").alias("customer_debt"))
+    months = monthly_sums(billing)
+    yearly = yearly_averages(billing, months).drop("years")
+    monthly = monthly_averages(billing, months).drop("months")
     joined = (
         partner.select(*PARTNER_COLUMNS)
         .join(summaries, KEY, "left")
         .join(yearly, KEY, "left")
         .join(monthly, KEY, "left")
-        .join(debt, KEY, "left")
     )
     as_of_col = F.lit(str(as_of)).cast("date")
     return joined.withColumn("years_since_creation", whole_years("relation_start_date", as_of_col)).select(
