@@ -26,3 +26,13 @@ def parse_list_column(c: Column | str, element_type: str) -> Column:
     parsed = F.transform(items, lambda x: F.trim(x).try_cast(element_type))
     empty = F.array().cast(f"array<{element_type}>")
     return F.when(text.isNull(), F.lit(None).cast(f"array<{element_type}>")).when(inner == "", empty).otherwise(parsed)
+
+
+def activity_json(cols: list[str]) -> Column:
+    """One activity as a JSON document (dates as ``yyyy-MM-dd``)."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"dateFormat": "yyyy-MM-dd"})
+
+
+def activity_date_of(document: Column | str) -> Column:
+    """The activity date read back from a JSON document."""
+    return F.get_json_object(_col(document), "$.activity_date").try_cast("date")

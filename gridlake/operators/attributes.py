@@ -96,10 +96,14 @@ def customer_summaries(contract: DataFrame, switch: DataFrame, billing: DataFram
     gets NULL for that table's measures, never 0 or an empty list.
     customer_debt is billed minus paid (a missing side as 0), NULL without
     bills and payments."""
+    return _summaries(child_events(contract, switch, billing, payment))
+
+
+def _summaries(events: DataFrame) -> DataFrame:
     src = F.col("src")
     is_c, is_s, is_b, is_p = (src == _CONTRACT), (src == _SWITCH), (src == _BILL), (src == _PAYMENT)
     is_act = is_c & F.col("active")
-    agg = child_events(contract, switch, billing, payment).groupBy(KEY).agg(
+    agg = events.groupBy(KEY).agg(
         F.count(_when(is_c)).alias("n_contract"),
         F.collect_set(_when(is_c, F.col("id"))).alias("contract_set"),
         F.count(_when(is_act)).alias("n_active"),
@@ -326,3 +330,49 @@ def _after_changes_sql() -> str:
 
 # The attribute table over the contract state after applying the captured changes.
 ATTRIBUTES_AFTER_CHANGES_SQL = _after_changes_sql()
+
+
+# ---------------------------------------------------------------- single-table summaries
+# Each is the shared child aggregate over one table, with that table's measures.
+
+
+def active_contracts(contract: DataFrame) -> DataFrame:
+    """Contract rows whose end date lies in the year 9999 (still running)."""
+    return contract.where(is_open_ended("c_contract_end_date"))
+
+
+def ended_contracts(contract: DataFrame) -> DataFrame:
+    """Contract rows with a real end date (NULL end dates are neither active nor ended)."""
+    from gridlake.functions.dates import has_ended
+
+    return contract.where(has_ended("c_contract_end_date"))
+
+
+def _single(columns: list[str], **tables: DataFrame) -> DataFrame:
+    return _summaries(child_events(**tables)).select(KEY, *columns)
+
+
+def contract_summary(contract: DataFrame) -> DataFrame:
+    """contract_amount (row count), contracts (sorted distinct numbers) and first_contract_date."""
+    return _single(["contract_amount", "contracts", "first_contract_date"], contract=contract)
+
+
+def active_contract_summary(contract: DataFrame) -> DataFrame:
+    """The same over running contracts: amount_act, contracts_act, first_contract_act_date."""
+    summary = _single(["amount_act", "contracts_act", "first_contract_act_date"], contract=contract)
+    return summary.where(F.col("amount_act").isNotNull())
+
+
+def switch_summary(switch: DataFrame) -> DataFrame:
+    """switch_amount (row count) and switch_dates (sorted, repeats kept)."""
+    return _single(["switch_amount", "switch_dates"], switch=switch)
+
+
+def billing_summary(billing: DataFrame) -> DataFrame:
+    """avg_billing and avg_kwh per bill, bill_qty (bills with a date)."""
+    return _single(["avg_billing", "avg_kwh", "bill_qty"], billing=billing)
+
+
+def payment_summary(payment: DataFrame) -> DataFrame:
+    """payment_qty (payments with a date)."""
+    return _single(["payment_qty"], payment=payment)

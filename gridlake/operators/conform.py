@@ -144,6 +144,36 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return apply_mapping(df, MAPPINGS[table])
 
 
+def conform_billing(df: DataFrame) -> DataFrame:
+    """Trusted bills: ``b_`` prefix; date, kWh and amount typed."""
+    return conform(df, "billing")
+
+
+def conform_contract(df: DataFrame) -> DataFrame:
+    """Trusted contracts: ``c_`` prefix; both dates and the e-bill flag typed."""
+    return conform(df, "contract")
+
+
+def conform_payment(df: DataFrame) -> DataFrame:
+    """Trusted payments: ``p_`` prefix; date and amount typed."""
+    return conform(df, "payment")
+
+
+def conform_partner(df: DataFrame) -> DataFrame:
+    """Trusted customers: no prefix; birth date and relation start typed."""
+    return conform(df, "business_partner")
+
+
+def conform_switch(df: DataFrame) -> DataFrame:
+    """Trusted switches: ``s_`` prefix; date typed."""
+    return conform(df, "supplier_switch")
+
+
+def conform_consumption(df: DataFrame) -> DataFrame:
+    """Trusted meter readings: ``co_`` prefix; reading date and kWh typed."""
+    return conform(df, "consumption_monthly")
+
+
 def non_null_counts(df: DataFrame) -> DataFrame:
     """One row: the row count and each column's non-NULL count (one pass)."""
     return df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns])

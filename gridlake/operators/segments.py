@@ -383,3 +383,24 @@ b AS (SELECT CASE WHEN x1 = x0 THEN 1 ELSE least(CAST(floor((x - x0) / (x1 - x0)
       FROM p, r)
 SELECT x_bin, y_bin, count(*) AS points FROM b GROUP BY 1, 2"""
     return {"assign_nearest_centre": nearest, "scatter_grid": grid}
+
+
+def assemble_features(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
+    """Adds an MLlib vector column of the features, NULL and NaN as 0, for
+    use with MLlib estimators."""
+    from pyspark.ml.feature import VectorAssembler
+
+    filled = df.select("*", *[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
+                                         F.lit(0.0)).alias(f"_f{i}") for i, c in enumerate(features)])
+    cols = [f"_f{i}" for i in range(len(features))]
+    return VectorAssembler(inputCols=cols, outputCol=output).transform(filled).drop(*cols)
+
+
+def segment_sizes(labelled: DataFrame) -> DataFrame:
+    """Customers per segment."""
+    return labelled.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def segment_centres(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per segment with the mean of each feature."""
+    return labelled.groupBy("segment").agg(*[F.avg(c).alias(c) for c in features])

@@ -126,11 +126,12 @@ def activity_documents(activities: DataFrame, prefix: str = DAILY_INDEX_PREFIX)
     """(index_name, value): one JSON document per dated activity, routed to
     the index of its own day."""
     from gridlake.functions.dates import daily_index_name
+    from gridlake.functions.lists import activity_json
 
     dated = activities.where(F.col("activity_date").isNotNull())
     return dated.select(
         daily_index_name(F.col("activity_date"), prefix).alias("index_name"),
-        F.to_json(F.struct(*[F.col(c) for c in activities.columns]), {"dateFormat": "yyyy-MM-dd"}).alias("value"),
+        activity_json(activities.columns).alias("value"),
     )
 
 

@@ -128,3 +128,28 @@ def test_attribute_plan_has_one_aggregate_shuffle(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert plan.count("ObjectHashAggregate") == 2  # one partial, one final
+
+
+def test_single_table_summaries(spark):
+    partner, contract, switch, billing, payment = _small_tables(spark)
+    c = {r.business_partner_no: r for r in attr.contract_summary(contract).collect()}
+    assert (c[1].contract_amount, c[1].contracts, str(c[1].first_contract_date)) == (2, [101, 102], "2018-01-31")
+    a = {r.business_partner_no: r for r in attr.active_contract_summary(contract).collect()}
+    assert list(a) == [1] and (a[1].amount_act, a[1].contracts_act) == (1, [101])
+    s = {r.business_partner_no: r.switch_amount for r in attr.switch_summary(switch).collect()}
+    assert s == {1: 1, 2: 1}
+    b = attr.billing_summary(billing).collect()
+    assert [(r.avg_billing, r.avg_kwh, r.bill_qty) for r in b] == [(36.0, 300.0, 4)]
+    assert [r.payment_qty for r in attr.payment_summary(payment).collect()] == [2]
+    assert attr.active_contracts(contract).count() == 1 and attr.ended_contracts(contract).count() == 2
+
+
+def test_activity_documents_round_trip(spark):
+    from gridlake.functions.lists import activity_date_of, activity_json
+
+    df = spark.createDataFrame([("Billing", "Bill Issued", 7, dt.date(2020, 2, 29), 2020, 2, 29)],
+                               "activity_type string, activity_subtype string, activity_id bigint, "
+                               "activity_date date, year int, month int, day int")
+    doc = df.select(activity_json(df.columns).alias("d"))
+    row = doc.select("d", activity_date_of("d").alias("back")).first()
+    assert '"activity_date":"2020-02-29"' in row.d and row.back == dt.date(2020, 2, 29)

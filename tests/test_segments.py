@@ -153,3 +153,12 @@ def test_pca_centres_equal_projected_segment_means(spark, sf001):
     for s, (n, a, b) in sums.items():
         assert centres[s][0] == pytest.approx(a / n, rel=1e-6, abs=1e-6)
         assert centres[s][1] == pytest.approx(b / n, rel=1e-6, abs=1e-6)
+
+
+def test_assembled_features_and_segment_tables(spark):
+    df = spark.createDataFrame([(1, 2.0, None), (2, float("nan"), 4.0), (3, 1.0, 1.0)], "id int, a double, b double")
+    vectors = {r.id: list(r.features) for r in seg.assemble_features(df, ["a", "b"]).collect()}
+    assert vectors == {1: [2.0, 0.0], 2: [0.0, 4.0], 3: [1.0, 1.0]}
+    labelled = spark.createDataFrame([(0, 1.0), (0, 3.0), (1, 5.0)], "segment int, a double")
+    assert {r.segment: r.customers for r in seg.segment_sizes(labelled).collect()} == {0: 2, 1: 1}
+    assert {r.segment: r.a for r in seg.segment_centres(labelled, ["a"]).collect()} == {0: 2.0, 1: 5.0}
