@@ -203,6 +203,57 @@ def order_by_date(df: DataFrame, key: str, date_col: str, id_col: str, position:
     return numbered.select(*df.columns, position)
 
 
+def schedule_gaps(contract: DataFrame, billing: DataFrame, as_of) -> DataFrame:
+    """Billing-calendar dates of each contract with no bill on that date
+    (``missing_bill``) and dated bills on a date the calendar does not hold
+    (``unscheduled_bill``).  Both sides are reduced to distinct (contract,
+    date) pairs before the full outer join, which reuses their partitioning."""
+    planned = billing_schedule(contract, as_of).select(
+        F.col("c_contract_no").alias("contract_no"), F.col("billing_date").alias("date")).distinct() \
+        .withColumn("planned", F.lit(True))
+    issued = billing.where(F.col("b_billing_date").isNotNull()).select(
+        F.col("b_contract_no").alias("contract_no"), F.col("b_billing_date").alias("date")).distinct() \
+        .withColumn("issued", F.lit(True))
+    both = planned.join(issued, ["contract_no", "date"], "full")
+    status = F.when(F.col("issued").isNull(), F.lit("missing_bill")).when(
+        F.col("planned").isNull(), F.lit("unscheduled_bill"))
+    return both.select("contract_no", "date", status.alias("status")).where(F.col("status").isNotNull())
+
+
+# Age bands of open debt, as (label, first day, last day); the last is open-ended.
+DEBT_BANDS = [("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181+", 181, None)]
+
+
+def debt_band(age: Column) -> Column:
+    expr = F.lit(None).cast("string")
+    for label, lo, hi in reversed(DEBT_BANDS):
+        cond = (age >= lo) if hi is None else (age >= lo) & (age <= hi)
+        expr = F.when(cond, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def debt_ageing(billing: DataFrame, payment: DataFrame, as_of) -> DataFrame:
+    """Open billed amount per customer and age band on ``as_of``.
+
+    Per bill number the bill is its largest parsed amount and earliest date
+    (repeated or re-landed rows collapse); per payment number the largest
+    parsed amount counts once.  A bill is open when its amount exceeds what
+    its payments cover; its age is the days from its date to ``as_of``.
+    Bills and payments are reduced per number before they meet."""
+    bills = billing.groupBy("b_billing_no").agg(
+        F.min("b_business_partner_no").alias("business_partner_no"),
+        F.max("b_billing_amount").alias("billed"), F.min("b_billing_date").alias("billing_date"))
+    payments = payment.groupBy("p_payment_no").agg(
+        F.min("p_billing_no").alias("b_billing_no"), F.max("p_payment_amount").alias("amount"))
+    paid = payments.groupBy("b_billing_no").agg(F.sum("amount").alias("paid"))
+    age = F.datediff(as_date(as_of), F.col("billing_date"))
+    open_bills = bills.join(paid, "b_billing_no", "left").select(
+        "business_partner_no", (F.col("billed") - F.coalesce("paid", F.lit(0.0))).alias("open"), age.alias("age"),
+    ).where((F.col("open") > 0) & (F.col("age") >= 0))
+    return open_bills.groupBy("business_partner_no", debt_band(F.col("age")).alias("band")).agg(
+        F.count(F.lit(1)).alias("open_bills"), F.sum("open").alias("open_amount"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _reference_sql() -> dict[str, str]:
@@ -271,6 +322,23 @@ FROM bs FULL OUTER JOIN rs ON bs.k = rs.k AND bs.d = rs.d"""
        CAST(row_number() OVER (PARTITION BY p_business_partner_no
             ORDER BY p_payment_date NULLS LAST, p_payment_no NULLS LAST, p_billing_no NULLS LAST,
                      p_payment_amount NULLS LAST) AS INTEGER) AS position FROM ({p})"""
+    out["schedule_gaps"] = f"""WITH sched AS ({out["billing_schedule"]}),
+pl AS (SELECT DISTINCT c_contract_no AS contract_no, billing_date AS date FROM sched),
+isd AS (SELECT DISTINCT b_contract_no AS contract_no, b_billing_date AS date FROM ({b}) WHERE b_billing_date IS NOT NULL)
+SELECT coalesce(pl.contract_no, isd.contract_no) AS contract_no, coalesce(pl.date, isd.date) AS date,
+       CASE WHEN isd.contract_no IS NULL THEN 'missing_bill' ELSE 'unscheduled_bill' END AS status
+FROM pl FULL OUTER JOIN isd ON pl.contract_no = isd.contract_no AND pl.date = isd.date
+WHERE pl.contract_no IS NULL OR isd.contract_no IS NULL"""
+    bands = " ".join(f"WHEN age >= {lo}" + (f" AND age <= {hi}" if hi is not None else "") + f" THEN '{label}'"
+                     for label, lo, hi in DEBT_BANDS)
+    out["debt_ageing"] = f"""WITH bi AS (SELECT b_billing_no, min(b_business_partner_no) AS k, max(b_billing_amount) AS billed,
+                      min(b_billing_date) AS d FROM ({b}) GROUP BY 1),
+py AS (SELECT p_payment_no, min(p_billing_no) AS bn, max(p_payment_amount) AS amount FROM ({p}) GROUP BY 1),
+pd AS (SELECT bn, sum(amount) AS paid FROM py GROUP BY 1),
+o AS (SELECT k, billed - coalesce(paid, 0) AS open, datediff('day', d, DATE '2025-01-01') AS age
+      FROM bi LEFT JOIN pd ON pd.bn = bi.b_billing_no)
+SELECT k AS business_partner_no, CASE {bands} END AS band, count(*) AS open_bills, sum(open) AS open_amount
+FROM o WHERE open > 0 AND age >= 0 GROUP BY 1, 2"""
     return out
 
 

@@ -165,6 +165,16 @@ def payment_sequence(spark: SparkSession, root: str) -> DataFrame:
                              tie_breakers=("p_billing_no", "p_payment_amount"))
 
 
+def schedule_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dates without a bill and bills off the calendar, per contract."""
+    return bil.schedule_gaps(read_conformed(spark, root, "contract"), read_conformed(spark, root, "billing"), AS_OF)
+
+
+def debt_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Open billed amount per customer by age band on the business date."""
+    return bil.debt_ageing(read_conformed(spark, root, "billing"), read_conformed(spark, root, "payment"), AS_OF)
+
+
 # ---------------------------------------------------------------- quality and exploration
 
 

@@ -27,6 +27,8 @@ CASES = [
     (jobs.billing_reconciliation, bil.REFERENCE_SQL["billing_reconciliation"]),
     (jobs.bill_sequence, bil.REFERENCE_SQL["bill_sequence"]),
     (jobs.payment_sequence, bil.REFERENCE_SQL["payment_sequence"]),
+    (jobs.schedule_gaps, bil.REFERENCE_SQL["schedule_gaps"]),
+    (jobs.debt_ageing, bil.REFERENCE_SQL["debt_ageing"]),
     (jobs.landing_quality_report, qual.REFERENCE_SQL["landing_quality_report"]),
     (jobs.orphan_child_rows, qual.REFERENCE_SQL["orphan_child_rows"]),
     (jobs.switch_reasons_by_year, qual.REFERENCE_SQL["switch_reasons_by_year"]),
