@@ -20,6 +20,23 @@ DATE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}(:[0-9]{2}
 NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def date_rule_sql(expr: str) -> str:
+    """The date rule as Spark SQL over the text expression ``expr``."""
+    return (f"CASE WHEN trim({expr}) RLIKE {_sql_string(DATE_TEXT_PATTERN)} "
+            f"THEN try_cast(substring(trim({expr}), 1, 10) AS DATE) END")
+
+
+def number_rule_sql(expr: str) -> str:
+    """The number rule as Spark SQL over the text expression ``expr``."""
+    return (f"CASE WHEN trim({expr}) RLIKE {_sql_string(NUMBER_TEXT_PATTERN)} "
+            f"THEN try_cast(trim({expr}) AS DOUBLE) END")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

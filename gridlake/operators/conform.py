@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.parse import flag_to_boolean, parse_date, parse_number
+from gridlake.functions.parse import date_rule_sql, flag_to_boolean, number_rule_sql, parse_date, parse_number
 
 # Spark type produced by each rule.
 RULE_TYPES = {"long": "bigint", "text": "string", "date": "date", "number": "double", "flag": "boolean"}
@@ -124,19 +124,36 @@ def typed(c: Column, rule: str) -> Column:
     raise ValueError(f"unknown rule {rule!r}")
 
 
+def typed_sql(source: str, rule: str) -> str:
+    """One typing rule as Spark SQL over the landed column ``source``."""
+    c = f"`{source}`"
+    if rule == "date":
+        return date_rule_sql(f"CAST({c} AS STRING)")
+    if rule == "number":
+        return number_rule_sql(f"CAST({c} AS STRING)")
+    if rule == "flag":
+        return f"CASE WHEN try_cast({c} AS BIGINT) IS NULL THEN NULL ELSE try_cast({c} AS BIGINT) <> 0 END"
+    if rule == "long":
+        return f"try_cast({c} AS BIGINT)"
+    if rule == "text":
+        return f"CAST({c} AS STRING)"
+    raise ValueError(f"unknown rule {rule!r}")
+
+
 def apply_mapping(df: DataFrame, mapping: Sequence[Field]) -> DataFrame:
     """Selects, renames and types in one step; unlisted columns are dropped.
 
     A source column that the frame lacks gives a NULL column of the target
-    type, so a batch that lost a column keeps the full trusted schema."""
+    type, so a batch that lost a column keeps the full trusted schema.  The
+    projection is handed to Spark as SQL text in one call."""
     present = set(df.columns)
-    cols = []
+    exprs = []
     for f in mapping:
         if f.source in present:
-            cols.append(typed(F.col(f"`{f.source}`"), f.rule).alias(f.target))
+            exprs.append(f"{typed_sql(f.source, f.rule)} AS `{f.target}`")
         else:
-            cols.append(F.lit(None).cast(RULE_TYPES[f.rule]).alias(f.target))
-    return df.select(*cols)
+            exprs.append(f"CAST(NULL AS {RULE_TYPES[f.rule]}) AS `{f.target}`")
+    return df.selectExpr(*exprs)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
