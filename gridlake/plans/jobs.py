@@ -44,7 +44,7 @@ def _write_refined(spark: SparkSession, df: DataFrame, table: str, files: int |
     folder = run_folder(spark, "refined")
     path = f"{folder}/{table}"
     write_parquet_overwrite(df, path, files)
-    register_table(spark, "refined", table, path, location=folder)
+    register_table(spark, "refined", table, path, location=folder, schema=df.schema)
     return spark.read.parquet(path)
 
 
