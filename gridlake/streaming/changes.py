@@ -80,59 +80,81 @@ def read_landed_changes(spark: SparkSession, landing: str) -> DataFrame:
         .option("timestampFormat", LANDING_WRITE_OPTIONS["timestampFormat"]).schema(CONTRACT_CHANGE_SCHEMA).csv(landing)
 
 
-def _state_folder(state: str, version: int) -> str:
-    return f"{state}/version={version:012d}"
+# The state folder holds ``compact=<n>`` folders (every key's winning version,
+# delete markers included, after batch n-1; ``compact=0`` is the full load)
+# and ``batch=<id>`` folders (the change records of micro-batch id).  The
+# current state is the winner per key over the latest complete compaction and
+# the batches after it.  A micro-batch only appends its own rows, so its cost
+# follows its size, not the table's; every ``compact_every`` batches the
+# winners are written out again so reads stay short.
 
+def _folder(state: str, kind: str, n: int) -> str:
+    return f"{state}/{kind}={n:012d}"
 
-def latest_state_version(spark: SparkSession, state: str) -> int | None:
-    """Highest state version whose folder is complete, or None."""
+
+def _complete(spark: SparkSession, state: str, kind: str) -> list[int]:
+    """Numbers of the complete ``kind=<n>`` folders under ``state``, ascending."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(state)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    best = None
+        return []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name.split("=", 1)[1])
-            best = v if best is None or v > best else best
-    return best
+        if name.startswith(kind + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def _versions_through(spark: SparkSession, state: str, last_batch: int | None,
+                      columns: Sequence[str]) -> DataFrame:
+    """Every stored version needed to know the state after ``last_batch``
+    (all batches when None): the latest compaction not after it, then the
+    batches from that compaction on."""
+    compactions = [c for c in _complete(spark, state, "compact") if last_batch is None or c <= last_batch + 1]
+    base = compactions[-1]
+    batches = [b for b in _complete(spark, state, "batch") if b >= base and (last_batch is None or b <= last_batch)]
+    paths = [_folder(state, "compact", base)] + [_folder(state, "batch", b) for b in batches]
+    return spark.read.parquet(*paths).select("op", "seq", *columns)
 
 
 def stream_apply_changes(spark: SparkSession, snapshot: DataFrame, source: str, state: str, checkpoint: str,
                          keys: Sequence[str] = ("contract_no",), columns: Sequence[str] = CONTRACT_VALUE_COLUMNS,
                          tie_order: Sequence[str] = CONTRACT_TIE_ORDER, fmt: str = "parquet",
                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         until_done: bool = True):
-    """Keeps the winning version per key under ``<state>/version=<n>``:
-    version 0 is the full load, version b+1 is version b merged with
-    micro-batch b.  Delete markers stay in the state with their sequence
-    number, so an older change arriving later cannot bring a row back, and
-    a redelivered change changes nothing.  Re-running batch b rewrites
-    version b+1 from version b, so restarts reach the same state."""
-    if latest_state_version(spark, state) is None:
+                         until_done: bool = True, compact_every: int = 10):
+    """Keeps the current state of a keyed table while change records stream
+    in.  The highest sequence number per key wins; delete markers stay in
+    the stored versions with their sequence number, so an older change
+    arriving later cannot bring a row back and a redelivered change changes
+    nothing.  Each micro-batch writes only its own rows, into a folder named
+    by its batch id (a rerun after a failure replaces it); every
+    ``compact_every`` batches the winners are compacted.  Restarting at any
+    point reaches the same state."""
+    if not _complete(spark, state, "compact"):
         full_load = snapshot.select(F.lit("I").alias("op"), F.lit(0).cast("bigint").alias("seq"), *columns)
-        initial = latest_of(full_load, keys, columns, tie_order)
-        initial.write.mode("overwrite").parquet(_state_folder(state, 0))
+        latest_of(full_load, keys, columns, tie_order).write.mode("overwrite").parquet(_folder(state, "compact", 0))
     changes = _change_source(spark, source, CONTRACT_CHANGE_SCHEMA, fmt, file_glob, max_files_per_trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(_state_folder(state, batch_id))
-        incoming = batch.select("op", F.col("seq").cast("bigint").alias("seq"), *columns)
-        merged = latest_of(previous.select("op", "seq", *columns).unionByName(incoming), keys, columns, tie_order)
-        merged.write.mode("overwrite").parquet(_state_folder(state, batch_id + 1))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select("op", F.col("seq").cast("bigint").alias("seq"), *columns) \
+            .write.mode("overwrite").parquet(_folder(state, "batch", batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            winners = latest_of(_versions_through(spark, state, batch_id, columns), keys, columns, tie_order)
+            winners.write.mode("overwrite").parquet(_folder(state, "compact", batch_id + 1))
 
-    writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     if until_done:
         writer = writer.trigger(availableNow=True)
     return _run(writer.start(), until_done)
 
 
-def read_current_state(spark: SparkSession, state: str) -> DataFrame:
-    """The latest complete state without deleted keys, conformed, with ``last_seq``."""
-    version = latest_state_version(spark, state)
-    current = spark.read.parquet(_state_folder(state, version))
+def read_current_state(spark: SparkSession, state: str, keys: Sequence[str] = ("contract_no",),
+                       columns: Sequence[str] = CONTRACT_VALUE_COLUMNS,
+                       tie_order: Sequence[str] = CONTRACT_TIE_ORDER) -> DataFrame:
+    """The state as stored now, without deleted keys, conformed, with ``last_seq``."""
+    current = latest_of(_versions_through(spark, state, None, columns), keys, columns, tie_order)
     return conformed_contract_state(current.where(F.col("op") != "D"))
 
 

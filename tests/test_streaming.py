@@ -85,8 +85,9 @@ def test_streamed_state_equals_batch_state(spark, odd, scratch):
     state, ck = f"{scratch}/state", f"{scratch}/ck"
     for i in range(PORTIONS):
         write(i, f"{scratch}/src")
-        stream_apply_changes(spark, contract, f"{scratch}/src/*", state, ck)
-    stream_apply_changes(spark, contract, f"{scratch}/src/*", state, ck)
+        stream_apply_changes(spark, contract, f"{scratch}/src/*", state, ck, max_files_per_trigger=1,
+                             compact_every=2)
+    stream_apply_changes(spark, contract, f"{scratch}/src/*", state, ck, compact_every=2)
     assert_same_rows(rows_of_spark(read_current_state(spark, state)),
                      rows_of_spark(chg.apply_contract_changes(contract, changes)))
 
