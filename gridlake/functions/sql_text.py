@@ -1,6 +1,6 @@
 """The landing text rules written as DuckDB SQL.
 
-Reference queries in DuckDB state what several jobs must return; they use
+DuckDB statements state what several jobs must return; they use
 these snippets so that the date and number rules read the same as in
 ``gridlake.functions.parse``.
 """

@@ -239,11 +239,11 @@ def customer_attributes_extended(partner: DataFrame, contract: DataFrame, switch
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements (DuckDB)
 # Each statement reads the landed tables as views named like the tables and
 # states what the matching function returns; tests compare the two.
 
-def _reference_sql(contract_sql: str | None = None):
+def _result_statements(contract_sql: str | None = None):
     from gridlake.functions.sql_text import conformed_sql
 
     sources = {"bp": conformed_sql("business_partner"), "co": contract_sql or conformed_sql("contract"),
@@ -317,7 +317,7 @@ LEFT JOIN m ON m.k = bp.business_partner_no LEFT JOIN d ON d.k = bp.business_par
 
 
 (CUSTOMER_ATTRIBUTES_SQL, YEARLY_AVERAGES_SQL, MONTHLY_AVERAGES_SQL, CUSTOMER_DEBT_SQL,
- CUSTOMER_ATTRIBUTES_EXTENDED_SQL) = _reference_sql()
+ CUSTOMER_ATTRIBUTES_EXTENDED_SQL) = _result_statements()
 
 
 def _after_changes_sql() -> str:
@@ -325,7 +325,7 @@ def _after_changes_sql() -> str:
 
     state = ("SELECT c_business_partner_no, c_contract_no, c_contract_type, c_contract_start_date, "
              f"c_contract_end_date, c_contract_ebill_flag FROM ({APPLY_CONTRACT_CHANGES_SQL})")
-    return _reference_sql(state)[0]
+    return _result_statements(state)[0]
 
 
 # The attribute table over the contract state after applying the captured changes.

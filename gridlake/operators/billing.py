@@ -254,9 +254,9 @@ def debt_ageing(billing: DataFrame, payment: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("open_bills"), F.sum("open").alias("open_amount"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements (DuckDB)
 
-def _reference_sql() -> dict[str, str]:
+def _result_statements() -> dict[str, str]:
     from gridlake.functions.sql_text import conformed_sql
 
     c, b, p = conformed_sql("contract"), conformed_sql("billing"), conformed_sql("payment")
@@ -342,4 +342,18 @@ FROM o WHERE open > 0 AND age >= 0 GROUP BY 1, 2"""
     return out
 
 
-REFERENCE_SQL = _reference_sql()
+_STATEMENTS = _result_statements()
+
+# DuckDB statements of what each query returns, over the landed tables as views.
+BILLING_SCHEDULE_SQL = _STATEMENTS["billing_schedule"]
+RATE_BILLS_SQL = _STATEMENTS["rate_bills"]
+CONSUMPTION_FROM_BILLS_SQL = _STATEMENTS["consumption_from_bills"]
+PAYABLE_BILLS_SQL = _STATEMENTS["payable_bills"]
+UNPAID_OVERDUE_BILLS_SQL = _STATEMENTS["unpaid_overdue_bills"]
+BILLS_BEFORE_SWITCH_SQL = _STATEMENTS["bills_before_switch"]
+BILLS_BEFORE_SWITCH_CUSTOMER_SQL = _STATEMENTS["bills_before_switch_customer"]
+BILLING_RECONCILIATION_SQL = _STATEMENTS["billing_reconciliation"]
+BILL_SEQUENCE_SQL = _STATEMENTS["bill_sequence"]
+PAYMENT_SEQUENCE_SQL = _STATEMENTS["payment_sequence"]
+SCHEDULE_GAPS_SQL = _STATEMENTS["schedule_gaps"]
+DEBT_AGEING_SQL = _STATEMENTS["debt_ageing"]

@@ -83,7 +83,7 @@ def state_as_contract_table(state: DataFrame) -> DataFrame:
     )
 
 
-def _reference_sql() -> str:
+def _result_statements() -> str:
     from gridlake.functions.sql_text import date_sql, flag_sql
 
     cols = ", ".join(CONTRACT_VALUE_COLUMNS)
@@ -99,4 +99,4 @@ FROM w WHERE r = 1 AND op <> 'D'"""
 
 
 # Current contract state as DuckDB SQL over the landed contract and change tables.
-APPLY_CONTRACT_CHANGES_SQL = _reference_sql()
+APPLY_CONTRACT_CHANGES_SQL = _result_statements()

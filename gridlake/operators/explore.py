@@ -59,9 +59,9 @@ def preview(df: DataFrame, n: int, order_by: Sequence, rank_col: str = "rank") -
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements (DuckDB)
 
-def _reference_sql() -> dict[str, str]:
+def _result_statements() -> dict[str, str]:
     from gridlake.operators.attributes import CUSTOMER_ATTRIBUTES_SQL
 
     a = f"a AS ({CUSTOMER_ATTRIBUTES_SQL})"
@@ -77,4 +77,9 @@ SELECT business_partner_no, avg_kwh, avg_billing FROM a WHERE avg_kwh > 6000 AND
     }
 
 
-REFERENCE_SQL = _reference_sql()
+_STATEMENTS = _result_statements()
+
+# DuckDB statements of what each query returns, over the landed tables as views.
+PREVIEW_TOP_CONSUMERS_SQL = _STATEMENTS["preview_top_consumers"]
+FILTER_KWH_RANGE_SQL = _STATEMENTS["filter_kwh_range"]
+FEATURE_MATRIX_SQL = _STATEMENTS["feature_matrix"]

@@ -139,9 +139,9 @@ def activity_graph(timeline: DataFrame, key: str = "business_partner_no") -> Dat
     return steps.unionAll(loops).groupBy("a", "b").agg(F.sum("w").cast("bigint").alias("weight"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements (DuckDB)
 
-def _reference_sql() -> dict[str, str]:
+def _result_statements() -> dict[str, str]:
     from gridlake.functions.sql_text import conformed_sql
     from gridlake.operators.activities import CUSTOMER_TIMELINE_SQL
 
@@ -176,4 +176,11 @@ WHERE prev IS NOT NULL GROUP BY 1, 2"""
             "weighted_relations_sum": total, "activity_transitions": transitions}
 
 
-REFERENCE_SQL = _reference_sql()
+_STATEMENTS = _result_statements()
+
+# DuckDB statements of what each query returns, over the landed tables as views.
+ATTRIBUTE_GRAPH_VERTICES_SQL = _STATEMENTS["attribute_graph_vertices"]
+ATTRIBUTE_GRAPH_EDGES_SQL = _STATEMENTS["attribute_graph_edges"]
+WEIGHTED_RELATIONS_SQL = _STATEMENTS["weighted_relations"]
+WEIGHTED_RELATIONS_SUM_SQL = _STATEMENTS["weighted_relations_sum"]
+ACTIVITY_TRANSITIONS_SQL = _STATEMENTS["activity_transitions"]

@@ -161,9 +161,9 @@ def describe_table(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements (DuckDB)
 
-def _reference_sql() -> dict[str, str]:
+def _result_statements() -> dict[str, str]:
     from gridlake.functions.sql_text import conformed_sql, date_sql, number_sql
 
     def bad(cols, rule):
@@ -214,4 +214,10 @@ def _describe_sql(tables) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-REFERENCE_SQL = _reference_sql()
+_STATEMENTS = _result_statements()
+
+# DuckDB statements of what each query returns, over the landed tables as views.
+LANDING_QUALITY_REPORT_SQL = _STATEMENTS["landing_quality_report"]
+ORPHAN_CHILD_ROWS_SQL = _STATEMENTS["orphan_child_rows"]
+SWITCH_REASONS_BY_YEAR_SQL = _STATEMENTS["switch_reasons_by_year"]
+QUARANTINE_BAD_BILLS_SQL = _STATEMENTS["quarantine_bad_bills"]

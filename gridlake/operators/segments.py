@@ -26,6 +26,9 @@ WIDE_FEATURES = ["contract_amount", "amount_act", "switch_amount", "avg_billing"
 TRIAL_FEATURES = ["contract_amount", "amount_act", "switch_amount", "avg_billing", "avg_kwh"]
 YEARLY_FEATURES = ["avg_kwh_year", "avg_billing_year"]
 
+# Fixed centres for scoring new customers, as (avg_kwh, avg_billing) per segment.
+SCORING_CENTRES = [(350.0, 48.0), (1000.0, 130.0), (3500.0, 385.0), (12000.0, 960.0)]
+
 
 @dataclass
 class Segmentation:
@@ -366,9 +369,9 @@ def scatter_grid(points: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("points"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements (DuckDB)
 
-def _reference_sql(centres) -> dict[str, str]:
+def _result_statements(centres) -> dict[str, str]:
     from gridlake.operators.attributes import CUSTOMER_ATTRIBUTES_SQL
 
     pts = (f"p AS (SELECT business_partner_no, coalesce(avg_kwh, 0) AS x, coalesce(avg_billing, 0) AS y "
@@ -404,3 +407,10 @@ def segment_sizes(labelled: DataFrame) -> DataFrame:
 def segment_centres(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per segment with the mean of each feature."""
     return labelled.groupBy("segment").agg(*[F.avg(c).alias(c) for c in features])
+
+
+_STATEMENTS = _result_statements(SCORING_CENTRES)
+
+# DuckDB statements of the scoring against the fixed centres and of the scatter grid.
+ASSIGN_NEAREST_CENTRE_SQL = _STATEMENTS["assign_nearest_centre"]
+SCATTER_GRID_SQL = _STATEMENTS["scatter_grid"]

@@ -200,7 +200,7 @@ DESCRIBED_TABLES = ["business_partner", "contract", "billing", "payment", "suppl
                     "contract_changes", "legacy_dump", "customer_profiles", "relation_weights"]
 
 
-# Reference SQL of the table description, stated from the stored schemas.
+# DuckDB statement of the table description, stated from the stored schemas.
 DESCRIBE_TABLES_SQL = qual._describe_sql(DESCRIBED_TABLES)
 
 
@@ -327,8 +327,6 @@ def attribute_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- segmentation
 
-# Fixed centres for scoring new customers, as (avg_kwh, avg_billing) per segment.
-SCORING_CENTRES = [(350.0, 48.0), (1000.0, 130.0), (3500.0, 385.0), (12000.0, 960.0)]
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -387,12 +385,8 @@ def pca_centres(spark: SparkSession, root: str) -> DataFrame:
     return seg.project(means, pca, ["segment"])
 
 
-# Reference SQL of the two segmentation queries whose result SQL can state exactly.
-SEGMENT_REFERENCE_SQL = seg._reference_sql(SCORING_CENTRES)
-
-
 def assign_nearest_centre(spark: SparkSession, root: str) -> DataFrame:
-    return seg.assign_nearest_centre(_attributes(spark, root), seg.TWO_FEATURES, SCORING_CENTRES,
+    return seg.assign_nearest_centre(_attributes(spark, root), seg.TWO_FEATURES, seg.SCORING_CENTRES,
                                      keep=["business_partner_no"])
 
 

@@ -1,4 +1,4 @@
-"""Attribute table, activity log and conform steps against DuckDB reference SQL."""
+"""Attribute table, activity log and conform steps against DuckDB statements of their results."""
 
 from __future__ import annotations
 

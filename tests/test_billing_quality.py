@@ -1,4 +1,4 @@
-"""Billing rules, quality checks and exploration against DuckDB reference SQL,
+"""Billing rules, quality checks and exploration against DuckDB statements,
 plus small exact cases of the billing calendar."""
 
 from __future__ import annotations
@@ -17,25 +17,25 @@ from gridlake.sources.insert_dump import EXPORT_INSERT_DUMP_SQL
 from tests.oracle import assert_matches_sql
 
 CASES = [
-    (jobs.billing_schedule, bil.REFERENCE_SQL["billing_schedule"]),
-    (jobs.rate_bills, bil.REFERENCE_SQL["rate_bills"]),
-    (jobs.consumption_from_bills, bil.REFERENCE_SQL["consumption_from_bills"]),
-    (jobs.payable_bills, bil.REFERENCE_SQL["payable_bills"]),
-    (jobs.unpaid_overdue_bills, bil.REFERENCE_SQL["unpaid_overdue_bills"]),
-    (jobs.bills_before_switch, bil.REFERENCE_SQL["bills_before_switch"]),
-    (jobs.bills_before_switch_customer, bil.REFERENCE_SQL["bills_before_switch_customer"]),
-    (jobs.billing_reconciliation, bil.REFERENCE_SQL["billing_reconciliation"]),
-    (jobs.bill_sequence, bil.REFERENCE_SQL["bill_sequence"]),
-    (jobs.payment_sequence, bil.REFERENCE_SQL["payment_sequence"]),
-    (jobs.schedule_gaps, bil.REFERENCE_SQL["schedule_gaps"]),
-    (jobs.debt_ageing, bil.REFERENCE_SQL["debt_ageing"]),
-    (jobs.landing_quality_report, qual.REFERENCE_SQL["landing_quality_report"]),
-    (jobs.orphan_child_rows, qual.REFERENCE_SQL["orphan_child_rows"]),
-    (jobs.switch_reasons_by_year, qual.REFERENCE_SQL["switch_reasons_by_year"]),
-    (jobs.quarantine_bad_bills, qual.REFERENCE_SQL["quarantine_bad_bills"]),
-    (jobs.preview_top_consumers, exp.REFERENCE_SQL["preview_top_consumers"]),
-    (jobs.filter_kwh_range, exp.REFERENCE_SQL["filter_kwh_range"]),
-    (jobs.feature_matrix, exp.REFERENCE_SQL["feature_matrix"]),
+    (jobs.billing_schedule, bil.BILLING_SCHEDULE_SQL),
+    (jobs.rate_bills, bil.RATE_BILLS_SQL),
+    (jobs.consumption_from_bills, bil.CONSUMPTION_FROM_BILLS_SQL),
+    (jobs.payable_bills, bil.PAYABLE_BILLS_SQL),
+    (jobs.unpaid_overdue_bills, bil.UNPAID_OVERDUE_BILLS_SQL),
+    (jobs.bills_before_switch, bil.BILLS_BEFORE_SWITCH_SQL),
+    (jobs.bills_before_switch_customer, bil.BILLS_BEFORE_SWITCH_CUSTOMER_SQL),
+    (jobs.billing_reconciliation, bil.BILLING_RECONCILIATION_SQL),
+    (jobs.bill_sequence, bil.BILL_SEQUENCE_SQL),
+    (jobs.payment_sequence, bil.PAYMENT_SEQUENCE_SQL),
+    (jobs.schedule_gaps, bil.SCHEDULE_GAPS_SQL),
+    (jobs.debt_ageing, bil.DEBT_AGEING_SQL),
+    (jobs.landing_quality_report, qual.LANDING_QUALITY_REPORT_SQL),
+    (jobs.orphan_child_rows, qual.ORPHAN_CHILD_ROWS_SQL),
+    (jobs.switch_reasons_by_year, qual.SWITCH_REASONS_BY_YEAR_SQL),
+    (jobs.quarantine_bad_bills, qual.QUARANTINE_BAD_BILLS_SQL),
+    (jobs.preview_top_consumers, exp.PREVIEW_TOP_CONSUMERS_SQL),
+    (jobs.filter_kwh_range, exp.FILTER_KWH_RANGE_SQL),
+    (jobs.feature_matrix, exp.FEATURE_MATRIX_SQL),
     (jobs.drop_null_fields, NULL_FIELD_REPORT_SQL),
     (jobs.describe_tables, jobs.DESCRIBE_TABLES_SQL),
     (jobs.attributes_after_changes, ATTRIBUTES_AFTER_CHANGES_SQL),

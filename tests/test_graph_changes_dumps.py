@@ -1,4 +1,4 @@
-"""Graphs, change application and SQL dumps: reference SQL where SQL can
+"""Graphs, change application and SQL dumps: DuckDB statements where SQL can
 state the result, brute-force Python where it cannot."""
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from gridlake.sources.insert_dump import DUMP_LAYOUTS
 from tests.oracle import assert_matches_sql, assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
-    (jobs.attribute_graph_vertices, graph.REFERENCE_SQL["attribute_graph_vertices"]),
-    (jobs.attribute_graph_edges, graph.REFERENCE_SQL["attribute_graph_edges"]),
-    (jobs.weighted_relations, graph.REFERENCE_SQL["weighted_relations"]),
-    (jobs.weighted_relations_sum, graph.REFERENCE_SQL["weighted_relations_sum"]),
-    (jobs.activity_transitions, graph.REFERENCE_SQL["activity_transitions"]),
+    (jobs.attribute_graph_vertices, graph.ATTRIBUTE_GRAPH_VERTICES_SQL),
+    (jobs.attribute_graph_edges, graph.ATTRIBUTE_GRAPH_EDGES_SQL),
+    (jobs.weighted_relations, graph.WEIGHTED_RELATIONS_SQL),
+    (jobs.weighted_relations_sum, graph.WEIGHTED_RELATIONS_SUM_SQL),
+    (jobs.activity_transitions, graph.ACTIVITY_TRANSITIONS_SQL),
     (jobs.apply_contract_changes, chg.APPLY_CONTRACT_CHANGES_SQL),
 ]
 

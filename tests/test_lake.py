@@ -18,7 +18,7 @@ CASES = ["snapshot_to_landing", "landing_to_trusted", "build_lake", "register_zo
 @pytest.mark.parametrize("root_name", ["sf001", "odd"])
 def test_lake_job_matches_sql(spark, request, root_name, name):
     root = request.getfixturevalue(root_name)
-    assert_matches_sql(getattr(jobs, name)(spark, root), root, lake.REFERENCE_SQL[name])
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, getattr(lake, name.upper() + "_SQL"))
 
 
 def test_trusted_rerun_writes_nothing(spark, sf001, scratch):

@@ -117,7 +117,7 @@ def test_pca_centres_are_projected_means(spark, sf001):
 @pytest.mark.parametrize("root_name", ["sf001", "odd"])
 def test_scoring_and_grid_match_sql(spark, request, root_name, name):
     root = request.getfixturevalue(root_name)
-    assert_matches_sql(getattr(jobs, name)(spark, root), root, jobs.SEGMENT_REFERENCE_SQL[name])
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, getattr(seg, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name,features,k", [("trial_segments_k5", seg.TRIAL_FEATURES, 5),
