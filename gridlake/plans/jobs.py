@@ -90,18 +90,22 @@ conform_consumption = _conform_job("consumption_monthly")
 
 
 def yearly_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean yearly billed amount and kWh per customer, over the calendar years with bills."""
     return attr.yearly_averages(read_conformed(spark, root, "billing"))
 
 
 def monthly_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean monthly billed amount and kWh per customer, over the calendar months with bills."""
     return attr.monthly_averages(read_conformed(spark, root, "billing"))
 
 
 def customer_debt(spark: SparkSession, root: str) -> DataFrame:
+    """Total billed minus total paid per customer found in bills or payments."""
     return attr.customer_debt(read_conformed(spark, root, "billing"), read_conformed(spark, root, "payment"))
 
 
 def customer_attributes_extended(spark: SparkSession, root: str) -> DataFrame:
+    """The attribute table plus first-contract dates, years as customer, averages and debt."""
     t = read_conformed_tables(spark, root, ATTRIBUTE_INPUTS)
     return attr.customer_attributes_extended(t["business_partner"], t["contract"], t["supplier_switch"],
                                              t["billing"], t["payment"], AS_OF)
@@ -114,44 +118,53 @@ DEBT_DAYS = 90
 
 
 def billing_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly billing dates of every contract up to its end or the business date."""
     return bil.billing_schedule(read_conformed(spark, root, "contract"), AS_OF)
 
 
 def rate_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Prices every meter reading as a bill with the customer profile's rate."""
     t = read_conformed_tables(spark, root, ["consumption_monthly", "business_partner", "contract"])
     return bil.rate_bills(t["consumption_monthly"], t["business_partner"], t["contract"],
                           read_table(spark, root, "customer_profiles"))
 
 
 def consumption_from_bills(spark: SparkSession, root: str) -> DataFrame:
+    """One monthly meter reading per bill, with the bill's date and kWh."""
     return bil.consumption_from_bills(read_conformed(spark, root, "billing"))
 
 
 def payable_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Bills at least ``DEBT_DAYS`` old on the business date, with their age."""
     return bil.payable_bills(read_conformed(spark, root, "billing"), AS_OF, DEBT_DAYS)
 
 
 def unpaid_overdue_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Payable bills that no payment refers to."""
     return bil.unpaid_overdue_bills(read_conformed(spark, root, "billing"), read_conformed(spark, root, "payment"),
                                     AS_OF, DEBT_DAYS)
 
 
 def bills_before_switch(spark: SparkSession, root: str) -> DataFrame:
+    """Bills of switched contracts dated before the first switch; other contracts keep all bills."""
     return bil.bills_before_switch(read_conformed(spark, root, "billing"),
                                    read_conformed(spark, root, "supplier_switch"), scope="contract")
 
 
 def bills_before_switch_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Once a customer switched, only its switched contracts' bills before the switch remain."""
     return bil.bills_before_switch(read_conformed(spark, root, "billing"),
                                    read_conformed(spark, root, "supplier_switch"), scope="customer")
 
 
 def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bills against meter readings per contract and date, with a match status."""
     return bil.billing_reconciliation(read_conformed(spark, root, "billing"),
                                       read_conformed(spark, root, "consumption_monthly"))
 
 
 def bill_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's bills numbered in date order."""
     bills = read_conformed(spark, root, "billing").select(
         "b_business_partner_no", "b_billing_no", "b_billing_date", "b_billing_amount")
     return bil.order_by_date(bills, "b_business_partner_no", "b_billing_date", "b_billing_no",
@@ -159,6 +172,7 @@ def bill_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's payments numbered in date order."""
     pays = read_conformed(spark, root, "payment").select(
         "p_business_partner_no", "p_payment_no", "p_billing_no", "p_payment_date", "p_payment_amount")
     return bil.order_by_date(pays, "p_business_partner_no", "p_payment_date", "p_payment_no",
@@ -179,19 +193,23 @@ def debt_ageing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def switch_reasons_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier switches and switching contracts per year and normalised reason."""
     return qual.switch_reasons_by_year(read_conformed(spark, root, "supplier_switch"))
 
 
 def kwh_band_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate kWh percentiles per customer type, to calibrate consumption bands."""
     return qual.kwh_band_quantiles(read_conformed(spark, root, "billing"),
                                    read_conformed(spark, root, "business_partner"))
 
 
 def landing_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows, conflicting keys and unreadable text per landed table."""
     return qual.landing_quality_report({n: read_landing(spark, root, n) for n in qual.LANDING_CHECKS})
 
 
 def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows per table and partner number that has no partner row."""
     children = {n: read_landing(spark, root, n) for n in qual.CHILD_KEYS}
     return qual.orphan_child_rows(read_landing(spark, root, "business_partner"), children)
 
@@ -205,6 +223,7 @@ DESCRIBE_TABLES_SQL = qual._describe_sql(DESCRIBED_TABLES)
 
 
 def describe_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Type, position, row and non-NULL counts of every column of the landed tables."""
     from functools import reduce
 
     parts = [qual.describe_table(read_table(spark, root, n), n) for n in DESCRIBED_TABLES]
@@ -212,6 +231,7 @@ def describe_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_null_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Which conformed columns hold no value and would be dropped, with their counts."""
     from functools import reduce
 
     from gridlake.operators.conform import null_field_report
@@ -236,17 +256,20 @@ def quarantine_bad_bills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_top_consumers(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty attribute rows with the highest average kWh per bill."""
     top = exp.preview(_attributes(spark, root), 20,
                       [F.col("avg_kwh").desc_nulls_last(), F.col("business_partner_no").asc_nulls_last()])
     return top.select("rank", "business_partner_no", "business_partner_name", "avg_kwh", "avg_billing", "bill_qty")
 
 
 def filter_kwh_range(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose average kWh per bill lies strictly between 6000 and 8000."""
     return exp.filter_open_range(_attributes(spark, root), "avg_kwh", 6000, 8000).select(
         "business_partner_no", "avg_kwh", "avg_billing")
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The seven numeric segmentation attributes per customer row, missing values as 0."""
     return exp.feature_matrix(_attributes(spark, root))
 
 
@@ -254,24 +277,29 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribute_graph_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, age groups and places as coloured graph vertices."""
     partner = read_conformed(spark, root, "business_partner")
     vertices = graph.graph_vertices(graph.customer_vertex_sources(partner, AS_OF))
     return graph.vertex_styles(vertices, graph.customer_edges(partner, AS_OF))
 
 
 def attribute_graph_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Undirected customer-to-age-group and customer-to-place edges."""
     return graph.customer_edges(read_conformed(spark, root, "business_partner"), AS_OF)
 
 
 def weighted_relations(spark: SparkSession, root: str) -> DataFrame:
+    """Undirected weighted relation graph; a repeated pair keeps its last weight."""
     return graph.weighted_graph(read_table(spark, root, "relation_weights"), combine="last")
 
 
 def weighted_relations_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Undirected weighted relation graph; a repeated pair adds its weights."""
     return graph.weighted_graph(read_table(spark, root, "relation_weights"), combine="sum")
 
 
 def activity_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often one activity type directly follows another in customers' histories."""
     return graph.activity_graph(act.customer_timeline(read_conformed_tables(spark, root)))
 
 
@@ -279,10 +307,12 @@ def activity_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_contract_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Current contract state after applying the captured changes."""
     return chg.apply_contract_changes(read_landing(spark, root, "contract"), read_table(spark, root, "contract_changes"))
 
 
 def attributes_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The attribute table computed on the contract state after the captured changes."""
     state = chg.state_as_contract_table(apply_contract_changes(spark, root))
     t = read_conformed_tables(spark, root, ["business_partner", "supplier_switch", "billing", "payment"])
     return attr.customer_attributes(t["business_partner"], state, t["supplier_switch"], t["billing"], t["payment"])
@@ -297,14 +327,17 @@ def _legacy(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def legacy_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows loaded from the old SQL export."""
     return _legacy(spark, root, "business_partner")
 
 
 def legacy_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contract rows loaded from the old SQL export."""
     return _legacy(spark, root, "contract")
 
 
 def legacy_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Switch rows loaded from the old SQL export, empty placeholders skipped."""
     return _legacy(spark, root, "switch")
 
 
@@ -330,24 +363,28 @@ def attribute_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Four segments by average kWh and average bill (k-means, unscaled)."""
     labelled, _ = seg.segment_customers(_attributes(spark, root), seg.TWO_FEATURES, 4, "avg_kwh",
                                         keep=["business_partner_no"])
     return labelled.select("business_partner_no", "avg_kwh", "avg_billing", "segment")
 
 
 def customer_segments_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Four segments on the seven numeric attributes (k-means, unscaled)."""
     labelled, _ = seg.segment_customers(_attributes(spark, root), seg.WIDE_FEATURES, 4, "avg_kwh",
                                         keep=["business_partner_no"])
     return labelled.select("business_partner_no", "segment")
 
 
 def trial_segments_k5(spark: SparkSession, root: str) -> DataFrame:
+    """Five segments on five numeric attributes (k-means, unscaled)."""
     labelled, _ = seg.segment_customers(_attributes(spark, root), seg.TRIAL_FEATURES, 5, "avg_kwh",
                                         keep=["business_partner_no"])
     return labelled.select("business_partner_no", "segment")
 
 
 def yearly_usage_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Two segments by average yearly kWh and average yearly bill (k-means)."""
     yearly = attr.yearly_averages(read_conformed(spark, root, "billing")).select(
         "business_partner_no", "avg_kwh_year", "avg_billing_year")
     rows = _attributes(spark, root).select("business_partner_no").join(yearly, "business_partner_no", "left")
@@ -356,6 +393,7 @@ def yearly_usage_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Size and centre of each two-feature segment."""
     labelled, _ = seg.segment_customers(_attributes(spark, root), seg.TWO_FEATURES, 4, "avg_kwh",
                                         keep=["business_partner_no"])
     return seg.segment_profile(labelled, seg.TWO_FEATURES).select(
@@ -363,14 +401,17 @@ def segment_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Total within-segment squared distance for k = 2..9 on the two-feature points."""
     return seg.elbow_curve(_attributes(spark, root), seg.TWO_FEATURES, range(2, 10))
 
 
 def elbow_curve_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Total within-segment squared distance for k = 2..9 on the seven-feature points."""
     return seg.elbow_curve(_attributes(spark, root), seg.WIDE_FEATURES, range(2, 10))
 
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's centred attributes on the two main principal components."""
     from gridlake.plans.workspace import materialize
 
     points = materialize(seg.points_of(_attributes(spark, root), seg.WIDE_FEATURES, ["business_partner_no"]))
@@ -378,6 +419,7 @@ def pca_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pca_centres(spark: SparkSession, root: str) -> DataFrame:
+    """The seven-feature segment centres placed in the customers' PCA plane."""
     labelled, _ = seg.segment_customers(_attributes(spark, root), seg.WIDE_FEATURES, 4, "avg_kwh",
                                         keep=["business_partner_no"])
     pca = seg.fit_pca(labelled, seg.WIDE_FEATURES)
@@ -386,11 +428,13 @@ def pca_centres(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_nearest_centre(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer scored against fixed segment centres: nearest segment and distance."""
     return seg.assign_nearest_centre(_attributes(spark, root), seg.TWO_FEATURES, seg.SCORING_CENTRES,
                                      keep=["business_partner_no"])
 
 
 def scatter_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Customer counts per cell of a 50 x 50 grid over average kWh and average bill."""
     points = seg.points_of(_attributes(spark, root), seg.TWO_FEATURES)
     return seg.scatter_grid(points, "avg_kwh", "avg_billing", bins=50)
 
@@ -403,20 +447,24 @@ GENERATED_PARTNERS = 10_000
 
 
 def generate_partners(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable set of ``GENERATED_PARTNERS`` synthetic customers following the profiles."""
     return gen.generate_partners(spark, read_table(spark, root, "customer_profiles"), GENERATED_PARTNERS, AS_OF, SEED)
 
 
 def generate_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic contracts for the landed customers, following their profiles."""
     return gen.generate_contracts(read_conformed(spark, root, "business_partner"),
                                   read_table(spark, root, "customer_profiles"), AS_OF, SEED)
 
 
 def derive_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic supplier switches drawn per landed contract by profile probability."""
     return gen.derive_switches(read_conformed(spark, root, "contract"), read_conformed(spark, root, "business_partner"),
                                read_table(spark, root, "customer_profiles"), AS_OF, SEED)
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic full payments of the landed bills that are old enough to be paid."""
     return gen.derive_payments(read_conformed(spark, root, "billing"), read_conformed(spark, root, "business_partner"),
                                read_table(spark, root, "customer_profiles"), AS_OF, SEED)
 
