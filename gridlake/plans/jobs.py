@@ -45,7 +45,7 @@ def _write_refined(spark: SparkSession, df: DataFrame, table: str, files: int |
     path = f"{folder}/{table}"
     write_parquet_overwrite(df, path, files)
     register_table(spark, "refined", table, path, location=folder, schema=df.schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- refined tables
