@@ -165,9 +165,56 @@ def _lloyd_pass(points: DataFrame, features: list[str], models: dict[int, np.nda
 # of the same k by more than this factor stop advancing.
 PRUNE_AFTER, PRUNE_FACTOR = 10, 1.25
 
+# Above this many points the starts are searched on a hashed sample of about
+# this size; the best start per k is then refined with Lloyd steps on all
+# points, so every point is still labelled and counted in the cost.
+SEARCH_SAMPLE = 200_000
+
 
 def kmeans_search(points: DataFrame, features: Sequence[str], ks: Sequence[int], restarts: int = 128,
-                  seed: int = 0, max_iter: int = 300) -> dict[int, Segmentation]:
+                  seed: int = 0, max_iter: int = 300, sample: int = SEARCH_SAMPLE) -> dict[int, Segmentation]:
+    """Best k-means solution per k in ``ks`` (see ``_search``).  With more
+    than ``sample`` points the starts run on a sample and the winners are
+    finished on all points."""
+    n = points.count()
+    if n <= sample:
+        return _search(points, features, ks, restarts, seed, max_iter)
+    from gridlake.functions.random import uniform
+
+    keep = uniform(seed, "kmeans-sample", F.col("_pid")) < F.lit(sample / n)
+    subset = materialize(points.where(keep))
+    drafts = _search(subset, features, ks, restarts, seed, max_iter)
+    return _refine(points, features, {k: fit.centres for k, fit in drafts.items()}, max_iter)
+
+
+def _refine(points: DataFrame, features: list[str], starts: dict[int, np.ndarray],
+            max_iter: int) -> dict[int, Segmentation]:
+    """Lloyd steps on all points from the given centres per k, until no centre moves."""
+    active = {k: np.array(c, dtype=float) for k, c in starts.items()}
+    done: dict[int, Segmentation] = {}
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = _lloyd_pass(points, list(features), active)
+        still = {}
+        for k, cs in active.items():
+            seg = stats.get(k, {})
+            new = cs.copy()
+            for s, (n, _, total) in seg.items():
+                new[s] = total / n
+            if np.array_equal(new, cs):
+                done[k] = Segmentation(list(features), cs, sum(v[1] for v in seg.values()), len(seg) == len(cs))
+            else:
+                still[k] = new
+        active = still
+    for k, cs in active.items():
+        seg = _lloyd_pass(points, list(features), {k: cs}).get(k, {})
+        done[k] = Segmentation(list(features), cs, sum(v[1] for v in seg.values()), len(seg) == len(cs))
+    return done
+
+
+def _search(points: DataFrame, features: Sequence[str], ks: Sequence[int], restarts: int = 128,
+            seed: int = 0, max_iter: int = 300) -> dict[int, Segmentation]:
     """Euclidean k-means for every k in ``ks``: ``restarts`` k-means++ starts
     per k, all advanced together so that each pass over the points serves
     every start; each start runs Lloyd steps until no centre moves.  Returns
@@ -254,10 +301,10 @@ def with_point_ids(points: DataFrame) -> DataFrame:
 
 
 def fit_segments(points: DataFrame, features: Sequence[str], k: int, order_by: str | None = None,
-                 seed: int = 0, restarts: int = 128) -> Segmentation:
+                 seed: int = 0, restarts: int = 128, sample: int = SEARCH_SAMPLE) -> Segmentation:
     """Euclidean k-means on unscaled features (best of ``restarts``), with
     centres renumbered by ascending ``order_by`` coordinate."""
-    fit = kmeans_search(points, features, [k], restarts=restarts, seed=seed)[k]
+    fit = kmeans_search(points, features, [k], restarts=restarts, seed=seed, sample=sample)[k]
     if order_by is not None:
         fit.centres = order_centres(fit.centres, features, order_by)
     return fit

@@ -521,7 +521,7 @@ def register_zone_tables(spark: SparkSession, root: str) -> DataFrame:
     landing zone with its inferred schema."""
     landing = run_folder(spark, "landing")
     lake.snapshot_to_landing(spark, _sources(spark, root), landing, register=False)
-    return lake.register_landing_folders(spark, landing)
+    return lake.register_zone(spark, landing, zone="landing", fmt="csv")
 
 
 def daily_activity_index(spark: SparkSession, root: str) -> DataFrame:

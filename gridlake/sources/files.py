@@ -17,6 +17,14 @@ from gridlake.schemas import CUSTOMER_ATTRIBUTES_SCHEMA
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000", "multiLine": "true"}
 
+# Landed values are written exactly: no trimming of outer blanks (Spark's CSV
+# writer trims by default), and timestamps keep their microseconds.
+LANDING_WRITE_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def write_parquet_overwrite(df: DataFrame, path: str, files: int | None = None) -> None:
     """Replaces a table folder.  ``files`` fixes the number of output files;
@@ -39,15 +47,16 @@ def write_parquet_by_day(df: DataFrame, path: str, cols=("year", "month", "day")
 
 
 def write_landing_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Lands rows as CSV with a header; values are written as they are."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """Lands rows as CSV with a header; values are written exactly as they are."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).options(**LANDING_WRITE_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True) -> DataFrame:
     """Reads landing CSV.  With a schema, values keep their declared types;
     without one the types are inferred (slower, and lossy for text of digits)."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower()) \
+        .option("timestampFormat", LANDING_WRITE_OPTIONS["timestampFormat"])
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -21,9 +21,9 @@ from gridlake.operators.changes import (
     conformed_contract_state,
     latest_of,
 )
-from gridlake.plans.lake import LANDING_WRITE_OPTIONS, land_table
+from gridlake.plans.lake import land_table
 from gridlake.schemas import CHANGE_COLUMNS, LANDING_SCHEMAS
-from gridlake.sources.files import CSV_READ_OPTIONS
+from gridlake.sources.files import CSV_READ_OPTIONS, LANDING_WRITE_OPTIONS
 
 # Layout of a landed contract change record: the change columns, then the contract row.
 CONTRACT_CHANGE_SCHEMA = CHANGE_COLUMNS + ", " + LANDING_SCHEMAS["contract"]

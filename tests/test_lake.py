@@ -68,3 +68,14 @@ def test_jdbc_snapshot_reads_every_row_once(spark, odd):
         got = lake.jdbc_snapshot(spark, url, "table_billing", "billing_no", slices)
         assert got.rdd.getNumPartitions() >= 1
         assert_same_rows(rows_of_spark(got.select(*billing.columns)), rows_of_spark(billing))
+
+
+def test_register_trusted_zone_from_parquet(spark, sf0001, scratch):
+    folders = lake.snapshot_to_landing(spark, jobs._sources(spark, sf0001), f"{scratch}/landing", register=False)
+    lake.landing_to_trusted(spark, folders, f"{scratch}/trusted", f"{scratch}/ck")
+    rows = {r.table_name: r for r in lake.register_zone(spark, f"{scratch}/trusted", zone="trusted",
+                                                        fmt="parquet").collect()}
+    assert rows["trusted_table_billing"].row_count == read_landing(spark, sf0001, "billing").count()
+    again = {r.table_name: r for r in lake.register_zone(spark, f"{scratch}/trusted", zone="trusted",
+                                                         fmt="parquet").collect()}
+    assert again == rows

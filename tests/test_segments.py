@@ -162,3 +162,14 @@ def test_assembled_features_and_segment_tables(spark):
     labelled = spark.createDataFrame([(0, 1.0), (0, 3.0), (1, 5.0)], "segment int, a double")
     assert {r.segment: r.customers for r in seg.segment_sizes(labelled).collect()} == {0: 2, 1: 1}
     assert {r.segment: r.a for r in seg.segment_centres(labelled, ["a"]).collect()} == {0: 2.0, 1: 5.0}
+
+
+def test_sampled_search_is_finished_on_all_points(spark, sf001):
+    points = seg.with_point_ids(seg.points_of(jobs._attributes(spark, sf001), seg.TWO_FEATURES))
+    x = np.array([[r.avg_kwh, r.avg_billing] for r in points.collect()])
+    fits = seg.kmeans_search(points, seg.TWO_FEATURES, [3, 4], restarts=32, sample=80)
+    for k, fit in fits.items():
+        labels = ((x[:, None] - fit.centres[None]) ** 2).sum(-1).argmin(1)
+        means = np.array([x[labels == s].mean(0) for s in range(k)])
+        assert np.allclose(means, fit.centres, rtol=1e-9, atol=1e-9)
+        assert fit.inertia == pytest.approx(((x - fit.centres[labels]) ** 2).sum(), rel=1e-9)
