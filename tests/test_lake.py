@@ -79,3 +79,13 @@ def test_register_trusted_zone_from_parquet(spark, sf0001, scratch):
     again = {r.table_name: r for r in lake.register_zone(spark, f"{scratch}/trusted", zone="trusted",
                                                          fmt="parquet").collect()}
     assert again == rows
+
+
+def test_landing_csv_keeps_values_exactly(spark, scratch):
+    from gridlake.sources.files import scan_csv, write_landing_csv
+
+    rows = [(1, " padded ", ""), (2, None, 'say "hi", then\nleave'), (3, "0042", None)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string")
+    write_landing_csv(df, f"{scratch}/t")
+    back = sorted(tuple(r) for r in scan_csv(spark, f"{scratch}/t", df.schema).collect())
+    assert back == sorted(rows)
