@@ -6,18 +6,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.llm.contamination import find_contamination
 from gridlake.llm.language import identify_languages, train_on
+from gridlake.llm.license_rules import scan_licenses
 from gridlake.llm.mixing import plan_mix
 from gridlake.llm.ngram_model import score_texts
 from gridlake.llm.personal_data import scan_personal_data
+from gridlake.llm.url_reputation import judge_urls
 from gridlake.sources.tables import read_table
 
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def _fold(key: str, folds: int) -> Column:
     """A fixed fold of a row, 0 .. folds - 1, from the CRC-32 of its key as text."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page's URL.  A page is labelled good if the
+    document of its number is of quality and not toxic."""
+    outcomes = read_table(spark, folder, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return judge_urls(read_table(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences stated in every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document."""
     return scan_personal_data(read_table(spark, folder, "documents"))
@@ -29,6 +53,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(read_table(spark, folder, "documents"), _fold("doc_id", 7) == 2)
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document by a network trained on three of four folds."""
     docs = read_table(spark, folder, "documents")
