@@ -10,8 +10,10 @@ from gridlake.llm.contamination import find_contamination
 from gridlake.llm.language import identify_languages, train_on
 from gridlake.llm.license_rules import scan_licenses
 from gridlake.llm.mixing import plan_mix
+from gridlake.llm.nearest_vectors import search
 from gridlake.llm.ngram_model import score_texts
 from gridlake.llm.personal_data import scan_personal_data
+from gridlake.llm.repeated_passages import drop_repeats
 from gridlake.llm.url_reputation import judge_urls
 from gridlake.sources.tables import read_table
 
@@ -37,6 +39,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), outcomes, URL_RULES)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one."""
+    return search(read_table(spark, folder, "embeddings"), F.pmod(F.col("vec_id"), F.lit(20)) == 0)
+
+
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences stated in every document."""
     return scan_licenses(read_table(spark, folder, "documents"))
@@ -53,6 +60,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(read_table(spark, folder, "documents"), _fold("doc_id", 7) == 2)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because they repeat an earlier passage."""
+    return drop_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
