@@ -15,8 +15,8 @@ Scoring: P(w | v) = PAIR_WEIGHT * c(v w) / c(v) + (1 - PAIR_WEIGHT) * P(w)
 with P(w) = (c(w) + 1) / (N + V + 1), all counts from the filter.
 
 Next to the model, ``base_score`` is the plain unigram score with exact counts.
-The most frequent words are broadcast (``HEAD_WORDS`` at most); all others are
-looked up by a join.
+Words seen ``HEAD_COUNT`` times or more are broadcast (``HEAD_WORDS`` at most,
+else only the more frequent ones); all others are looked up by a join.
 
 A NULL or empty text is just an end mark.  Repeated rows count as often as
 they are there.
@@ -39,6 +39,7 @@ from gridlake.llm.words import Block, alphabet, mix, word_blocks
 BITS_PER_ENTRY = 12
 MOST_BITS = 1 << 31
 HEAD_WORDS = 1 << 21
+HEAD_COUNT = 4
 PAIR_WEIGHT = 0.2
 
 _SEGMENT_BITS = 1 << 16
@@ -193,14 +194,14 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
         F.count("*").alias("n"), F.sum("count").alias("total")).collect()
     entries = sum(r["n"] * r["level"] for r in stats)
     total, vocabulary = (sum(r[c] for r in stats if r["word"]) for c in ("total", "n"))
-    # the lowest level from which on all words together fit into the head
-    lowest, room = 64, head_words
+    least, room = 2**63, head_words
     for r in sorted((r for r in stats if r["word"]), key=lambda r: -r["level"]):
         room -= r["n"]
         if room < 0:
             break
-        lowest = r["level"]
-    head = words.where(F.col("count") >= 2.0 ** (lowest - 1)).toArrow()
+        least = 2 ** (r["level"] - 1)
+    least = max(least, HEAD_COUNT)
+    head = words.where(F.col("count") >= float(least)).toArrow()
     order = np.argsort(hashes := head["hash"].to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast((build_filter(counts, entries), hashes[order], head["count"].to_numpy()[order]))
     norm = float(total + vocabulary + 1)
@@ -238,7 +239,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
         .add("score", "double").add("rare", ArrayType(LongType()))
     scored = saved(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
     rare = scored.select("row", F.explode("rare").alias("hash")).join(
-        words.where(F.col("count") < 2.0 ** (lowest - 1)), "hash").groupBy("row").agg(
+        words.where(F.col("count") < float(least)), "hash").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_base"))
     more = lambda c: F.coalesce(F.col(c), F.lit(0))
     return scored.drop("rare").join(rare, "row", "left").select(
