@@ -30,6 +30,8 @@ FILTERS_PER_WIDTH = 6
 ROWS_PER_LANGUAGE = 600
 SAMPLE_CHARS = 320
 UNKNOWN = "und"
+#: Texts with a lower score are in no known language, or in several.
+LEAST_SCORE = 0.4
 
 _CHUNK = 128
 _SPAN = max(WIDTHS)
@@ -177,3 +179,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     schema = rows.select("kept").schema.add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(predict, schema).select("kept.*", "lang_pred", "score")
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` in a language of the model, with all their columns;
+    those without letters or with a score below ``least`` go."""
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(model)
+        for batch in batches:
+            names, scores = reader.predict(batch.column(at))
+            yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, scores, strict=True)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

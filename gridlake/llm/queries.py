@@ -14,6 +14,7 @@ from gridlake.llm.nearest_vectors import search
 from gridlake.llm.ngram_model import score_texts
 from gridlake.llm.personal_data import scan_personal_data
 from gridlake.llm.repeated_passages import drop_repeats
+from gridlake.llm.similar_documents import link_documents
 from gridlake.llm.url_reputation import judge_urls
 from gridlake.sources.tables import read_table
 
@@ -54,6 +55,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return scan_personal_data(read_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by the overlap of their four-word shingles."""
+    return link_documents(read_table(spark, folder, "documents"))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a bigram model learned from
     six of seven folds."""
