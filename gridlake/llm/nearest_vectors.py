@@ -39,6 +39,7 @@ TABLES = 2
 LIKENESS = 0.35
 SUCCESS = 0.85
 BUCKET_ROWS = 4096
+MERGE_ROWS = 1 << 21
 
 _WIDTH = 1.1
 _CELLS = 4  # codes -2 .. 1, the outer ones open to infinity
@@ -100,6 +101,18 @@ def _nearest(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray,
     return ids[near][best], score[best]
 
 
+def _merge(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``most`` nearest different vectors of every query in (query, id, score)."""
+    query, near, score = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort([near, -score, query])
+    query, near, score = query[order], near[order], score[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (near[1:] != near[:-1]) | (score[1:] != score[:-1])
+    query, near, score = query[new], near[new], score[new]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < most
+    return query[top], near[top], score[top]
+
+
 def search(vectors: DataFrame, is_query: Column, most: int = 20, key: str = "vec_id", vector: str = "embedding",
            tables: int = TABLES, likeness: float = LIKENESS, success: float = SUCCESS, seed: int = 11) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``most`` nearest rows of
@@ -145,8 +158,10 @@ def search(vectors: DataFrame, is_query: Column, most: int = 20, key: str = "vec
                                              ["group", "id", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come by group, its vectors before the queries that visit it."""
+        """Rows come by group, its vectors before the queries that visit it.
+        What a task finds in its groups is merged before it is sent on."""
         group, ids, members, ready = None, [], [], None
+        found, waiting, names = [], 0, ["query_id", "vec_id", "score"]
         for batch in batches:
             numbers, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             own, x = batch.column(2).to_numpy(), _matrix(batch.column(3)) if batch.num_rows else None
@@ -165,10 +180,14 @@ def search(vectors: DataFrame, is_query: Column, most: int = 20, key: str = "vec
                 for at in range(a, b, 256):
                     rough = x[at : min(at + 256, b)] @ ready[1].T
                     near = [_nearest(x[at + i], own[at + i], *ready, r, most) for i, r in enumerate(rough)]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.repeat(own[at : at + len(near)], [len(n) for n, _ in near])),
-                        pa.array(np.concatenate([n for n, _ in near])), pa.array(np.concatenate([s for _, s in near]))],
-                        ["query_id", "vec_id", "score"])
+                    found.append((np.repeat(own[at : at + len(near)], [len(n) for n, _ in near]),
+                                  np.concatenate([n for n, _ in near]), np.concatenate([s for _, s in near])))
+                    waiting += len(found[-1][0])
+                    if waiting > MERGE_ROWS:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _merge(found, most)], names)
+                        found, waiting = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _merge(found, most)], names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spreads the rows of a bucket evenly over its groups."""
