@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A calendar date written yyyy-MM-dd, optionally followed by one blank and a
 # time of day (hh:mm, hh:mm:ss or hh:mm:ss.fraction).
-DATE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+DATE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 # A decimal number with optional sign, fraction and exponent.
 NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"

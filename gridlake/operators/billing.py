@@ -83,7 +83,8 @@ def rate_bills(consumption: DataFrame, partner: DataFrame, contract: DataFrame,
     ebill = contract.groupBy(F.col("c_contract_no").alias("co_contract_no")).agg(
         F.bool_or(F.coalesce("c_contract_ebill_flag", F.lit(False))).alias("ebill")
     )
-    joined = consumption.join(ebill, "co_contract_no", "left").join(rates, "co_business_partner_no", "left")
+    # the rebalance step lets a join partition with a very busy customer be split
+    joined = consumption.join(ebill, "co_contract_no", "left").join(rates.hint("rebalance"), "co_business_partner_no", "left")
     return joined.select(
         "co_business_partner_no", "co_contract_no",
         F.col("co_consumption_date").alias("billing_date"), F.col("co_kwh_month").alias("billing_kwh"),
@@ -143,7 +144,7 @@ def bills_before_switch(billing: DataFrame, switch: DataFrame, scope: str = "con
         switched = switch.where(F.col("s_switch_date").isNotNull()).select(
             F.col("s_business_partner_no").alias("b_business_partner_no")
         ).distinct().withColumn("customer_switched", F.lit(True))
-        bills = bills.join(switched, "b_business_partner_no", "left")
+        bills = bills.join(switched.hint("rebalance"), "b_business_partner_no", "left")
         kept = bills.where(F.col("customer_switched").isNull() | (F.col("switch_date").isNotNull() & before))
     else:
         raise ValueError("scope must be 'contract' or 'customer'")
@@ -225,7 +226,7 @@ DEBT_BANDS = [("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181+",
 
 
 def debt_band(age: Column) -> Column:
-    expr = F.lit(None).cast("string")
+    expr = F.lit("undated")
     for label, lo, hi in reversed(DEBT_BANDS):
         cond = (age >= lo) if hi is None else (age >= lo) & (age <= hi)
         expr = F.when(cond, F.lit(label)).otherwise(expr)
@@ -238,7 +239,8 @@ def debt_ageing(billing: DataFrame, payment: DataFrame, as_of) -> DataFrame:
     Per bill number the bill is its largest parsed amount and earliest date
     (repeated or re-landed rows collapse); per payment number the largest
     parsed amount counts once.  A bill is open when its amount exceeds what
-    its payments cover; its age is the days from its date to ``as_of``.
+    its payments cover; its age is the days from its date to ``as_of``, and a bill
+    without a readable date is in the band ``undated``.
     Bills and payments are reduced per number before they meet."""
     bills = billing.groupBy("b_billing_no").agg(
         F.min("b_business_partner_no").alias("business_partner_no"),
@@ -249,7 +251,7 @@ def debt_ageing(billing: DataFrame, payment: DataFrame, as_of) -> DataFrame:
     age = F.datediff(as_date(as_of), F.col("billing_date"))
     open_bills = bills.join(paid, "b_billing_no", "left").select(
         "business_partner_no", (F.col("billed") - F.coalesce("paid", F.lit(0.0))).alias("open"), age.alias("age"),
-    ).where((F.col("open") > 0) & (F.col("age") >= 0))
+    ).where((F.col("open") > 0) & (F.col("age").isNull() | (F.col("age") >= 0)))
     return open_bills.groupBy("business_partner_no", debt_band(F.col("age")).alias("band")).agg(
         F.count(F.lit(1)).alias("open_bills"), F.sum("open").alias("open_amount"))
 
@@ -337,8 +339,8 @@ py AS (SELECT p_payment_no, min(p_billing_no) AS bn, max(p_payment_amount) AS am
 pd AS (SELECT bn, sum(amount) AS paid FROM py GROUP BY 1),
 o AS (SELECT k, billed - coalesce(paid, 0) AS open, datediff('day', d, DATE '2025-01-01') AS age
       FROM bi LEFT JOIN pd ON pd.bn = bi.b_billing_no)
-SELECT k AS business_partner_no, CASE {bands} END AS band, count(*) AS open_bills, sum(open) AS open_amount
-FROM o WHERE open > 0 AND age >= 0 GROUP BY 1, 2"""
+SELECT k AS business_partner_no, CASE {bands} ELSE 'undated' END AS band, count(*) AS open_bills, sum(open) AS open_amount
+FROM o WHERE open > 0 AND (age >= 0 OR age IS NULL) GROUP BY 1, 2"""
     return out
 
 

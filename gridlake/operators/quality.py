@@ -123,7 +123,7 @@ def kwh_band_quantiles(billing: DataFrame, partner: DataFrame, percentiles=PERCE
     """Approximate kWh percentiles per customer type (rank error at most
     n / ``accuracy``).  Percentile sketches merge partially, so the few type
     groups never collect their bills in one task."""
-    types = customer_types(partner)
+    types = customer_types(partner).hint("rebalance")
     bills = billing.where(F.col("b_billing_kwh").isNotNull()).join(
         types, billing["b_business_partner_no"] == types["business_partner_no"], "inner"
     )

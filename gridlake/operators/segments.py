@@ -161,64 +161,12 @@ def _lloyd_pass(points: DataFrame, features: list[str], models: dict[int, np.nda
     return out
 
 
-# After this many Lloyd steps, starts whose cost exceeds the best current cost
-# of the same k by more than this factor stop advancing.
-PRUNE_AFTER, PRUNE_FACTOR = 10, 1.25
-
-# Above this many points the starts are searched on a hashed sample of about
-# this size; the best start per k is then refined with Lloyd steps on all
-# points, so every point is still labelled and counted in the cost.
-SEARCH_SAMPLE = 200_000
-
-
 def kmeans_search(points: DataFrame, features: Sequence[str], ks: Sequence[int], restarts: int = 128,
-                  seed: int = 0, max_iter: int = 300, sample: int = SEARCH_SAMPLE) -> dict[int, Segmentation]:
-    """Best k-means solution per k in ``ks`` (see ``_search``).  With more
-    than ``sample`` points the starts run on a sample and the winners are
-    finished on all points."""
-    n = points.count()
-    if n <= sample:
-        return _search(points, features, ks, restarts, seed, max_iter)
-    from gridlake.functions.random import uniform
-
-    keep = uniform(seed, "kmeans-sample", F.col("_pid")) < F.lit(sample / n)
-    subset = materialize(points.where(keep))
-    drafts = _search(subset, features, ks, restarts, seed, max_iter)
-    return _refine(points, features, {k: fit.centres for k, fit in drafts.items()}, max_iter)
-
-
-def _refine(points: DataFrame, features: list[str], starts: dict[int, np.ndarray],
-            max_iter: int) -> dict[int, Segmentation]:
-    """Lloyd steps on all points from the given centres per k, until no centre moves."""
-    active = {k: np.array(c, dtype=float) for k, c in starts.items()}
-    done: dict[int, Segmentation] = {}
-    for _ in range(max_iter):
-        if not active:
-            break
-        stats = _lloyd_pass(points, list(features), active)
-        still = {}
-        for k, cs in active.items():
-            seg = stats.get(k, {})
-            new = cs.copy()
-            for s, (n, _, total) in seg.items():
-                new[s] = total / n
-            if np.array_equal(new, cs):
-                done[k] = Segmentation(list(features), cs, sum(v[1] for v in seg.values()), len(seg) == len(cs))
-            else:
-                still[k] = new
-        active = still
-    for k, cs in active.items():
-        seg = _lloyd_pass(points, list(features), {k: cs}).get(k, {})
-        done[k] = Segmentation(list(features), cs, sum(v[1] for v in seg.values()), len(seg) == len(cs))
-    return done
-
-
-def _search(points: DataFrame, features: Sequence[str], ks: Sequence[int], restarts: int = 128,
-            seed: int = 0, max_iter: int = 300) -> dict[int, Segmentation]:
+                  seed: int = 0) -> dict[int, Segmentation]:
     """Euclidean k-means for every k in ``ks``: ``restarts`` k-means++ starts
     per k, all advanced together so that each pass over the points serves
-    every start; each start runs Lloyd steps until no centre moves.  Returns
-    the lowest-cost solution per k, preferring ones that use every segment.
+    every start; each start runs Lloyd steps on all points until its cost no
+    longer falls.  Returns the lowest-cost solution per k, preferring ones that use every segment.
 
     ``points`` must carry a stable ``_pid`` and be materialised: each pass
     scans it once."""
@@ -241,33 +189,24 @@ def _search(points: DataFrame, features: Sequence[str], ks: Sequence[int], resta
             centres[m] = np.vstack([centres[m], centres[m][-1]])
     active = dict(centres)
     result: dict[int, tuple[float, bool, np.ndarray]] = {}
-    for step in range(max_iter):
-        if not active:
-            break
+    last_cost = dict.fromkeys(active, np.inf)
+    while active:
         stats = _lloyd_pass(points, features, active)
-        still, costs = {}, {}
+        still = {}
         for m, cs in active.items():
             seg = stats.get(m, {})
             new = cs.copy()
             for s, (n, _, total) in seg.items():
                 new[s] = total / n
             cost = sum(v[1] for v in seg.values())
-            costs[m] = cost
             full = len(seg) == len(cs)
-            if np.array_equal(new, cs):
+            # sums over several tasks may differ in their last digits
+            if np.array_equal(new, cs) or cost >= last_cost[m] * (1 - 1e-13):
                 result[m] = (cost, full, cs)
             else:
                 still[m] = new
-        if step + 1 >= PRUNE_AFTER:
-            best_by_k: dict[int, float] = {}
-            for m, cost in costs.items():
-                best_by_k[specs[m]] = min(best_by_k.get(specs[m], np.inf), cost)
-            still = {m: c for m, c in still.items() if costs[m] <= PRUNE_FACTOR * best_by_k[specs[m]]}
+            last_cost[m] = cost
         active = still
-    for m, cs in active.items():
-        stats = _lloyd_pass(points, features, {m: cs})
-        seg = stats.get(m, {})
-        result[m] = (sum(v[1] for v in seg.values()), len(seg) == len(cs), cs)
     best: dict[int, Segmentation] = {}
     for m, (cost, full, cs) in result.items():
         k = specs[m]
@@ -285,26 +224,16 @@ def order_centres(centres: np.ndarray, features: Sequence[str], by: str) -> np.n
     return centres[order]
 
 
-# Points handled by one task in each k-means pass; fewer, fuller tasks cut
-# the fixed cost of every pass.
-POINTS_PER_TASK = 250_000
-
-
 def with_point_ids(points: DataFrame) -> DataFrame:
-    """Materialises the points with a stable ``_pid`` per row, then groups
-    the stored partitions (a narrow coalesce) so that each pass runs about
-    one task per ``POINTS_PER_TASK`` points."""
-    stored = materialize(points.withColumn("_pid", F.monotonically_increasing_id()))
-    n = stored.count()
-    tasks = max(1, -(-n // POINTS_PER_TASK))
-    return stored.coalesce(tasks) if tasks < stored.rdd.getNumPartitions() else stored
+    """Materialises the points with a stable ``_pid`` per row."""
+    return materialize(points.withColumn("_pid", F.monotonically_increasing_id()))
 
 
 def fit_segments(points: DataFrame, features: Sequence[str], k: int, order_by: str | None = None,
-                 seed: int = 0, restarts: int = 128, sample: int = SEARCH_SAMPLE) -> Segmentation:
+                 seed: int = 0, restarts: int = 128) -> Segmentation:
     """Euclidean k-means on unscaled features (best of ``restarts``), with
     centres renumbered by ascending ``order_by`` coordinate."""
-    fit = kmeans_search(points, features, [k], restarts=restarts, seed=seed, sample=sample)[k]
+    fit = kmeans_search(points, features, [k], restarts=restarts, seed=seed)[k]
     if order_by is not None:
         fit.centres = order_centres(fit.centres, features, order_by)
     return fit

@@ -27,7 +27,7 @@ from gridlake.plans.workspace import run_folder
 from gridlake.sources import insert_dump as dump
 from gridlake.sources.catalog import register_table
 from gridlake.sources.files import write_parquet_overwrite
-from gridlake.sources.tables import read_conformed, read_conformed_tables, read_landing, read_table
+from gridlake.sources.tables import read_conformed, read_conformed_tables, read_landing, read_table, stream_source
 
 AS_OF = "2025-01-01"
 
@@ -505,8 +505,8 @@ def landing_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     from gridlake.schemas import OPERATIONAL_TABLES
 
     folder = run_folder(spark, "trusted")
-    folders = {n: root for n in OPERATIONAL_TABLES}
-    globs = {n: f"{n}.parquet" for n in OPERATIONAL_TABLES}
+    sources = {n: stream_source(spark, root, n) for n in OPERATIONAL_TABLES}
+    folders, globs = ({n: source[i] for n, source in sources.items()} for i in (0, 1))
     return lake.landing_to_trusted(spark, folders, f"{folder}/trusted", f"{folder}/_checkpoints", fmt="parquet",
                                    file_globs=globs)
 
@@ -552,8 +552,8 @@ def stream_conform_billing(spark: SparkSession, root: str) -> DataFrame:
 
     folder = run_folder(spark, "stream-conform")
     target = f"{folder}/trusted_table_billing"
-    stream_conform(spark, "billing", root, target, f"{folder}/_checkpoint", fmt="parquet",
-                   file_glob="billing.parquet")
+    source, glob = stream_source(spark, root, "billing")
+    stream_conform(spark, "billing", source, target, f"{folder}/_checkpoint", fmt="parquet", file_glob=glob)
     return spark.read.parquet(target)
 
 
@@ -565,8 +565,8 @@ def stream_changes_to_landing(spark: SparkSession, root: str) -> DataFrame:
 
     folder = run_folder(spark, "stream-changes")
     landing = f"{folder}/table_contract"
-    run(spark, read_landing(spark, root, "contract"), root, landing, f"{folder}/_checkpoint",
-        file_glob="contract_changes.parquet")
+    source, glob = stream_source(spark, root, "contract_changes")
+    run(spark, read_landing(spark, root, "contract"), source, landing, f"{folder}/_checkpoint", file_glob=glob)
     return read_landed_changes(spark, landing)
 
 
@@ -576,6 +576,7 @@ def stream_apply_contract_changes(spark: SparkSession, root: str) -> DataFrame:
     from gridlake.streaming.changes import read_current_state, stream_apply_changes
 
     folder = run_folder(spark, "stream-state")
-    stream_apply_changes(spark, read_landing(spark, root, "contract"), root, f"{folder}/state",
-                         f"{folder}/_checkpoint", file_glob="contract_changes.parquet")
+    source, glob = stream_source(spark, root, "contract_changes")
+    stream_apply_changes(spark, read_landing(spark, root, "contract"), source, f"{folder}/state",
+                         f"{folder}/_checkpoint", file_glob=glob)
     return read_current_state(spark, f"{folder}/state")

@@ -39,3 +39,13 @@ def read_conformed(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_conformed_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     """Conformed frames of several operational tables, keyed by landing name."""
     return {n: read_conformed(spark, root, n) for n in (names or OPERATIONAL_TABLES)}
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a table from and the file name to pick there: a
+    table that is a folder of files is streamed whole, a single file is picked
+    out of ``root``."""
+    path = table_path(root, name)
+    files = spark.read.schema("_ string").parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    return (root, f"{name}.parquet") if single else (path, None)

@@ -164,12 +164,13 @@ def test_assembled_features_and_segment_tables(spark):
     assert {r.segment: r.a for r in seg.segment_centres(labelled, ["a"]).collect()} == {0: 2.0, 1: 5.0}
 
 
-def test_sampled_search_is_finished_on_all_points(spark, sf001):
-    points = seg.with_point_ids(seg.points_of(jobs._attributes(spark, sf001), seg.TWO_FEATURES))
-    x = np.array([[r.avg_kwh, r.avg_billing] for r in points.collect()])
-    fits = seg.kmeans_search(points, seg.TWO_FEATURES, [3, 4], restarts=32, sample=80)
-    for k, fit in fits.items():
-        labels = ((x[:, None] - fit.centres[None]) ** 2).sum(-1).argmin(1)
-        means = np.array([x[labels == s].mean(0) for s in range(k)])
-        assert np.allclose(means, fit.centres, rtol=1e-9, atol=1e-9)
-        assert fit.inertia == pytest.approx(((x - fit.centres[labels]) ** 2).sum(), rel=1e-9)
+def test_far_outlier_among_many_points_gets_its_segment(spark):
+    """A single far point is found whatever the seed, also with many points in several partitions."""
+    grid = spark.range(0, 210_000, 1, 8).select(
+        (F.col("id") % 3 * 100 + F.rand(1)).alias("x"), F.rand(2).alias("y"))
+    points = seg.with_point_ids(grid.unionByName(spark.range(1).select(F.lit(1e6).alias("x"), F.lit(0.0).alias("y"))))
+    costs = [seg.kmeans_search(points, ["x", "y"], [4], restarts=4, seed=s)[4].inertia for s in (1, 2)]
+    # three unit squares around their centres: 1/12 per coordinate and point
+    assert all(cost < 1.01 * 210_000 / 6 for cost in costs)
+
+
