@@ -1,9 +1,8 @@
 """Customer segmentation: k-means, elbow curve, PCA and scoring.
 
-Customer rows stay on the executors.  Fitting uses MLlib's k-means
-(k-means|| initialisation, Lloyd iterations) from a few seeds; the best fit
-is then finished with exact Lloyd steps written as DataFrame expressions
-until no point changes segment, so every centre is the mean of its points
+Customer rows stay on the executors.  Many k-means++ starts take Lloyd steps
+together, each pass over the points serving all of them, until their cost no
+longer falls; the best one wins.  Every centre is then the mean of its points
 and every point sits at its nearest centre.  Only centres (k x d numbers),
 costs and the d x d covariance matrix ever reach the driver.
 """
