@@ -1,22 +1,20 @@
 """Per-customer attributes: contract, switch, billing and payment summaries.
 
-All summaries group by the partner number.  Instead of one aggregate per
-child table followed by one join each, the four child tables are projected
-to a narrow tagged row, unioned, and summarised by a single aggregate with
-conditional measures.  Partial aggregation happens before the shuffle, so a
-customer that holds a large share of the bills costs one partial row per
-map task, not one row per bill; the summary, already hash-partitioned by the
-partner number, then meets the partner table in one join.
+Each child table is summarised by the partner number on its own, then the
+summaries are left-joined to the partner rows.  Bills and payments, the large
+tables, need only sums and counts, so they stay in fixed-width hash
+aggregation; lists are built from contracts and switches alone.  Partial
+aggregation happens before each shuffle, so a customer that holds a large
+share of the bills costs one row per map task.  A query that uses the columns
+of some summaries only does not read the tables of the others.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.dates import is_open_ended, whole_years
+from gridlake.functions.dates import has_ended, is_open_ended, whole_years
 
 KEY = "business_partner_no"
 
@@ -45,109 +43,72 @@ SUMMARY_COLUMNS = [
 
 ATTRIBUTE_COLUMNS = PARTNER_COLUMNS + SUMMARY_COLUMNS
 
-# Source tags of the tagged child rows.
-_CONTRACT, _SWITCH, _BILL, _PAYMENT = 1, 2, 3, 4
-
-
-def _tagged(df: DataFrame, tag: int, key: str, ident: Column | None, day: Column | None,
-            active: Column | None = None, amount: Column | None = None, kwh: Column | None = None) -> DataFrame:
-    none = F.lit(None)
-    return df.select(
-        F.col(key).alias(KEY),
-        F.lit(tag).cast("tinyint").alias("src"),
-        (ident if ident is not None else none).cast("bigint").alias("id"),
-        (day if day is not None else none).cast("date").alias("day"),
-        (active if active is not None else none).cast("boolean").alias("active"),
-        (amount if amount is not None else none).cast("double").alias("amount"),
-        (kwh if kwh is not None else none).cast("double").alias("kwh"),
-    )
 
+def active_contracts(contract: DataFrame) -> DataFrame:
+    """Contract rows whose end date lies in the year 9999 (still running)."""
+    return contract.where(is_open_ended("c_contract_end_date"))
 
-def child_events(contract: DataFrame | None = None, switch: DataFrame | None = None,
-                 billing: DataFrame | None = None, payment: DataFrame | None = None) -> DataFrame:
-    """Narrow tagged rows of the conformed child tables, one per child row."""
-    parts = []
-    if contract is not None:
-        parts.append(_tagged(contract, _CONTRACT, "c_business_partner_no", F.col("c_contract_no"),
-                             F.col("c_contract_start_date"), active=is_open_ended("c_contract_end_date")))
-    if switch is not None:
-        parts.append(_tagged(switch, _SWITCH, "s_business_partner_no", None, F.col("s_switch_date")))
-    if billing is not None:
-        parts.append(_tagged(billing, _BILL, "b_business_partner_no", None, F.col("b_billing_date"),
-                             amount=F.col("b_billing_amount"), kwh=F.col("b_billing_kwh")))
-    if payment is not None:
-        parts.append(_tagged(payment, _PAYMENT, "p_business_partner_no", None, F.col("p_payment_date"),
-                             amount=F.col("p_payment_amount")))
-    return reduce(DataFrame.unionAll, parts)
-
-
-def _when(cond: Column, value: Column | None = None) -> Column:
-    return F.when(cond, value if value is not None else F.lit(1))
-
-
-def customer_summaries(contract: DataFrame, switch: DataFrame, billing: DataFrame, payment: DataFrame) -> DataFrame:
-    """One row per partner number found in any child table, orphans included.
-
-    contract_amount counts contract rows, contracts lists distinct contract
-    numbers, the ``_act`` pair does the same over contracts ending in the
-    year 9999; switch_amount counts switches and switch_dates keeps repeated
-    dates; avg_billing and avg_kwh are means per bill; bill_qty and
-    payment_qty count rows with a date.  A customer without rows of a table
-    gets NULL for that table's measures, never 0 or an empty list.
-    customer_debt is billed minus paid (a missing side as 0), NULL without
-    bills and payments."""
-    return _summaries(child_events(contract, switch, billing, payment))
-
-
-def _summaries(events: DataFrame) -> DataFrame:
-    src = F.col("src")
-    is_c, is_s, is_b, is_p = (src == _CONTRACT), (src == _SWITCH), (src == _BILL), (src == _PAYMENT)
-    is_act = is_c & F.col("active")
-    agg = events.groupBy(KEY).agg(
-        F.count(_when(is_c)).alias("n_contract"),
-        F.collect_set(_when(is_c, F.col("id"))).alias("contract_set"),
-        F.count(_when(is_act)).alias("n_active"),
-        F.collect_set(_when(is_act, F.col("id"))).alias("active_set"),
-        F.min(_when(is_c, F.col("day"))).alias("first_contract_date"),
-        F.min(_when(is_act, F.col("day"))).alias("first_contract_act_date"),
-        F.count(_when(is_s)).alias("n_switch"),
-        F.collect_list(_when(is_s, F.col("day"))).alias("switch_list"),
-        F.count(_when(is_b)).alias("n_bill"),
-        F.avg(_when(is_b, F.col("amount"))).alias("avg_billing"),
-        F.avg(_when(is_b, F.col("kwh"))).alias("avg_kwh"),
-        F.count(_when(is_b, F.col("day"))).alias("n_bill_dated"),
-        F.count(_when(is_p)).alias("n_payment"),
-        F.count(_when(is_p, F.col("day"))).alias("n_payment_dated"),
-        F.sum(_when(is_b, F.col("amount"))).alias("billed"),
-        F.sum(_when(is_p, F.col("amount"))).alias("paid"),
-    )
-    has_c, has_a = F.col("n_contract") > 0, F.col("n_active") > 0
-    return agg.select(
-        KEY,
-        _when(has_c, F.col("n_contract")).alias("contract_amount"),
-        _when(has_c, F.sort_array("contract_set")).alias("contracts"),
-        _when(has_a, F.sort_array("active_set")).alias("contracts_act"),
-        _when(has_a, F.col("n_active")).alias("amount_act"),
-        _when(F.col("n_switch") > 0, F.col("n_switch")).alias("switch_amount"),
-        _when(F.col("n_switch") > 0, F.sort_array("switch_list")).alias("switch_dates"),
-        "avg_billing",
-        "avg_kwh",
-        _when(F.col("n_bill") > 0, F.col("n_bill_dated")).alias("bill_qty"),
-        _when(F.col("n_payment") > 0, F.col("n_payment_dated")).alias("payment_qty"),
-        "first_contract_date",
-        "first_contract_act_date",
-        _when((F.col("n_bill") > 0) | (F.col("n_payment") > 0),
-              F.coalesce("billed", F.lit(0.0)) - F.coalesce("paid", F.lit(0.0))).alias("customer_debt"),
+
+def ended_contracts(contract: DataFrame) -> DataFrame:
+    """Contract rows with a real end date (NULL end dates are neither active nor ended)."""
+    return contract.where(has_ended("c_contract_end_date"))
+
+
+def contract_summary(contract: DataFrame) -> DataFrame:
+    """Per partner number: contract_amount (row count), contracts (sorted
+    distinct numbers) and first_contract_date; amount_act, contracts_act and
+    first_contract_act_date are the same over running contracts, NULL where a
+    customer has none."""
+    running = is_open_ended("c_contract_end_date")
+    active = F.count(F.when(running, 1))
+    return contract.groupBy(F.col("c_business_partner_no").alias(KEY)).agg(
+        F.count(F.lit(1)).alias("contract_amount"),
+        F.sort_array(F.collect_set("c_contract_no")).alias("contracts"),
+        F.min("c_contract_start_date").alias("first_contract_date"),
+        F.when(active > 0, active).alias("amount_act"),
+        F.when(active > 0, F.sort_array(F.collect_set(F.when(running, F.col("c_contract_no"))))).alias("contracts_act"),
+        F.min(F.when(running, F.col("c_contract_start_date"))).alias("first_contract_act_date"),
     )
 
 
+def switch_summary(switch: DataFrame) -> DataFrame:
+    """Per partner number: switch_amount (row count) and switch_dates (sorted, repeats kept)."""
+    return switch.groupBy(F.col("s_business_partner_no").alias(KEY)).agg(
+        F.count(F.lit(1)).alias("switch_amount"), F.sort_array(F.collect_list("s_switch_date")).alias("switch_dates"))
+
+
+def billing_summary(billing: DataFrame) -> DataFrame:
+    """Per partner number: avg_billing and avg_kwh per bill, bill_qty (bills
+    with a date) and billed (total amount)."""
+    return billing.groupBy(F.col("b_business_partner_no").alias(KEY)).agg(
+        F.avg("b_billing_amount").alias("avg_billing"), F.avg("b_billing_kwh").alias("avg_kwh"),
+        F.count("b_billing_date").alias("bill_qty"), F.sum("b_billing_amount").alias("billed"))
+
+
+def payment_summary(payment: DataFrame) -> DataFrame:
+    """Per partner number: payment_qty (payments with a date) and paid (total amount)."""
+    return payment.groupBy(F.col("p_business_partner_no").alias(KEY)).agg(
+        F.count("p_payment_date").alias("payment_qty"), F.sum("p_payment_amount").alias("paid"))
+
+
+def with_summaries(partner: DataFrame, contract: DataFrame, switch: DataFrame, billing: DataFrame,
+                   payment: DataFrame) -> DataFrame:
+    """Partner rows (repeats stay repeated) with the columns of all four
+    summaries.  A customer without rows of a table gets NULL for that table's
+    columns, never 0 or an empty list; child rows without a partner row
+    vanish."""
+    joined = partner.select(*PARTNER_COLUMNS)
+    for summary in (contract_summary(contract), switch_summary(switch), billing_summary(billing),
+                    payment_summary(payment)):
+        joined = joined.join(summary, KEY, "left")
+    return joined
+
+
 def customer_attributes(partner: DataFrame, contract: DataFrame, switch: DataFrame,
                         billing: DataFrame, payment: DataFrame) -> DataFrame:
-    """The attribute table: one row per partner row (repeats stay repeated),
-    contact columns plus the summaries; child rows without a partner row
-    vanish.  Inputs are conformed tables."""
-    summaries = customer_summaries(contract, switch, billing, payment)
-    return partner.select(*PARTNER_COLUMNS).join(summaries, KEY, "left").select(*ATTRIBUTE_COLUMNS)
+    """The attribute table: one row per partner row, contact columns plus the
+    summaries.  Inputs are conformed tables."""
+    return with_summaries(partner, contract, switch, billing, payment).select(*ATTRIBUTE_COLUMNS)
 
 
 def monthly_sums(billing: DataFrame) -> DataFrame:
@@ -219,24 +180,21 @@ EXTENDED_COLUMNS = ATTRIBUTE_COLUMNS + [
 def customer_attributes_extended(partner: DataFrame, contract: DataFrame, switch: DataFrame,
                                  billing: DataFrame, payment: DataFrame, as_of) -> DataFrame:
     """The attribute table plus first-contract dates, whole years as customer
-    at ``as_of``, yearly and monthly averages and debt.  Debt comes from the
-    shared child aggregate and both averages from one monthly reduction of
-    the bills, so bills are read twice and payments once; every summary is
-    keyed by the partner number."""
-    summaries = customer_summaries(contract, switch, billing, payment)
+    at ``as_of``, yearly and monthly averages and debt: billed minus paid, a
+    missing side as 0, NULL without bills and payments.  Both averages come
+    from one monthly reduction of the bills, so bills are read twice and
+    payments once."""
     months = monthly_sums(billing)
     yearly = yearly_averages(billing, months).drop("years")
     monthly = monthly_averages(billing, months).drop("months")
-    joined = (
-        partner.select(*PARTNER_COLUMNS)
-        .join(summaries, KEY, "left")
-        .join(yearly, KEY, "left")
-        .join(monthly, KEY, "left")
-    )
-    as_of_col = F.lit(str(as_of)).cast("date")
-    return joined.withColumn("years_since_creation", whole_years("relation_start_date", as_of_col)).select(
-        *EXTENDED_COLUMNS
-    )
+    joined = with_summaries(partner, contract, switch, billing, payment) \
+        .join(yearly, KEY, "left").join(monthly, KEY, "left")
+    has_amounts = F.col("bill_qty").isNotNull() | F.col("payment_qty").isNotNull()
+    debt = F.coalesce("billed", F.lit(0.0)) - F.coalesce("paid", F.lit(0.0))
+    return joined.withColumns({
+        "years_since_creation": whole_years("relation_start_date", F.lit(str(as_of)).cast("date")),
+        "customer_debt": F.when(has_amounts, debt),
+    }).select(*EXTENDED_COLUMNS)
 
 
 # ---------------------------------------------------------------- result statements (DuckDB)
@@ -330,49 +288,3 @@ def _after_changes_sql() -> str:
 
 # The attribute table over the contract state after applying the captured changes.
 ATTRIBUTES_AFTER_CHANGES_SQL = _after_changes_sql()
-
-
-# ---------------------------------------------------------------- single-table summaries
-# Each is the shared child aggregate over one table, with that table's measures.
-
-
-def active_contracts(contract: DataFrame) -> DataFrame:
-    """Contract rows whose end date lies in the year 9999 (still running)."""
-    return contract.where(is_open_ended("c_contract_end_date"))
-
-
-def ended_contracts(contract: DataFrame) -> DataFrame:
-    """Contract rows with a real end date (NULL end dates are neither active nor ended)."""
-    from gridlake.functions.dates import has_ended
-
-    return contract.where(has_ended("c_contract_end_date"))
-
-
-def _single(columns: list[str], **tables: DataFrame) -> DataFrame:
-    return _summaries(child_events(**tables)).select(KEY, *columns)
-
-
-def contract_summary(contract: DataFrame) -> DataFrame:
-    """contract_amount (row count), contracts (sorted distinct numbers) and first_contract_date."""
-    return _single(["contract_amount", "contracts", "first_contract_date"], contract=contract)
-
-
-def active_contract_summary(contract: DataFrame) -> DataFrame:
-    """The same over running contracts: amount_act, contracts_act, first_contract_act_date."""
-    summary = _single(["amount_act", "contracts_act", "first_contract_act_date"], contract=contract)
-    return summary.where(F.col("amount_act").isNotNull())
-
-
-def switch_summary(switch: DataFrame) -> DataFrame:
-    """switch_amount (row count) and switch_dates (sorted, repeats kept)."""
-    return _single(["switch_amount", "switch_dates"], switch=switch)
-
-
-def billing_summary(billing: DataFrame) -> DataFrame:
-    """avg_billing and avg_kwh per bill, bill_qty (bills with a date)."""
-    return _single(["avg_billing", "avg_kwh", "bill_qty"], billing=billing)
-
-
-def payment_summary(payment: DataFrame) -> DataFrame:
-    """payment_qty (payments with a date)."""
-    return _single(["payment_qty"], payment=payment)

@@ -121,21 +121,29 @@ def test_small_activity_counts(spark):
     assert counts[("Switch", "Moved Out")] == 1
 
 
-def test_attribute_plan_has_one_aggregate_shuffle(spark, sf001):
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString(), df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bills_and_payments_build_no_lists(spark, sf001):
     t = read_conformed_tables(spark, sf001, jobs.ATTRIBUTE_INPUTS)
-    df = attr.customer_attributes(t["business_partner"], t["contract"], t["supplier_switch"], t["billing"],
-                                  t["payment"])
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("ObjectHashAggregate") == 2  # one partial, one final
+    for summary in (attr.billing_summary(t["billing"]), attr.payment_summary(t["payment"])):
+        _, plan = _plan(summary)
+        assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_kwh_filter_reads_only_bills_and_partners(spark, sf001):
+    optimized, plan = _plan(jobs.filter_kwh_range(spark, sf001))
+    assert plan.count("FileScan parquet") == 2
+    assert "billing_kwh" in optimized and "payment_date" not in optimized and "contract_start" not in optimized
 
 
 def test_single_table_summaries(spark):
     partner, contract, switch, billing, payment = _small_tables(spark)
     c = {r.business_partner_no: r for r in attr.contract_summary(contract).collect()}
     assert (c[1].contract_amount, c[1].contracts, str(c[1].first_contract_date)) == (2, [101, 102], "2018-01-31")
-    a = {r.business_partner_no: r for r in attr.active_contract_summary(contract).collect()}
-    assert list(a) == [1] and (a[1].amount_act, a[1].contracts_act) == (1, [101])
+    assert (c[1].amount_act, c[1].contracts_act) == (1, [101])
+    assert (c[2].amount_act, c[2].contracts_act, c[2].first_contract_act_date) == (None, None, None)
     s = {r.business_partner_no: r.switch_amount for r in attr.switch_summary(switch).collect()}
     assert s == {1: 1, 2: 1}
     b = attr.billing_summary(billing).collect()
