@@ -256,6 +256,34 @@ def debt_ageing(billing: DataFrame, payment: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("open_bills"), F.sum("open").alias("open_amount"))
 
 
+def billing_leakage(billing: DataFrame, consumption: DataFrame, partner: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per contract and year: billed amounts, the value of metered energy at
+    the customer's rate, and the parts of each without a counterpart on the
+    same contract and date (``unbilled`` readings, ``unmetered`` bills).
+
+    Inputs are conformed tables without repeated rows; undated rows are left
+    out and NULL values count as 0.  Both tables are summed per contract and
+    date in one aggregate, which takes the place of a join."""
+    rates = customer_profiles(partner, profiles).select(
+        F.col("business_partner_no").alias("co_business_partner_no"), "rate_per_kwh").hint("rebalance")
+    none = F.lit(None).cast("double")
+    readings = consumption.join(rates, "co_business_partner_no", "left").select(
+        F.col("co_contract_no").alias("contract_no"), F.col("co_consumption_date").alias("day"), none.alias("billed"),
+        F.coalesce(F.col("co_kwh_month") * F.col("rate_per_kwh"), F.lit(0.0)).alias("metered"))
+    bills = billing.select("b_contract_no", "b_billing_date", F.coalesce("b_billing_amount", F.lit(0.0)), none)
+    days = readings.unionAll(bills).where(F.col("day").isNotNull()).groupBy("contract_no", "day").agg(
+        F.sum("billed").alias("billed"), F.sum("metered").alias("metered"))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0.0))
+
+    billed, metered = F.col("billed"), F.col("metered")
+    return days.groupBy("contract_no", F.year("day").alias("year")).agg(
+        total(billed).alias("billed"), total(metered).alias("metered"),
+        total(F.when(billed.isNull(), metered)).alias("unbilled"),
+        total(F.when(metered.isNull(), billed)).alias("unmetered"))
+
+
 # ---------------------------------------------------------------- result statements (DuckDB)
 
 def _result_statements() -> dict[str, str]:
@@ -295,6 +323,19 @@ FROM ({b}) WHERE b_billing_date IS NOT NULL AND datediff('day', b_billing_date,
     out["unpaid_overdue_bills"] = f"""WITH d AS ({payable}), pa AS ({p})
 SELECT b_business_partner_no, b_contract_no, b_billing_no, b_billing_date, b_billing_amount, age_days FROM d
 WHERE NOT EXISTS (SELECT 1 FROM pa WHERE pa.p_billing_no = d.b_billing_no)"""
+    readings = co.replace("FROM consumption_monthly", "FROM (SELECT DISTINCT * FROM consumption_monthly)")
+    out["billing_leakage"] = f"""WITH bp AS ({bp}),
+t AS (SELECT business_partner_no AS k, min(lower(trim(business_partner_type))) AS ty FROM bp GROUP BY 1),
+r AS (SELECT k, rate_per_kwh AS rate FROM t JOIN customer_profiles pr ON lower(trim(pr.profile_name)) = t.ty),
+m AS (SELECT co_contract_no AS n, co_consumption_date AS d, coalesce(co_kwh_month * rate, 0) AS v
+      FROM ({readings}) LEFT JOIN r ON r.k = co_business_partner_no WHERE co_consumption_date IS NOT NULL),
+b AS (SELECT b_contract_no AS n, b_billing_date AS d, coalesce(b_billing_amount, 0) AS v
+      FROM ({b.replace("FROM billing", "FROM (SELECT DISTINCT * FROM billing)")}) WHERE b_billing_date IS NOT NULL),
+u AS (SELECT n, d, v AS billed, 0 AS metered, 0 AS unbilled,
+             CASE WHEN (n, d) IN (SELECT (n, d) FROM m) THEN 0 ELSE v END AS unmetered FROM b
+      UNION ALL SELECT n, d, 0, v, CASE WHEN (n, d) IN (SELECT (n, d) FROM b) THEN 0 ELSE v END, 0 FROM m)
+SELECT n AS contract_no, CAST(year(d) AS INTEGER) AS year, sum(billed) AS billed, sum(metered) AS metered,
+       sum(unbilled) AS unbilled, sum(unmetered) AS unmetered FROM u GROUP BY 1, 2"""
     firsts = f"""f AS (SELECT s_contract_no, min(s_switch_date) AS sw FROM ({s}) WHERE s_switch_date IS NOT NULL GROUP BY 1)"""
     out["bills_before_switch"] = f"""WITH {firsts}
 SELECT {bill_cols} FROM ({b}) bi LEFT JOIN f ON f.s_contract_no = bi.b_contract_no
@@ -359,3 +400,4 @@ BILL_SEQUENCE_SQL = _STATEMENTS["bill_sequence"]
 PAYMENT_SEQUENCE_SQL = _STATEMENTS["payment_sequence"]
 SCHEDULE_GAPS_SQL = _STATEMENTS["schedule_gaps"]
 DEBT_AGEING_SQL = _STATEMENTS["debt_ageing"]
+BILLING_LEAKAGE_SQL = _STATEMENTS["billing_leakage"]

@@ -325,9 +325,10 @@ def project(df: DataFrame, pca: Projection, keep: Sequence[str] = (), names=("pc
 # ---------------------------------------------------------------- scatter grid
 
 
-def scatter_grid(points: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame:
+def scatter_grid(points: DataFrame, x: str, y: str, bins: int = 50, label: str | None = None) -> DataFrame:
     """Counts per cell of a ``bins`` x ``bins`` grid spanning each axis's
-    range; the maximum falls in the last bin, and a flat axis in bin 1.
+    range; the maximum falls in the last bin, and a flat axis in bin 1.  With
+    ``label`` (a column such as the segment) each cell is counted per label.
 
     The range comes from one small aggregate; the binning is one pass with
     partial counting, so only non-empty cells move."""
@@ -340,7 +341,8 @@ def scatter_grid(points: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame
         return F.least(raw, F.lit(bins)).cast("int")
 
     return points.groupBy(
-        bin_of(x, stats[0], stats[1]).alias("x_bin"), bin_of(y, stats[2], stats[3]).alias("y_bin")
+        bin_of(x, stats[0], stats[1]).alias("x_bin"), bin_of(y, stats[2], stats[3]).alias("y_bin"),
+        *([label] if label else []),
     ).agg(F.count(F.lit(1)).alias("points"))
 
 

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlake.operators import activities as act
 from gridlake.operators import attributes as attr
 from gridlake.operators import billing as bil
+from gridlake.operators import calibration as cal
 from gridlake.operators import changes as chg
+from gridlake.operators import documents
 from gridlake.operators import explore as exp
 from gridlake.operators import generate as gen
 from gridlake.operators import graph
@@ -25,7 +28,7 @@ from gridlake.operators.conform import conform
 from gridlake.plans import lake
 from gridlake.plans.workspace import run_folder
 from gridlake.sources import insert_dump as dump
-from gridlake.sources.catalog import register_table
+from gridlake.sources.catalog import register_table, scan_table
 from gridlake.sources.files import write_parquet_overwrite
 from gridlake.sources.tables import read_conformed, read_conformed_tables, read_landing, read_table, stream_source
 
@@ -189,6 +192,49 @@ def debt_ageing(spark: SparkSession, root: str) -> DataFrame:
     return bil.debt_ageing(read_conformed(spark, root, "billing"), read_conformed(spark, root, "payment"), AS_OF)
 
 
+def _distinct_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A conformed table in which rows landed identically count once."""
+    return conform(read_landing(spark, root, name).distinct(), name)
+
+
+def billing_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Metered energy never billed and bills without a reading, priced per contract and year."""
+    return bil.billing_leakage(_distinct_rows(spark, root, "billing"), _distinct_rows(spark, root, "consumption_monthly"),
+                               read_conformed(spark, root, "business_partner"),
+                               read_table(spark, root, "customer_profiles"))
+
+
+# ---------------------------------------------------------------- profile calibration
+
+
+LAST_FULL_YEAR = 2024
+
+
+def calibrate_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profile settings as the landed customers of each type show them."""
+    t = read_conformed_tables(spark, root, ["business_partner", "contract", "supplier_switch"])
+    return cal.calibrate_profiles(t["business_partner"], t["contract"], t["supplier_switch"],
+                                  _distinct_rows(spark, root, "billing"), _distinct_rows(spark, root, "payment"))
+
+
+def switch_churn_by_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of running contracts that switched supplier, per profile and calendar year."""
+    t = read_conformed_tables(spark, root, ["business_partner", "contract", "supplier_switch"])
+    return cal.switch_churn_by_profile(t["contract"], t["business_partner"], t["supplier_switch"],
+                                       read_table(spark, root, "customer_profiles"), LAST_FULL_YEAR)
+
+
+def customer_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one JSON search document per customer, one per line, registers
+    the folder as the refined document table and returns the documents."""
+    folder = run_folder(spark, "customer-documents")
+    path = f"{folder}/customer_documents"
+    documents.customer_documents(read_conformed_tables(spark, root)).write.json(path)
+    register_table(spark, "refined", "customer_documents", path, fmt="json", location=folder,
+                   schema=StructType.fromDDL(documents.DOCUMENT_SCHEMA))
+    return scan_table(spark, "refined", "customer_documents")
+
+
 # ---------------------------------------------------------------- quality and exploration
 
 
@@ -439,6 +485,11 @@ def scatter_grid(spark: SparkSession, root: str) -> DataFrame:
     return seg.scatter_grid(points, "avg_kwh", "avg_billing", bins=50)
 
 
+def segment_scatter_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The scatter grid counted per customer segment."""
+    return seg.scatter_grid(customer_segments(spark, root), "avg_kwh", "avg_billing", bins=50, label="segment")
+
+
 # ---------------------------------------------------------------- generation
 
 SEED = 7
