@@ -7,16 +7,13 @@ from aggregates rather than from a graph held in one process.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.dates import as_date, whole_years
 
 # Colours used to draw each vertex kind.
-AGE_COLOUR, PLACE_COLOUR, CUSTOMER_COLOUR, UNKNOWN_COLOUR = "blue", "red", "yellow", "unknown"
+AGE_COLOUR, PLACE_COLOUR, CUSTOMER_COLOUR = "blue", "red", "yellow"
 
 
 # A run of exactly five digits followed by a blank; the place is what follows, up to a semicolon.
@@ -41,24 +38,24 @@ def place_of(address: Column) -> Column:
     return F.when(address.rlike(PLACE_PATTERN), F.trim(F.regexp_extract(address, PLACE_PATTERN, 2)))
 
 
-def customer_vertex_sources(partner: DataFrame, as_of) -> list[tuple[DataFrame, str]]:
-    """(one-column frame of names, colour) per vertex source, in source order."""
-    return [
-        (partner.select(age_group(F.col("business_partner_birthdate"), as_of).alias("vertex")), AGE_COLOUR),
-        (partner.select(place_of(F.col("business_partner_address")).alias("vertex")), PLACE_COLOUR),
-        (partner.select(F.col("business_partner_no").cast("string").alias("vertex")), CUSTOMER_COLOUR),
-    ]
+def graph_vertices(values: DataFrame) -> DataFrame:
+    """Every non-empty value becomes a vertex.  ``values`` holds (vertex,
+    source_order, colour); a value of several sources takes the colour of the
+    last of them."""
+    named = values.where(F.col("vertex").isNotNull() & (F.col("vertex") != ""))
+    return named.groupBy("vertex").agg(F.max_by("colour", "source_order").alias("colour"))
 
 
-def graph_vertices(sources: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Every non-empty value of every source becomes a vertex; a value held by
-    several sources takes the colour of the last of them."""
-    tagged = [
-        df.select(F.col("vertex"), F.lit(i).alias("source_order"), F.lit(colour).alias("colour"))
-        for i, (df, colour) in enumerate(sources)
-    ]
-    allv = reduce(DataFrame.unionAll, tagged).where(F.col("vertex").isNotNull() & (F.col("vertex") != ""))
-    return allv.groupBy("vertex").agg(F.max_by("colour", "source_order").alias("colour"))
+def customer_vertices(partner: DataFrame, as_of) -> DataFrame:
+    """Coloured vertices of the attribute graph: age groups, places, then
+    customers.  One scan unfolds each customer row into its vertices.  Both
+    ends of every edge in ``customer_edges`` are among them."""
+    sources = [(age_group(F.col("business_partner_birthdate"), as_of), AGE_COLOUR),
+               (place_of(F.col("business_partner_address")), PLACE_COLOUR),
+               (F.col("business_partner_no").cast("string"), CUSTOMER_COLOUR)]
+    return graph_vertices(partner.select(F.inline(F.array(*[
+        F.struct(value.alias("vertex"), F.lit(i).alias("source_order"), F.lit(colour).alias("colour"))
+        for i, (value, colour) in enumerate(sources)]))))
 
 
 def undirected(src: Column, dst: Column) -> list[Column]:
@@ -67,38 +64,18 @@ def undirected(src: Column, dst: Column) -> list[Column]:
     return [F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")]
 
 
-def graph_edges(pairs: Sequence[DataFrame]) -> DataFrame:
-    """Undirected, de-duplicated edges from frames of (src, dst) pairs; pairs
-    with a NULL or empty end are skipped."""
-    both = reduce(DataFrame.unionAll, [df.select("src", "dst") for df in pairs])
+def graph_edges(pairs: DataFrame) -> DataFrame:
+    """Undirected, de-duplicated edges from (src, dst) pairs; pairs with a NULL
+    or empty end are skipped."""
     present = F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != "") & (F.col("dst") != "")
-    return both.where(present).select(*undirected(F.col("src"), F.col("dst"))).distinct()
+    return pairs.where(present).select(*undirected(F.col("src"), F.col("dst"))).distinct()
 
 
 def customer_edges(partner: DataFrame, as_of) -> DataFrame:
-    """Customer-to-age-group and customer-to-place edges of the attribute graph."""
-    customer = F.col("business_partner_no").cast("string")
-    return graph_edges([
-        partner.select(customer.alias("src"), age_group(F.col("business_partner_birthdate"), as_of).alias("dst")),
-        partner.select(customer.alias("src"), place_of(F.col("business_partner_address")).alias("dst")),
-    ])
-
-
-def drop_blank_vertices(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Removes the empty-string vertex and every edge that touches it."""
-    return (
-        vertices.where(F.col("vertex") != ""),
-        edges.where((F.col("a") != "") & (F.col("b") != "")),
-    )
-
-
-def vertex_styles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Colour of every vertex, including ones only an edge names (``unknown``)."""
-    ends = edges.select(F.col("a").alias("vertex")).unionAll(edges.select(F.col("b").alias("vertex")))
-    every = vertices.select("vertex").unionAll(ends).distinct()
-    return every.join(vertices, "vertex", "left").select(
-        "vertex", F.coalesce("colour", F.lit(UNKNOWN_COLOUR)).alias("colour")
-    )
+    """Customer-to-age-group and customer-to-place edges of the attribute graph, in one scan."""
+    ends = F.array(age_group(F.col("business_partner_birthdate"), as_of), place_of(F.col("business_partner_address")))
+    return graph_edges(partner.select(F.col("business_partner_no").cast("string").alias("src"),
+                                      F.explode(ends).alias("dst")))
 
 
 def weighted_graph(df: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",

@@ -26,7 +26,7 @@ from gridlake.operators import segments as seg
 from gridlake.operators import conform as cf
 from gridlake.operators.conform import conform
 from gridlake.plans import lake
-from gridlake.plans.workspace import run_folder
+from gridlake.plans.workspace import lasting_folder, run_folder
 from gridlake.sources import insert_dump as dump
 from gridlake.sources.catalog import register_table, scan_table
 from gridlake.sources.files import write_parquet_overwrite
@@ -288,16 +288,17 @@ def drop_null_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_bills(spark: SparkSession, root: str) -> DataFrame:
-    """Writes clean bills to the trusted bill table and unreadable ones to a
-    quarantine table; returns the quarantine."""
+    """Writes clean bills to a trusted bill table and unreadable ones to a
+    quarantine table; returns the quarantine.  Both are registered in the
+    zone ``quarantine``, apart from the trusted zone's complete bill table."""
     from gridlake.sources.files import write_parquet_append
 
     clean, bad = qual.split_bad_bills(read_landing(spark, root, "billing"))
     folder = run_folder(spark, "quarantine")
     write_parquet_append(conform(clean, "billing"), f"{folder}/trusted_table_billing")
     write_parquet_append(bad, f"{folder}/quarantine_table_billing")
-    register_table(spark, "trusted", "trusted_table_billing", f"{folder}/trusted_table_billing")
-    register_table(spark, "trusted", "quarantine_table_billing", f"{folder}/quarantine_table_billing")
+    for table in ("trusted_table_billing", "quarantine_table_billing"):
+        register_table(spark, "quarantine", table, f"{folder}/{table}", location=folder)
     return spark.read.parquet(f"{folder}/quarantine_table_billing")
 
 
@@ -324,9 +325,7 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_graph_vertices(spark: SparkSession, root: str) -> DataFrame:
     """Customers, age groups and places as coloured graph vertices."""
-    partner = read_conformed(spark, root, "business_partner")
-    vertices = graph.graph_vertices(graph.customer_vertex_sources(partner, AS_OF))
-    return graph.vertex_styles(vertices, graph.customer_edges(partner, AS_OF))
+    return graph.customer_vertices(read_conformed(spark, root, "business_partner"), AS_OF)
 
 
 def attribute_graph_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -552,10 +551,11 @@ def snapshot_to_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     """Converts the landed tables (read with explicit schemas) into trusted
-    Parquet tables, incrementally; returns one profile row per table."""
+    Parquet tables; returns one profile row per table.  Tables and progress
+    belong to the landing folder, so a rerun converts only files added since."""
     from gridlake.schemas import OPERATIONAL_TABLES
 
-    folder = run_folder(spark, "trusted")
+    folder = lasting_folder(spark, "trusted", root)
     sources = {n: stream_source(spark, root, n) for n in OPERATIONAL_TABLES}
     folders, globs = ({n: source[i] for n, source in sources.items()} for i in (0, 1))
     return lake.landing_to_trusted(spark, folders, f"{folder}/trusted", f"{folder}/_checkpoints", fmt="parquet",

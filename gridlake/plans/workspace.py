@@ -3,12 +3,14 @@
 On a cluster every executor must see the same folder, so jobs write under
 the shared folder that the session names in ``spark.checkpoint.dir``.  Only
 when a local session has none is a private folder created and set as the
-checkpoint folder.  Each run gets a new sub-folder, so a job never
-overwrites or removes a folder it did not make in the same run.
+checkpoint folder.  Each run that replaces a table gets a new sub-folder, so
+a job never overwrites or removes a folder it did not make in the same run;
+jobs that only add to their tables go on in the same folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -44,6 +46,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/gridlake/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that every run of the job ``name`` over ``source`` shares,
+    for tables that are only ever added to and for the progress of a stream."""
+    return f"{shared_root(spark)}/gridlake/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df, spark: SparkSession | None = None):
     """Cuts the lineage of an input that iterative work reuses many times.
 

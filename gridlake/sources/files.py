@@ -17,6 +17,8 @@ from gridlake.schemas import CUSTOMER_ATTRIBUTES_SCHEMA
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000", "multiLine": "true"}
 
+LANDING_ROWS_PER_FILE = 1_000_000
+
 # Landed values are written exactly: no trimming of outer blanks (Spark's CSV
 # writer trims by default), and timestamps keep their microseconds.
 LANDING_WRITE_OPTIONS = {
@@ -47,8 +49,11 @@ def write_parquet_by_day(df: DataFrame, path: str, cols=("year", "month", "day")
 
 
 def write_landing_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Lands rows as CSV with a header; values are written exactly as they are."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).options(**LANDING_WRITE_OPTIONS).csv(path)
+    """Lands rows as CSV with a header; values are written exactly as they are.
+
+    Values may hold line breaks, so one task reads a whole file; files are
+    therefore closed at ``LANDING_ROWS_PER_FILE`` rows and the next one begun."""
+    df.write.mode(mode).option("maxRecordsPerFile", LANDING_ROWS_PER_FILE).options(**CSV_WRITE_OPTIONS).options(**LANDING_WRITE_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
