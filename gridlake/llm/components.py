@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.tables import saved
 
 
-def _least(by: str, other: str) -> Column:
-    return F.least(F.col(by), F.min(other).over(Window.partitionBy(by)))
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with ``m``, the smallest of ``a`` and all that it is linked to.
+    The rebalance step lets the rows of a node with very many links be split."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    return links.join(least.hint("rebalance"), "a").select("a", "b", F.least("a", "m").alias("m"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        outward = both.select("a", "b", _least("a", "b").alias("m")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        inward = outward.select("a", "b", _least("a", "b").alias("m"))
+        outward = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        inward = _with_least(outward)
         edges = saved(inward.select("a", F.col("m").alias("b")).unionByName(inward.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
                       .distinct(), "links")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

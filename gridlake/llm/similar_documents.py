@@ -16,6 +16,12 @@ texts, in two steps: first every set of a cell against the cell's most central
 ones, then, between sets that are not connected by then, every other pair the
 trees allow.  A large group of near copies so costs one comparison per copy.
 
+A task holds about ``GROUP_POINTS`` points of a cell at once; those of a larger
+cell are dealt out to several groups.  In the first step the central sets of
+its groups are compared again, level by level, until one group is left.  In the
+second step there is a tree per group, and every set outside the cell's largest
+connected part searches all of them.
+
 NULL texts, empty ones and those of blanks have no n-grams and are linked to
 nothing; a text of fewer than ``n`` words is one n-gram.  Repeated rows are
 linked as they have equal sets.
@@ -28,7 +34,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.components import connected_components
@@ -38,6 +44,7 @@ from gridlake.operators.sizing import broadcast_if_small
 
 GROUPS = 128
 MISSED = 1e-9
+GROUP_POINTS = 1024
 #: Rows of the broadcast that picks the texts to compare; beyond it they are shuffled.
 MOST_BROADCAST = 1 << 20
 
@@ -110,51 +117,131 @@ def central_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> list[t
     return pairs
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, apart: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """All pairs of different ``apart`` values that may overlap enough, found
-    in an R-tree packed by size and then by coordinates."""
-    order = np.lexsort([points[:, 0], points[:, 1], sizes])
-    starts = np.arange(0, len(order), _PAGE)
-    highest, smallest = np.maximum.reduceat(points[order], starts), sizes[order][starts]
-    for i in range(len(points)):
-        pages = np.flatnonzero(_enough(np.minimum(highest, points[i]).sum(axis=1), smallest + sizes[i], percent))
-        if len(pages):
-            own = order[(starts[pages][:, None] + np.arange(_PAGE)).ravel().clip(max=len(order) - 1)]
-            own = np.unique(own[(own > i) & (apart[own] != apart[i])])
-            for j in own[_enough(np.minimum(points[own], points[i]).sum(axis=1), sizes[own] + sizes[i], percent)]:
-                yield i, int(j)
-
-
-def _candidates(cells: DataFrame, percent: int) -> DataFrame:
-    """Different pairs (a, b) of sets from ``cells`` (cell, set, size, point, part):
-    central pairs where ``part`` is NULL, else pairs of different parts."""
-
-    def pairs_of(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        names, sizes = table["set"].to_numpy(), table["size"].to_numpy()
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(len(names), GROUPS).astype(np.int32)
-        parts = table["part"]
-        found = central_pairs(points, sizes, percent) if parts.null_count else tree_pairs(points, sizes, parts.to_numpy(), percent)
-        a, b = np.array(list(found), int).reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(names[a], names[b])), pa.array(np.maximum(names[a], names[b]))], ["a", "b"])
+class PointTree:
+    """An R-tree of points, packed by size and then by coordinates."""
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
+        self.order = np.lexsort([points[:, 0], points[:, 1], sizes])
+        self.points, self.sizes = points[self.order], sizes[self.order]
+        starts = np.arange(0, len(sizes), _PAGE)
+        self.highest, self.smallest = np.maximum.reduceat(self.points, starts), self.sizes[starts]
+
+    def near(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
+        """The points whose sets may overlap enough with that of ``point``."""
+        pages = np.flatnonzero(_enough(np.minimum(self.highest, point).sum(axis=1), self.smallest + size, percent))
+        at = (pages[:, None] * _PAGE + np.arange(_PAGE)).ravel()
+        at = at[at < len(self.sizes)]
+        return self.order[at[_enough(np.minimum(self.points[at], point).sum(axis=1), self.sizes[at] + size, percent)]]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """group, asks and rows of every stretch of equal ``group`` and ``asks``,
+    the first two columns.  A batch ends a stretch."""
+    for batch in batches:
+        groups, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((np.diff(groups) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(groups)], strict=True):
+            if end > start:
+                yield int(groups[start]), bool(asks[start]), batch.slice(start, end - start)
+
+
+def _points(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """set, size and point of all ``rows``."""
+    table = pa.Table.from_batches(rows)
+    points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, GROUPS)
+    return table["set"].to_numpy(), table["size"].to_numpy(), points.astype(np.int32)
+
+
+def _pair_batch(a: np.ndarray, b: np.ndarray, centres: np.ndarray, cell: int | None) -> pa.RecordBatch:
+    """Pairs of sets, smaller one first, then a row with ``cell`` per centre."""
+    none = len(centres)
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate([np.minimum(a, b), centres])),
+        pa.array(np.concatenate([np.maximum(a, b), centres])),
+        pa.array([None] * len(a) + [cell] * none, pa.int64())], ["a", "b", "cell"])
+
+
+def _group(rows_in_cell: Column, group_points: int) -> tuple[Column, Column]:
+    """How many groups a cell has, and the one that a set is dealt to."""
+    groups = F.ceil(rows_in_cell / F.lit(group_points))
+    return groups, F.pmod(F.xxhash64("set"), groups)
+
+
+def _by_group(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to tasks by group, in each group those that ask last."""
+    return rows.repartition("group").sortWithinPartitions("group", "asks")
+
+
+def _central_candidates(cells: DataFrame, points: DataFrame, percent: int, group_points: int) -> DataFrame:
+    """Pairs (a, b) of a central set and those near it, from ``cells`` (cell,
+    set, n: sets in the cell)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, cell = [], None
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                if end > start:
-                    if waiting and keys[start] != cell:
-                        yield pairs_of(waiting)
-                        waiting = []
-                    cell = keys[start]
-                    waiting.append(batch.slice(start, end - start))
+        def pairs_of(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            names, sizes, x = _points(rows)
+            centre, other = np.array(central_pairs(x, sizes, percent), int).reshape(-1, 2).T
+            cell = rows[0]["cell"][0].as_py()
+            return _pair_batch(names[centre], names[other], names[np.unique(centre) if cell is not None else []].astype(np.int64), cell)
+
+        waiting, last = [], None
+        for group, _, rows in _runs(batches):
+            if waiting and group != last:
+                yield pairs_of(waiting)
+                waiting = []
+            last = group
+            waiting.append(rows)
         if waiting:
             yield pairs_of(waiting)
 
-    return cells.repartition("cell").sortWithinPartitions("cell").select("cell", "set", "size", "point", "part") \
-        .mapInArrow(compare, "a long, b long").distinct()
+    pairs = None
+    while True:
+        groups, group = _group(F.col("n"), group_points)
+        # only cells of several groups have their central sets compared again
+        dealt = cells.join(points, "set").select(F.xxhash64("cell", group).alias("group"), F.lit(False).alias("asks"), "set", "size", "point",
+                                                 F.when(groups > 1, F.col("cell")).alias("cell"))
+        found = saved(_by_group(dealt).mapInArrow(compare, "a long, b long, cell long").distinct(), "central-pairs")
+        near = found.where("cell IS NULL").select("a", "b")
+        pairs = near if pairs is None else pairs.unionByName(near)
+        centres = found.where("cell IS NOT NULL").select("cell", F.col("a").alias("set"))
+        cells = centres.join(centres.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"), "cell")
+        if cells.isEmpty():
+            return pairs
+
+
+def _other_candidates(cells: DataFrame, points: DataFrame, percent: int, group_points: int) -> DataFrame:
+    """All different pairs (a, b) of sets in a common cell that are in different
+    parts and may overlap enough, from ``cells`` (cell, set, part)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, last, tree = [], None, None
+        for group, asks, rows in _runs(batches):
+            if group != last:
+                members, last, tree = [], group, None
+            if not asks:
+                members.append(rows)
+                continue
+            if not members:
+                continue
+            if tree is None:
+                names, sizes, x = _points(members)
+                parts, tree = pa.Table.from_batches(members)["part"].to_numpy(), PointTree(x, sizes)
+            a, b = [], []
+            for name, size, point, part in zip(*_points([rows]), rows["part"].to_numpy(), strict=True):
+                near = tree.near(point, size, percent)
+                near = near[parts[near] != part]
+                a.append(np.full(len(near), name))
+                b.append(names[near])
+            yield _pair_batch(np.concatenate(a), np.concatenate(b), np.zeros(0, np.int64), None)
+
+    sizes = cells.groupBy("cell", "part").agg(F.count("*").alias("n"))
+    several = sizes.groupBy("cell").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts")) \
+        .where("parts > 1")
+    groups, group = _group(F.col("n"), group_points)
+    split = cells.join(several.hint("rebalance"), "cell").join(points, "set")
+    asking = split.where("part <> main").withColumn("to", F.explode(F.sequence(F.lit(0).cast("long"), groups - 1)))
+    dealt = split.withColumn("to", group).withColumn("asks", F.lit(False)).unionByName(asking.withColumn("asks", F.lit(True)))
+    return saved(_by_group(dealt.select(F.xxhash64("cell", "to").alias("group"), "asks", "set", "size", "point", "part"))
+                 .mapInArrow(compare, "a long, b long, cell long").select("a", "b").distinct(), "other-pairs")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -171,38 +258,33 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
                 good.append(bool(_enough(np.array((both[1:] == both[:-1]).sum()), np.array(len(both)), percent)))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    pairs = saved(pairs, "pairs")
     of_a = pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
     return of_a.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b") \
         .select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85) -> DataFrame:
+def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85,
+                   group_points: int = GROUP_POINTS) -> DataFrame:
     """``key``, n_shingles and component_id for every row of ``docs``: the size
     of its n-gram set and the smallest key it is linked to, directly or over
     others.  Sets are linked if the intersection is ``percent`` of the union."""
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketches = saved(_sketch(rows, n, percent), "sketches")
-    sets = sketches.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("size").alias("size"),
-                                                        F.first("point").alias("point"), F.first("cells").alias("cells"))
-    crowd = F.count("*").over(Window.partitionBy("cell"))
-    cells = saved(sets.select("set", "id", "size", "point", F.explode("cells").alias("cell")).select("cell", "set", "id", crowd.alias("n"))
-                  .where("n > 1").drop("n"), "cells")
-    points = saved(sketches.join(broadcast_if_small(cells.select("set").distinct(), MOST_BROADCAST), "set", "left_semi")
-                   .groupBy("set").agg(F.first("size").alias("size"), F.first("point").alias("point")), "points")
-    wanted = cells.groupBy("set").agg(F.min("id").alias("id"))
+    sets = saved(sketches.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("size").alias("size"),
+                                                              F.first("point").alias("point"), F.first("cells").alias("cells")), "sets")
+    every = sets.select("set", F.explode("cells").alias("cell"))
+    shared = every.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
+    cells = saved(every.join(shared.hint("rebalance"), "cell"), "cells")
+    wanted = saved(sets.join(broadcast_if_small(cells.select("set").distinct(), MOST_BROADCAST), "set", "left_semi").drop("cells"), "points")
+    points = wanted.select("set", "size", "point")
     # rows that share an id may have other texts, so a text is taken by its set
-    picked = rows.join(broadcast_if_small(wanted.select("id"), MOST_BROADCAST), "id", "left_semi")
+    picked = rows.join(broadcast_if_small(wanted.select("id").distinct(), MOST_BROADCAST), "id", "left_semi")
     texts = saved(_named(picked, n).join(wanted.select("set"), "set", "left_semi").groupBy("set").agg(F.first("text").alias("text")), "texts")
 
-    central = _candidates(cells.join(points, "set").withColumn("part", F.lit(None).cast("long")), percent)
-    links = saved(_verified(central, texts, n, percent), "links")
+    links = saved(_verified(_central_candidates(cells, points, percent, group_points), texts, n, percent), "links")
     parts = connected_components(links).withColumnRenamed("node", "set")
-    split = cells.join(parts, "set", "left").withColumn("part", F.coalesce("root", "set"))
-    by_cell = Window.partitionBy("cell")
-    split = split.withColumn("several", F.min("part").over(by_cell) != F.max("part").over(by_cell)).where("several")
-    others = _candidates(split.join(points, "set"), percent)
-    links = links.unionByName(_verified(others, texts, n, percent))
+    split = saved(cells.select("cell", "set").join(parts, "set", "left").select("cell", "set", F.coalesce("root", "set").alias("part")), "parts")
+    links = links.unionByName(_verified(_other_candidates(split, points, percent, group_points), texts, n, percent))
 
     roots = saved(connected_components(links).withColumnRenamed("node", "set"), "roots")
     placed = sketches.select("id", "size", "set").join(roots.hint("rebalance"), "set", "left").withColumn("root", F.coalesce("root", "set"))

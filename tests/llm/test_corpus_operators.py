@@ -76,15 +76,26 @@ def test_similar_documents_match_brute_force(docs, empty):
                     root[a] = root[b] = min(root[a], root[b])
         if all(root[root[k]] == root[k] for k in root):
             break
-    found = similar_documents.link_documents(docs).collect()
-    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == \
-        Counter((r.doc_id, len(sets[r.doc_id]), root[r.doc_id]) for r in docs.collect())
+    expected = Counter((r.doc_id, len(sets[r.doc_id]), root[r.doc_id]) for r in docs.collect())
+    for group_points in (1024, 2):
+        found = similar_documents.link_documents(docs, group_points=group_points).collect()
+        assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
     assert any(root[k] != k for k in root)
     assert similar_documents.link_documents(empty).count() == 0
     kept = similar_documents.keep_one_of_each(docs)
     assert kept.columns == docs.columns and kept.select("doc_id").distinct().count() == kept.count() < docs.count()
 
 
+def test_large_group_of_near_copies_is_dealt_out(spark):
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(300)]
+    copies = [[f"new{k}" if i in places else w for i, w in enumerate(original)] for k in range(150) for places in [rng.sample(range(300), 4)]]
+    other = [[f"v{i}" for i in range(k, 300)] for k in range(5)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([*copies, original, *other])]
+    found = similar_documents.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), group_points=20).collect()
+    assert Counter(r.component_id for r in found) == {0: 151, 151: 5}
+
+
 def test_base_scores_match_counts(docs):
     held = F.col("doc_id") % 5 == 1
     rows = [(r.doc_id, [*WORD.findall((r.text or "").lower()), None]) for r in docs.collect()]
