@@ -7,9 +7,10 @@ n-gram seen ``c`` times is entered once for each level 1, 2, ... up to
 gives the level back, now and then one too high, never too low.  Pairs seen
 once are left out: they say no more than a false positive would.
 
-The filter takes ``BITS_PER_ENTRY`` bits for each entry, up to ``MOST_BITS``
-(the bound on what is broadcast); a corpus with more entries still enters all
-of them, and the share of false positives rises.
+The filter takes ``BITS_PER_ENTRY`` bits for each entry, at every size.  Up to
+``MOST_BITS`` it is broadcast whole.  A larger one is cut by hash into sections
+of that size: every row's n-grams are written out by section, each section is
+broadcast in turn to answer its own, and the answers meet their rows again.
 
 Scoring: P(w | v) = PAIR_WEIGHT * c(v w) / c(v) + (1 - PAIR_WEIGHT) * P(w)
 with P(w) = (c(w) + 1) / (N + V + 1), all counts from the filter.
@@ -35,6 +36,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from gridlake.llm.tables import saved
 from gridlake.llm.words import Block, alphabet, mix, word_blocks
+from gridlake.plans.workspace import run_folder
 
 BITS_PER_ENTRY = 12
 MOST_BITS = 1 << 31
@@ -44,6 +46,8 @@ PAIR_WEIGHT = 0.2
 
 _SEGMENT_BITS = 1 << 16
 _SEGMENTS_PER_PART = 64
+_PARTS_PER_TASK = 8
+_LOOKUPS = 1 << 18
 _WORDS = alphabet(lower=True)
 # the lowest bit of a hash tells words (0) from pairs (1)
 _PAIR = np.uint64(1)
@@ -111,10 +115,12 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Bits of all segments; an n-gram's bits all lie in one segment."""
+    """Bits of the segments from ``first`` on, of ``segments`` in all; an
+    n-gram's bits all lie in one segment."""
 
     bits: np.ndarray
     segments: int
+    first: int = 0
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """The level of each n-gram, 0 for those not in the filter."""
@@ -122,7 +128,7 @@ class CountFilter:
         left, at, level = hashes, np.arange(len(hashes)), 0
         while len(left):
             level += 1
-            base = _segment(left, self.segments) * _SEGMENT_BITS
+            base = (_segment(left, self.segments) - self.first) * _SEGMENT_BITS
             hit = np.ones(len(left), bool)
             for place in _places(left, level):
                 spot = base + place
@@ -136,7 +142,7 @@ _LEVEL_COUNT = np.concatenate([[0.0, 1.0], 1.4 * 2.0 ** np.arange(1, 63)])
 
 
 def _segment(hashes: np.ndarray, segments: int) -> np.ndarray:
-    return ((hashes >> np.uint64(40)) % np.uint64(segments)).astype(np.int64)
+    return ((hashes >> np.uint64(16)) % np.uint64(segments)).astype(np.int64)
 
 
 def _places(hashes: np.ndarray, level: int | np.ndarray) -> list[np.ndarray]:
@@ -144,10 +150,9 @@ def _places(hashes: np.ndarray, level: int | np.ndarray) -> list[np.ndarray]:
     return [((x >> np.uint64(shift)) & np.uint64(_SEGMENT_BITS - 1)).astype(np.int64) for shift in (0, 16, 32, 48)]
 
 
-def build_filter(counts: DataFrame, entries: int) -> CountFilter:
-    """Enters every (hash, count); each part of the filter is made by one
-    task, and only finished bits reach the driver."""
-    parts = max(1, -(-min(entries * BITS_PER_ENTRY, MOST_BITS) // (_SEGMENT_BITS * _SEGMENTS_PER_PART)))
+def _filter_parts(counts: DataFrame, parts: int) -> DataFrame:
+    """part and bits of a filter that holds every (hash, count); each part is
+    made by one task."""
     segments = parts * _SEGMENTS_PER_PART
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,14 +173,83 @@ def build_filter(counts: DataFrame, entries: int) -> CountFilter:
             yield pa.RecordBatch.from_arrays([pa.array([p]), pa.array([np.packbits(bits, bitorder="little").tobytes()])],
                                              ["part", "bits"])
 
-    part = F.floor(F.shiftrightunsigned("hash", 40) % F.lit(segments) / _SEGMENTS_PER_PART)
-    rows = counts.repartition(part).mapInArrow(enter, "part long, bits binary").collect()
-    whole = np.zeros(segments * _SEGMENT_BITS // 8, np.uint8)
+    part = F.floor(F.shiftrightunsigned("hash", 16) % F.lit(segments) / _SEGMENTS_PER_PART)
+    return counts.repartition(-(-parts // _PARTS_PER_TASK), part).mapInArrow(enter, "part long, bits binary")
+
+
+def _collected(made: DataFrame, parts: int, first: int, end: int) -> CountFilter:
+    """The filter of the parts ``first .. end - 1``, of ``parts`` in all."""
     size = _SEGMENT_BITS * _SEGMENTS_PER_PART // 8
-    for row in rows:
-        # a part dealt to one task comes as one row
-        whole[row["part"] * size : (row["part"] + 1) * size] |= np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(whole, segments)
+    whole = np.zeros((end - first) * size, np.uint8)
+    for row in made.collect():
+        at = (row["part"] - first) * size
+        whole[at : at + size] = np.frombuffer(row["bits"], np.uint8)
+    return CountFilter(whole, parts * _SEGMENTS_PER_PART, first * _SEGMENTS_PER_PART)
+
+
+def _asked(tokens: np.ndarray, before: np.ndarray, bounds: np.ndarray, segments: int,
+           section_segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams of each row as hash, row and section, in the order
+    of row, section and hash; and the place among them of each row's start,
+    then of each token, then of each pair."""
+    rows = np.arange(len(bounds) - 1)
+    of_token = np.repeat(rows, np.diff(bounds))
+    hashes = np.concatenate([np.full(len(rows), _START | _PAIR), tokens, _pairs(tokens, before)])
+    row = np.concatenate([rows, of_token, of_token])
+    section = _segment(hashes, segments) // section_segments
+    order = np.lexsort((hashes, section, row))
+    hashes, row, section = hashes[order], row[order], section[order]
+    new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return hashes[new], row[new], section[new], place
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each run ``bounds[i]:bounds[i + 1]`` of ``values``."""
+    ends = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _with_levels(texts: DataFrame, made: DataFrame, parts: int, section_parts: int) -> DataFrame:
+    """``texts`` (kept, text, row) with the levels of each row's n-grams in the
+    order of ``_asked``, looked up in one section of the filter after another."""
+    spark = texts.sparkSession
+    segments, section_segments = parts * _SEGMENTS_PER_PART, section_parts * _SEGMENTS_PER_PART
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch.column(1), _WORDS):
+                hashes, row, section, _ = _asked(*_tokens(block), segments, section_segments)
+                first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (section[1:] != section[:-1])]))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(block.first + row[first])),
+                                                  _packed(hashes, np.append(first, len(hashes))), pa.array(section[first])],
+                                                 ["row", "hashes", "section"])
+
+    asked = saved(texts.select("row", "text").mapInArrow(ask, "row long, hashes binary, section long"), "ngram-lookups", "section")
+    made = saved(made.withColumn("section", F.floor(F.col("part") / section_parts)), "ngram-filter", "section")
+    path, schema = run_folder(spark, "ngram-levels"), "row long, section long, levels binary"
+    for section in range(-(-parts // section_parts)):
+        first = section * section_parts
+        shared = spark.sparkContext.broadcast(
+            _collected(made.where(F.col("section") == section), parts, first, min(first + section_parts, parts)))
+
+        def answer(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                wanted = batch.column(2).to_pylist()
+                hashes = np.frombuffer(b"".join(wanted), np.uint64)
+                levels = [shared.value.levels(hashes[at : at + _LOOKUPS]) for at in range(0, len(hashes), _LOOKUPS)]
+                bounds = np.cumsum([0, *(len(w) // 8 for w in wanted)])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
+                                                  _packed(np.concatenate([*levels, []]).astype(np.uint8), bounds)],
+                                                 ["row", "section", "levels"])
+
+        asked.where(F.col("section") == section).select("row", "section", "hashes").mapInArrow(answer, schema) \
+            .write.mode("append").parquet(path)
+        shared.destroy()
+    levels = spark.read.schema(schema).parquet(path).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("section", "levels")))["levels"].alias("levels"))
+    return texts.join(levels, "row").select("kept", "text", "levels")
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id",
@@ -203,7 +277,11 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     least = max(least, HEAD_COUNT)
     head = words.where(F.col("count") >= float(least)).toArrow()
     order = np.argsort(hashes := head["hash"].to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((build_filter(counts, entries), hashes[order], head["count"].to_numpy()[order]))
+    part_bits = _SEGMENT_BITS * _SEGMENTS_PER_PART
+    parts, section_parts = max(1, -(-entries * BITS_PER_ENTRY // part_bits)), max(1, MOST_BITS // part_bits)
+    made, whole = _filter_parts(counts, parts), parts <= section_parts
+    shared = spark.sparkContext.broadcast((_collected(made, parts, 0, parts) if whole else None,
+                                           hashes[order], head["count"].to_numpy()[order]))
     norm = float(total + vocabulary + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +293,18 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
                 different, which = np.unique(tokens, return_inverse=True)
                 at = np.minimum(np.searchsorted(head_hashes, different), max(len(head_hashes) - 1, 0))
                 exact = np.where(head_hashes[at] == different, head_counts[at], 0) if len(head_hashes) else np.zeros(len(different), int)
-                seen = _LEVEL_COUNT[filter_.levels(different)]
-                of_start = _LEVEL_COUNT[filter_.levels(np.array([_START | _PAIR]))][0]
-                count = seen[which]
+                if whole:
+                    of_start = filter_.levels(np.array([_START | _PAIR]))
+                    count, pair = filter_.levels(different)[which], filter_.levels(_pairs(tokens, before))
+                else:
+                    levels = batch.column(2).slice(block.first, block.rows()).flatten().to_pylist()
+                    place = _asked(tokens, before, bounds, parts * _SEGMENTS_PER_PART, section_parts * _SEGMENTS_PER_PART)[3]
+                    of_start, count, pair = np.split(np.frombuffer(b"".join(levels), np.uint8)[place],
+                                                     [len(starts), len(starts) + len(tokens)])
+                of_start, count = _LEVEL_COUNT[of_start[0]], _LEVEL_COUNT[count]
                 context = np.concatenate([[of_start], count[:-1]])
                 context[starts] = of_start
-                pair = np.minimum(_LEVEL_COUNT[filter_.levels(_pairs(tokens, before))], context)
+                pair = np.minimum(_LEVEL_COUNT[pair], context)
                 chance = PAIR_WEIGHT * pair / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * (count + 1) / norm
                 known = exact[which]
                 open_ = known == 0
@@ -237,6 +321,9 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     rows = docs.select(F.struct(F.col(key).alias("key"), held.alias("held_out")).alias("kept"), F.col(text).alias("text"))
     schema = rows.select("kept").schema.add("n_tokens", "long").add("n_known", "long").add("base", "double") \
         .add("score", "double").add("rare", ArrayType(LongType()))
+    if not whole:
+        texts = saved(rows.withColumn("row", F.monotonically_increasing_id()), "ngram-texts")
+        rows = _with_levels(texts, made, parts, section_parts)
     scored = saved(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
     rare = scored.select("row", F.explode("rare").alias("hash")).join(
         words.where(F.col("count") < float(least)), "hash").groupBy("row").agg(

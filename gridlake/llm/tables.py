@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from gridlake.plans.workspace import run_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, *by: str) -> DataFrame:
     """``df`` written as Parquet to a new folder in the session's shared folder
-    and read back.  A lost executor costs a re-read of files, not the steps
+    and read back; ``by`` names its last columns, if each of their values is to
+    have a sub-folder of its own.  A lost executor costs a re-read of files, not the steps
     that led to them."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -119,6 +119,18 @@ def test_count_filter_never_underestimates():
     assert (kept.levels(hashes + np.uint64(1)) == 0).mean() > 0.95
 
 
+def test_filter_in_sections_scores_like_a_whole_one(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(str(rng.randrange(600)) for _ in range(1500)) if i % 50 else None) for i in range(800)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = lambda: {r.doc_id: r.asDict() for r in ngram_model.score_texts(texts, F.col("doc_id") % 5 == 1).collect()}
+    whole = scores()
+    monkeypatch.setattr(ngram_model, "MOST_BITS", 1 << 22)
+    cut = scores()
+    assert len(whole) == 800 and cut.keys() == whole.keys()
+    assert all(cut[key] == pytest.approx(row, rel=1e-9) for key, row in whole.items())
+
+
 def test_personal_data_matches_patterns(docs):
     rng = random.Random(1)
     # made-up fragments that resemble personal data
