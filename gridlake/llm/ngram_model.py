@@ -4,8 +4,7 @@ Counting: every training text gives its words and one end mark; words and word
 pairs are counted over the whole corpus.  The counts go into one bit filter: an
 n-gram seen ``c`` times is entered once for each level 1, 2, ... up to
 ``1 + floor(log2 c)``.  Asking for level 1, 2, ... until the filter says no
-gives the level back, now and then one too high, never too low.  Pairs seen
-once are left out: they say no more than a false positive would.
+gives the level back, now and then one too high, never too low.
 
 The filter takes ``BITS_PER_ENTRY`` bits for each entry, at every size.  Up to
 ``MOST_BITS`` it is broadcast whole.  A larger one is cut by hash into sections
@@ -39,7 +38,7 @@ from gridlake.llm.words import Block, alphabet, mix, word_blocks
 from gridlake.plans.workspace import run_folder
 
 BITS_PER_ENTRY = 12
-MOST_BITS = 1 << 31
+MOST_BITS = 1 << 30
 HEAD_WORDS = 1 << 21
 HEAD_COUNT = 4
 PAIR_WEIGHT = 0.2
@@ -150,6 +149,18 @@ def _places(hashes: np.ndarray, level: int | np.ndarray) -> list[np.ndarray]:
     return [((x >> np.uint64(shift)) & np.uint64(_SEGMENT_BITS - 1)).astype(np.int64) for shift in (0, 16, 32, 48)]
 
 
+def _saved_last(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """``df`` saved, where nothing else will run ``df`` again: the disk of its
+    shuffles is free once the table is written."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return saved(df, name, *by)
+    finally:
+        conf.set(key, before)
+
+
 def _filter_parts(counts: DataFrame, parts: int) -> DataFrame:
     """part and bits of a filter that holds every (hash, count); each part is
     made by one task."""
@@ -227,7 +238,7 @@ def _with_levels(texts: DataFrame, made: DataFrame, parts: int, section_parts: i
                                                  ["row", "hashes", "section"])
 
     asked = saved(texts.select("row", "text").mapInArrow(ask, "row long, hashes binary, section long"), "ngram-lookups", "section")
-    made = saved(made.withColumn("section", F.floor(F.col("part") / section_parts)), "ngram-filter", "section")
+    made = _saved_last(made.withColumn("section", F.floor(F.col("part") / section_parts)), "ngram-filter", "section")
     path, schema = run_folder(spark, "ngram-levels"), "row long, section long, levels binary"
     for section in range(-(-parts // section_parts)):
         first = section * section_parts
@@ -260,8 +271,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     spark = docs.sparkSession
     held = F.coalesce(held_out, F.lit(False))
     is_word = F.col("hash").bitwiseAND(F.lit(1)) == 0
-    counts = saved(count_ngrams(docs.where(~held), text).where(is_word | (F.col("count") > 1)
-                                                              | (F.col("hash") == int((_START | _PAIR).view(np.int64)))), "ngram-counts")
+    counts = _saved_last(count_ngrams(docs.where(~held), text), "ngram-counts")
     words = counts.where(is_word)
     level = F.floor(F.log2("count") + 1e-9) + 1
     stats = counts.groupBy(is_word.alias("word"), level.alias("level")).agg(

@@ -131,6 +131,13 @@ def test_filter_in_sections_scores_like_a_whole_one(spark, monkeypatch):
     assert all(cut[key] == pytest.approx(row, rel=1e-9) for key, row in whole.items())
 
 
+def test_pair_seen_once_raises_the_score(spark):
+    texts = spark.createDataFrame([(0, "one red fox ran"), (1, "red fox"), (2, "fox red")], "doc_id long, text string")
+    found = {r.doc_id: r for r in ngram_model.score_texts(texts, F.col("doc_id") > 0).collect()}
+    assert found[1].base_score == pytest.approx(found[2].base_score)
+    assert found[1].score > found[2].score + 0.1
+
+
 def test_personal_data_matches_patterns(docs):
     rng = random.Random(1)
     # made-up fragments that resemble personal data
