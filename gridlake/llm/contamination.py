@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents.
 
 A document contains an item if at least ``CONTAINED`` of the item's different
-five-word shingles occur in it, wherever they are.  Words are compared in
-lower case and without punctuation.
+five-word shingles occur in it, wherever they are.  An item of one to four words
+is a single shingle of its own length.  Words are compared in lower case and
+without punctuation; in scripts without blanks each character is a word.
 
 Search is by MinHash over items partitioned by size.  An item's sketch are its
 smallest shingle hashes, one more than it may miss; a document that contains
@@ -12,8 +13,8 @@ and a document's shingles above and below are never looked up.  Candidates are
 then verified on all shingles of the item.
 
 Items are held in blocks of at most about ``BLOCK_CHARS`` characters, one pass
-over the documents for each.  Items with fewer than five words match nothing;
-NULL and empty texts contain nothing.  Repeated rows are searched row by row.
+over the documents for each.  Items without words match nothing; NULL and empty
+texts contain nothing.  Repeated rows are searched row by row.
 """
 
 from __future__ import annotations
@@ -32,14 +33,15 @@ SHINGLE = 5
 CONTAINED = 0.8
 BLOCK_CHARS = 1 << 25
 
-_WORDS = alphabet(lower=True, letters_only=True)
+_WORDS = alphabet(lower=True, letters_only=True, characters=True)
 
 
 @dataclass(frozen=True)
 class SizePartition:
-    """Items of similar size: sketch hashes in order, the item of each, and
-    how many shingles a document needs to contain the smallest one."""
+    """Items of similar size: words in a shingle, sketch hashes in order, the item
+    of each, and how many shingles a document needs to contain the smallest one."""
 
+    words: int
     sketch: np.ndarray
     item: np.ndarray
     least: int
@@ -55,20 +57,24 @@ class ItemIndex:
 
 def index_items(ids: list, texts: list[str], contained: float = CONTAINED) -> ItemIndex:
     shingles: list[np.ndarray] = []
+    words: list[int] = []
     for block in word_blocks(pa.array(texts, pa.string()), _WORDS):
-        hashes, bounds = block.ngrams(SHINGLE)
-        shingles += [np.unique(hashes[bounds[i] : bounds[i + 1]]) for i in range(block.rows())]
-    by_size: dict[int, list[int]] = {}
+        ngrams = {n: block.ngrams(n) for n in range(1, SHINGLE + 1)}
+        for i, n in enumerate(np.clip(np.diff(block.bounds), 1, SHINGLE).tolist()):
+            hashes, bounds = ngrams[n]
+            shingles.append(np.unique(hashes[bounds[i] : bounds[i + 1]]))
+            words.append(n)
+    by_size: dict[tuple[int, int], list[int]] = {}
     for i, s in enumerate(shingles):
         if len(s):
-            by_size.setdefault(len(s).bit_length(), []).append(i)
+            by_size.setdefault((words[i], len(s).bit_length()), []).append(i)
     partitions = []
-    for members in by_size.values():
+    for (n, _), members in by_size.items():
         sketches = [shingles[i][: len(shingles[i]) - _needed(len(shingles[i]), contained) + 1] for i in members]
         hashes, items = np.concatenate(sketches), np.repeat(members, [len(s) for s in sketches])
         order = np.argsort(hashes, kind="stable")
         least = min(_needed(len(shingles[i]), contained) for i in members)
-        partitions.append(SizePartition(hashes[order], items[order], least))
+        partitions.append(SizePartition(n, hashes[order], items[order], least))
     return ItemIndex(ids, shingles, partitions, contained)
 
 
@@ -78,10 +84,15 @@ def _needed(size: int, contained: float) -> int:
 
 def _matches(block: Block, index: ItemIndex) -> list[tuple[int, int, float]]:
     """(row in block, item, containment) of all items contained in a block's rows."""
-    hashes, bounds = block.ngrams(SHINGLE)
+    return [hit for n in sorted({part.words for part in index.partitions}) for hit in _matches_of(block, index, n)]
+
+
+def _matches_of(block: Block, index: ItemIndex, words: int) -> list[tuple[int, int, float]]:
+    """The matches of the items whose shingles have ``words`` words."""
+    hashes, bounds = block.ngrams(words)
     size = np.diff(bounds)
     pairs = []
-    for part in index.partitions:
+    for part in (p for p in index.partitions if p.words == words):
         low = np.flatnonzero(hashes <= part.sketch[-1])
         low = low[np.repeat(size >= part.least, size)[low]]
         first = np.searchsorted(part.sketch, hashes[low], side="left")

@@ -26,6 +26,10 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240917)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) \
     + np.uint64(1)
+# first character and the one after the last, by turns: scripts written without blanks, and their punctuation
+_UNSPACED = np.array([0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3008, 0x3040, 0x3100, 0x3400, 0x4DC0,
+                      0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
+_WIDE_MARKS = np.array([0x3000, 0x3005, 0x3008, 0x3040, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66])
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 
@@ -50,17 +54,20 @@ class Alphabet:
 
     blank: np.ndarray
     value: np.ndarray
+    characters: bool = False
 
 
-def alphabet(lower: bool = False, letters_only: bool = False) -> Alphabet:
+def alphabet(lower: bool = False, letters_only: bool = False, characters: bool = False) -> Alphabet:
     """``lower`` reads A-Z as a-z; ``letters_only`` also splits at ASCII
-    characters that are neither letters nor digits."""
+    characters that are neither letters nor digits; ``characters`` takes each
+    character of a script without blanks, such as Chinese or Thai, as a word
+    and splits at the wide punctuation of such scripts."""
     codes = np.arange(256)
     blank = np.isin(codes, np.frombuffer(BLANKS, np.uint8))
     if letters_only:
         blank |= (codes < 128) & ~np.array([chr(c).isalnum() for c in codes])
     upper = (codes >= 65) & (codes <= 90)
-    return Alphabet(blank, _BYTE_VALUES[np.where(upper & lower, codes + 32, codes)])
+    return Alphabet(blank, _BYTE_VALUES[np.where(upper & lower, codes + 32, codes)], characters)
 
 
 @dataclass
@@ -118,12 +125,31 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
+def _split_characters(data: np.ndarray, word: np.ndarray, edge: np.ndarray) -> None:
+    """Sets an edge on both sides of each character of a script without blanks
+    and takes wide punctuation out of the words."""
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return
+    size = np.where(data[at] >= 0xF0, 4, 3)
+    code = data[at].astype(np.int64) & np.where(size == 4, 0x07, 0x0F)
+    for k in (1, 2, 3):
+        code = np.where(k < size, code << 6 | data[np.minimum(at + k, len(data) - 1)] & 0x3F, code)
+    alone = np.searchsorted(_UNSPACED, code, side="right") % 2 == 1
+    edge[at[alone]] = edge[(at + size)[alone]] = True
+    marks = at[np.searchsorted(_WIDE_MARKS, code, side="right") % 2 == 1]
+    for k in range(3):
+        word[marks + k] = False
+
+
 def word_blocks(texts: pa.Array, how: Alphabet) -> Iterator[Block]:
     """The hashed words of a text column, block by block."""
     for first, data, offsets in text_blocks(texts):
         word = ~how.blank[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
+        if how.characters:
+            _split_characters(data, word, edge)
         before = np.concatenate([[False], word[:-1]]) if len(data) else word
         after = np.concatenate([word[1:], [False]]) if len(data) else word
         starts = np.flatnonzero(word & (edge[:-1] | ~before))

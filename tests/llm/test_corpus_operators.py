@@ -224,9 +224,20 @@ def test_contamination_matches_brute_force(spark, docs):
     texts = [t for _, t in _distinct(docs)]
     items = [" ".join(texts[5].split()[3:40]), " ".join(texts[-1].split()[9000:9030]).upper(), "one", None, "nowhere in any of the documents at all"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    grams = lambda t: {tuple(w[i : i + 5]) for w in [re.findall(r"[a-z0-9]+", (t or "").lower())] for i in range(len(w) - 4)}
-    expected = {(k, i) for k, t in _distinct(docs) for i, item in enumerate(items)
-                if grams(item) and len(grams(item) & grams(t)) >= 0.8 * len(grams(item))}
+    words = lambda t: re.findall(r"[a-z0-9]+", (t or "").lower())
+    grams = lambda t, n: {tuple(w[i : i + n]) for w in [words(t)] for i in range(len(w) - n + 1)} if n else set()
+    size = [min(len(words(item)), 5) for item in items]
+    own = [grams(item, n) for item, n in zip(items, size, strict=True)]
+    expected = {(k, i) for k, t in _distinct(docs) for i in range(len(items))
+                if own[i] and len(own[i] & grams(t, size[i])) >= 0.8 * len(own[i])}
     found = contamination.find_contamination(docs, bench)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) >= 2
     assert contamination.drop_contaminated(docs, bench).where(F.col("doc_id").isin([k for k, _ in expected])).count() == 0
+
+
+def test_contamination_by_short_items_and_scripts_without_blanks(spark):
+    texts = ["We saw the Blue, whale today", "the whale is blue", "他说：今天天气很好，我们去公园散步吧。然后回家", "今天我们回家", "x 𠀀𠀁 y"]
+    items = ["blue whale", "今天天气很好，我们去公园散步", "散步", "𠀁", "...", "。"]
+    found = contamination.find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(0, 0, 1.0), (2, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)}
