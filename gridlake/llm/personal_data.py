@@ -73,6 +73,17 @@ def _iban_valid(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _iban_length(text: str) -> int:
+    """How far the IBAN at the start of ``text`` reaches, 0 if there is none.
+    Words in capitals may follow it, so each blank can be its end."""
+    end = len(text)
+    while len(text[:end].replace(" ", "")) >= 15:
+        if _iban_valid(text[:end]):
+            return end
+        end = max(text.rfind(" ", 0, end), 0)
+    return 0
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of one text as (kind, start, end), by kind in the order of
     ``KINDS``, then by start; spans of one kind never overlap."""
@@ -115,9 +126,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 spans["login"].append(m.span())
         elif last >= read[anchor]:
             parser = _IBAN if anchor == "iban" else _SECRET
-            if (m := parser.match(text, last + 1)) and (anchor == "secret" or _iban_valid(m[1])):
-                read[anchor] = m.end(1)
-                spans[anchor].append(m.span(1))
+            if (m := parser.match(text, last + 1)) and (length := len(m[1]) if anchor == "secret" else _iban_length(m[1])):
+                read[anchor] = m.start(1) + length
+                spans[anchor].append((m.start(1), read[anchor]))
     return [(kind, *span) for kind in KINDS for span in spans[kind]]
 
 

@@ -153,6 +153,14 @@ def test_personal_data_matches_patterns(docs):
     assert {r.base_sha256 for r in personal_data.scan_personal_data(docs).where("doc_id < 60").collect()} == {nothing}
 
 
+def test_iban_ends_before_words_in_capitals():
+    # a made-up payment line with the usual example number
+    for number in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"):
+        for rest in ("", " BIC COBADEFFXXX", " BIC: X", " AN ACME", ", paid"):
+            assert personal_data.mask(f"IBAN: {number}{rest}") == f"IBAN: <IBAN>{rest}"
+    assert personal_data.mask("IBAN: DE88 3704 0044 0532 0130 00 BIC") == "IBAN: DE88 3704 0044 0532 0130 00 BIC"
+
+
 def test_mix_reaches_targets(docs, empty):
     plan = mixing.plan_mix(docs)
     rows = plan.collect()
