@@ -3,10 +3,13 @@ returns a DataFrame over the whole of its table."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.contamination import find_contamination
+from gridlake.llm.exact_copies import find_copies, normalised
 from gridlake.llm.language import identify_languages, train_on
 from gridlake.llm.license_rules import scan_licenses
 from gridlake.llm.mixing import plan_mix
@@ -15,7 +18,10 @@ from gridlake.llm.ngram_model import score_texts
 from gridlake.llm.personal_data import scan_personal_data
 from gridlake.llm.repeated_passages import drop_repeats
 from gridlake.llm.similar_documents import link_documents
+from gridlake.llm.tables import saved
+from gridlake.llm.target_sampling import draw_like
 from gridlake.llm.url_reputation import judge_urls
+from gridlake.llm.vector_codes import encode_vectors
 from gridlake.sources.tables import read_table
 
 URL_RULES = {
@@ -89,3 +95,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix at target source weights."""
     return plan_mix(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte product code for every embedding, with its error alone and
+    summed over its label."""
+    coded, codebooks = encode_vectors(read_table(spark, folder, "embeddings"), keep=("vec_id", "label"))
+    coded = saved(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label.hint("rebalance"), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")))).alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for each text, blanks apart."""
+    digest = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
+    return find_copies(read_table(spark, folder, "documents"), keep=("doc_id", digest)).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    return draw_like(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
