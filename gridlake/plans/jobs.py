@@ -631,3 +631,31 @@ def stream_apply_contract_changes(spark: SparkSession, root: str) -> DataFrame:
     stream_apply_changes(spark, read_landing(spark, root, "contract"), source, f"{folder}/state",
                          f"{folder}/_checkpoint", file_glob=glob)
     return read_current_state(spark, f"{folder}/state")
+
+
+def _stream_of(spark: SparkSession, root: str, name: str):
+    from gridlake.streaming.attributes import Source
+
+    return Source(*stream_source(spark, root, name))
+
+
+def stream_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps the attribute table current while contract changes, bills and
+    payments stream in; returns the stored table."""
+    from gridlake.streaming import attributes as stream
+
+    folder = run_folder(spark, "stream-attributes")
+    t = read_conformed_tables(spark, root, ["business_partner", "supplier_switch"])
+    stream.stream_customer_attributes(spark, t["business_partner"], read_landing(spark, root, "contract"), t["supplier_switch"],
+                                      *(_stream_of(spark, root, n) for n in ("contract_changes", "billing", "payment")), folder)
+    return stream.read_customer_attributes(spark, folder)
+
+
+def stream_overdue_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Raises and withdraws alerts for unpaid bills while bills and payments
+    stream in; returns the alerts that stand."""
+    from gridlake.streaming import alerts as stream
+
+    folder = run_folder(spark, "overdue-alerts")
+    stream.stream_overdue_alerts(spark, _stream_of(spark, root, "billing"), _stream_of(spark, root, "payment"), folder, AS_OF)
+    return stream.read_overdue_alerts(spark, folder)

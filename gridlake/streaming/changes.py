@@ -24,6 +24,7 @@ from gridlake.operators.changes import (
 from gridlake.plans.lake import land_table
 from gridlake.schemas import CHANGE_COLUMNS, LANDING_SCHEMAS
 from gridlake.sources.files import CSV_READ_OPTIONS, LANDING_WRITE_OPTIONS
+from gridlake.streaming.layers import complete_layers, layer_folder
 
 # Layout of a landed contract change record: the change columns, then the contract row.
 CONTRACT_CHANGE_SCHEMA = CHANGE_COLUMNS + ", " + LANDING_SCHEMAS["contract"]
@@ -35,8 +36,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _change_source(spark: SparkSession, source: str, schema: str, fmt: str, file_glob: str | None,
-                   max_files_per_trigger: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, schema: str, fmt: str, file_glob: str | None,
+                max_files_per_trigger: int | None) -> DataFrame:
+    """The files of a folder as a stream, in arrival order."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -45,7 +47,8 @@ def _change_source(spark: SparkSession, source: str, schema: str, fmt: str, file
     return reader.format(fmt).load(source)
 
 
-def _run(query, until_done: bool):
+def run_stream(query, until_done: bool):
+    """Waits for a stream that ends by itself; returns the query."""
     if until_done:
         query.awaitTermination()
     return query
@@ -63,7 +66,7 @@ def stream_changes_to_landing(spark: SparkSession, snapshot: DataFrame, source:
         land_table(snapshot.select(F.lit(None).cast("string").alias("op"), F.lit(None).cast("bigint").alias("seq"),
                                    F.lit(None).cast("timestamp").alias("commit_ts"), *snapshot.columns),
                    f"{landing}/full")
-    changes = _change_source(spark, source, CONTRACT_CHANGE_SCHEMA, fmt, file_glob, max_files_per_trigger)
+    changes = file_stream(spark, source, CONTRACT_CHANGE_SCHEMA, fmt, file_glob, max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         land_table(batch, f"{landing}/changes/batch={batch_id}")
@@ -71,7 +74,7 @@ def stream_changes_to_landing(spark: SparkSession, snapshot: DataFrame, source:
     writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     if until_done:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), until_done)
+    return run_stream(writer.start(), until_done)
 
 
 def read_landed_changes(spark: SparkSession, landing: str) -> DataFrame:
@@ -88,34 +91,16 @@ def read_landed_changes(spark: SparkSession, landing: str) -> DataFrame:
 # follows its size, not the table's; every ``compact_every`` batches the
 # winners are written out again so reads stay short.
 
-def _folder(state: str, kind: str, n: int) -> str:
-    return f"{state}/{kind}={n:012d}"
-
-
-def _complete(spark: SparkSession, state: str, kind: str) -> list[int]:
-    """Numbers of the complete ``kind=<n>`` folders under ``state``, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(kind + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
 
 def _versions_through(spark: SparkSession, state: str, last_batch: int | None,
                       columns: Sequence[str]) -> DataFrame:
     """Every stored version needed to know the state after ``last_batch``
     (all batches when None): the latest compaction not after it, then the
     batches from that compaction on."""
-    compactions = [c for c in _complete(spark, state, "compact") if last_batch is None or c <= last_batch + 1]
+    compactions = [c for c in complete_layers(spark, state, "compact") if last_batch is None or c <= last_batch + 1]
     base = compactions[-1]
-    batches = [b for b in _complete(spark, state, "batch") if b >= base and (last_batch is None or b <= last_batch)]
-    paths = [_folder(state, "compact", base)] + [_folder(state, "batch", b) for b in batches]
+    batches = [b for b in complete_layers(spark, state, "batch") if b >= base and (last_batch is None or b <= last_batch)]
+    paths = [layer_folder(state, "compact", base)] + [layer_folder(state, "batch", b) for b in batches]
     return spark.read.parquet(*paths).select("op", "seq", *columns)
 
 
@@ -132,22 +117,22 @@ def stream_apply_changes(spark: SparkSession, snapshot: DataFrame, source: str,
     by its batch id (a rerun after a failure replaces it); every
     ``compact_every`` batches the winners are compacted.  Restarting at any
     point reaches the same state."""
-    if not _complete(spark, state, "compact"):
+    if not complete_layers(spark, state, "compact"):
         full_load = snapshot.select(F.lit("I").alias("op"), F.lit(0).cast("bigint").alias("seq"), *columns)
-        latest_of(full_load, keys, columns, tie_order).write.mode("overwrite").parquet(_folder(state, "compact", 0))
-    changes = _change_source(spark, source, CONTRACT_CHANGE_SCHEMA, fmt, file_glob, max_files_per_trigger)
+        latest_of(full_load, keys, columns, tie_order).write.mode("overwrite").parquet(layer_folder(state, "compact", 0))
+    changes = file_stream(spark, source, CONTRACT_CHANGE_SCHEMA, fmt, file_glob, max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.select("op", F.col("seq").cast("bigint").alias("seq"), *columns) \
-            .write.mode("overwrite").parquet(_folder(state, "batch", batch_id))
+            .write.mode("overwrite").parquet(layer_folder(state, "batch", batch_id))
         if (batch_id + 1) % compact_every == 0:
             winners = latest_of(_versions_through(spark, state, batch_id, columns), keys, columns, tie_order)
-            winners.write.mode("overwrite").parquet(_folder(state, "compact", batch_id + 1))
+            winners.write.mode("overwrite").parquet(layer_folder(state, "compact", batch_id + 1))
 
     writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     if until_done:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), until_done)
+    return run_stream(writer.start(), until_done)
 
 
 def read_current_state(spark: SparkSession, state: str, keys: Sequence[str] = ("contract_no",),
