@@ -8,11 +8,12 @@ before they meet the bill-sized tables, so a join never multiplies bills.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.dates import as_date
 from gridlake.functions.parse import normalise_label
+from gridlake.operators.running import with_total_before
 from gridlake.operators.sizing import broadcast_if_small
 
 BILL_COLUMNS = [
@@ -180,28 +181,10 @@ def billing_reconciliation(billing: DataFrame, consumption: DataFrame) -> DataFr
 def order_by_date(df: DataFrame, key: str, date_col: str, id_col: str, position: str = "position",
                   tie_breakers: tuple[str, ...] = ()) -> DataFrame:
     """Numbers each key's rows by date (NULL dates last), then id, from 1.
-
-    A single window partitioned by the key would put a customer holding a
-    large share of the rows into one task.  Instead the rows are counted per
-    (key, date); a running sum over those small counts gives each day's
-    offset, and the final numbering is a window over (key, date), so a busy
-    customer is spread over as many tasks as it has dates.  Rows equal in
-    date and id are ordered by ``tie_breakers``.  The join and the
-    final window share one hash partitioning, so they cost one shuffle."""
-    parts = [
-        F.col(key).isNull().alias("_kn"),
-        F.coalesce(F.col(key).cast("bigint"), F.lit(0).cast("bigint")).alias("_k"),
-        F.coalesce(F.unix_date(F.col(date_col)).cast("bigint"), F.lit(2**62)).alias("_d"),
-    ]
-    marked = df.select("*", *parts)
-    per_day = marked.groupBy("_kn", "_k", "_d").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_kn", "_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("_kn", "_k", "_d", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    joined = marked.join(offsets, ["_kn", "_k", "_d"], "inner")
-    within = Window.partitionBy("_kn", "_k", "_d").orderBy(
-        *[F.col(c).asc_nulls_last() for c in (id_col, *tie_breakers)])
-    numbered = joined.withColumn(position, (F.col("_offset") + F.row_number().over(within)).cast("int"))
-    return numbered.select(*df.columns, position)
+    Rows equal in date and id are ordered by ``tie_breakers``.  A busy
+    customer is spread over many tasks, its undated rows too."""
+    before = with_total_before(df, [key], [date_col], id_col, list(tie_breakers), F.lit(1), "_before")
+    return before.select(*df.columns, (F.col("_before") + 1).cast("int").alias(position))
 
 
 def schedule_gaps(contract: DataFrame, billing: DataFrame, as_of) -> DataFrame:

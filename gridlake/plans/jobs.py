@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridlake.operators import active
 from gridlake.operators import activities as act
 from gridlake.operators import attributes as attr
 from gridlake.operators import billing as bil
@@ -23,6 +24,7 @@ from gridlake.operators import generate as gen
 from gridlake.operators import graph
 from gridlake.operators import quality as qual
 from gridlake.operators import segments as seg
+from gridlake.operators import settlement, survival, versions
 from gridlake.operators import conform as cf
 from gridlake.operators.conform import conform
 from gridlake.plans import lake
@@ -659,3 +661,36 @@ def stream_overdue_alerts(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "overdue-alerts")
     stream.stream_overdue_alerts(spark, _stream_of(spark, root, "billing"), _stream_of(spark, root, "payment"), folder, AS_OF)
     return stream.read_overdue_alerts(spark, folder)
+
+
+# ---------------------------------------------------------------- settlement, contract versions, retention
+
+
+def allocate_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Which payment or credit note paid which bill, oldest first, and what is open."""
+    return settlement.allocate_payments(read_landing(spark, root, "billing"), read_landing(spark, root, "payment"))
+
+
+def bill_by_contract_version(spark: SparkSession, root: str) -> DataFrame:
+    """Bills every meter reading under the contract terms valid on its day."""
+    t = read_conformed_tables(spark, root, ["consumption_monthly", "business_partner"])
+    return versions.bill_by_contract_version(t["consumption_monthly"], read_landing(spark, root, "contract"),
+                                             read_table(spark, root, "contract_changes"), t["business_partner"],
+                                             read_table(spark, root, "customer_profiles"))
+
+
+def time_to_switch_by_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of contracts not yet switched after each length of time, per profile."""
+    t = read_conformed_tables(spark, root, ["contract", "business_partner", "supplier_switch"])
+    return survival.time_to_switch(t["contract"], t["business_partner"], t["supplier_switch"], read_table(spark, root, "customer_profiles"), AS_OF)
+
+
+ACTIVE_LENGTHS = [7, 30, 90]
+
+
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Stores one sketch of active customers per day, then counts the last 7,
+    30 and 90 days before every day of 2015 to 2024 from the stored sketches."""
+    path = run_folder(spark, "active-customers") + "/daily"
+    write_parquet_overwrite(active.daily_sketches(customer_timeline(spark, root)), path)
+    return active.active_customers(spark.read.parquet(path), "2015-01-01", f"{LAST_FULL_YEAR}-12-31", ACTIVE_LENGTHS)
