@@ -18,6 +18,7 @@ from gridlake.operators import attributes as attr
 from gridlake.operators import billing as bil
 from gridlake.operators import calibration as cal
 from gridlake.operators import changes as chg
+from gridlake.operators import churn, communities
 from gridlake.operators import documents
 from gridlake.operators import explore as exp
 from gridlake.operators import generate as gen
@@ -694,3 +695,17 @@ def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "active-customers") + "/daily"
     write_parquet_overwrite(active.daily_sketches(customer_timeline(spark, root)), path)
     return active.active_customers(spark.read.parquet(path), "2015-01-01", f"{LAST_FULL_YEAR}-12-31", ACTIVE_LENGTHS)
+
+
+RISK_CUTOFF = "2024-01-01"
+
+
+def switch_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each contract running on the cutoff switches supplier within a year."""
+    t = read_conformed_tables(spark, root, ["contract", "business_partner", "supplier_switch", "consumption_monthly"])
+    return churn.switch_risk(t["contract"], t["business_partner"], t["supplier_switch"], t["consumption_monthly"], RISK_CUTOFF)
+
+
+def customer_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of closely linked customers, places and age groups."""
+    return communities.customer_communities(read_conformed(spark, root, "business_partner"), AS_OF)
