@@ -7,9 +7,11 @@ n-gram seen ``c`` times is entered once for each level 1, 2, ... up to
 gives the level back, now and then one too high, never too low.
 
 The filter takes ``BITS_PER_ENTRY`` bits for each entry, at every size.  Up to
-``MOST_BITS`` it is broadcast whole.  A larger one is cut by hash into sections
-of that size: every row's n-grams are written out by section, each section is
-broadcast in turn to answer its own, and the answers meet their rows again.
+``MOST_BITS`` it is broadcast whole.  A larger one stays on the executors, cut by
+hash into parts of half a megabyte.  Texts are then taken in blocks of about
+``BLOCK_TEXT`` bytes: the different n-grams of a block are sent to the parts that
+know them, and the levels found go back to the block's texts.  What this writes
+grows with the different n-grams of a block, not with all words.
 
 Scoring: P(w | v) = PAIR_WEIGHT * c(v w) / c(v) + (1 - PAIR_WEIGHT) * P(w)
 with P(w) = (c(w) + 1) / (N + V + 1), all counts from the filter.
@@ -35,10 +37,10 @@ from pyspark.sql.types import ArrayType, LongType
 
 from gridlake.llm.tables import saved
 from gridlake.llm.words import Block, alphabet, mix, word_blocks
-from gridlake.plans.workspace import run_folder
 
 BITS_PER_ENTRY = 12
 MOST_BITS = 1 << 30
+BLOCK_TEXT = 1 << 26
 HEAD_WORDS = 1 << 21
 HEAD_COUNT = 4
 PAIR_WEIGHT = 0.2
@@ -46,7 +48,7 @@ PAIR_WEIGHT = 0.2
 _SEGMENT_BITS = 1 << 16
 _SEGMENTS_PER_PART = 64
 _PARTS_PER_TASK = 8
-_LOOKUPS = 1 << 18
+_LOOKUPS = 1 << 10
 _WORDS = alphabet(lower=True)
 # the lowest bit of a hash tells words (0) from pairs (1)
 _PAIR = np.uint64(1)
@@ -188,79 +190,102 @@ def _filter_parts(counts: DataFrame, parts: int) -> DataFrame:
     return counts.repartition(-(-parts // _PARTS_PER_TASK), part).mapInArrow(enter, "part long, bits binary")
 
 
-def _collected(made: DataFrame, parts: int, first: int, end: int) -> CountFilter:
-    """The filter of the parts ``first .. end - 1``, of ``parts`` in all."""
+def _collected(made: DataFrame, parts: int) -> CountFilter:
+    """The whole filter."""
     size = _SEGMENT_BITS * _SEGMENTS_PER_PART // 8
-    whole = np.zeros((end - first) * size, np.uint8)
+    whole = np.zeros(parts * size, np.uint8)
     for row in made.collect():
-        at = (row["part"] - first) * size
-        whole[at : at + size] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(whole, parts * _SEGMENTS_PER_PART, first * _SEGMENTS_PER_PART)
-
-
-def _asked(tokens: np.ndarray, before: np.ndarray, bounds: np.ndarray, segments: int,
-           section_segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The different n-grams of each row as hash, row and section, in the order
-    of row, section and hash; and the place among them of each row's start,
-    then of each token, then of each pair."""
-    rows = np.arange(len(bounds) - 1)
-    of_token = np.repeat(rows, np.diff(bounds))
-    hashes = np.concatenate([np.full(len(rows), _START | _PAIR), tokens, _pairs(tokens, before)])
-    row = np.concatenate([rows, of_token, of_token])
-    section = _segment(hashes, segments) // section_segments
-    order = np.lexsort((hashes, section, row))
-    hashes, row, section = hashes[order], row[order], section[order]
-    new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new) - 1
-    return hashes[new], row[new], section[new], place
+        whole[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+    return CountFilter(whole, parts * _SEGMENTS_PER_PART)
+
+
+@dataclass(frozen=True)
+class Answers:
+    """The levels found for the different n-grams of a block of texts."""
+
+    hashes: np.ndarray
+    found: np.ndarray
+
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        return self.found[np.searchsorted(self.hashes, hashes)]
+
+
+def _ask(rows: DataFrame, parts: int) -> DataFrame:
+    """The different n-grams of every block, by the part of the filter that
+    knows them: part, block and hashes."""
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def questions(hashes: np.ndarray, block: int) -> Iterator[pa.RecordBatch]:
+            part = _segment(hashes, parts * _SEGMENTS_PER_PART) // _SEGMENTS_PER_PART
+            order = np.argsort(part, kind="stable")
+            hashes, part = hashes[order], part[order]
+            starts = np.searchsorted(part, np.unique(part))
+            cuts = np.unique(np.concatenate([starts, *(np.arange(a, b, _LOOKUPS) for a, b in zip(starts, [*starts[1:], len(part)], strict=True))]))
+            for at in range(0, len(cuts), 4096):
+                first = cuts[at : at + 4096]
+                end = np.append(first, cuts[at + 4096] if at + 4096 < len(cuts) else len(hashes))
+                yield pa.RecordBatch.from_arrays([pa.array(part[first]), pa.array(np.full(len(first), block)),
+                                                  _packed(hashes[end[0] : end[-1]], end - end[0])], ["part", "block", "hashes"])
+
+        seen, waiting, last = [np.array([_START | _PAIR])], 0, None
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            for a, b in _equal_runs(numbers):
+                if last is not None and numbers[a] != last:
+                    yield from questions(np.unique(np.concatenate(seen)), last)
+                    seen, waiting = [np.array([_START | _PAIR])], 0
+                last = int(numbers[a])
+                for block in word_blocks(batch.column(1).slice(a, b - a), _WORDS):
+                    tokens, before, _ = _tokens(block)
+                    seen += [np.unique(tokens), np.unique(_pairs(tokens, before))]
+                    waiting += len(seen[-1]) + len(seen[-2])
+                    if waiting > 2 * len(seen[0]) + (1 << 22):
+                        seen, waiting = [np.unique(np.concatenate(seen))], 0
+        if last is not None:
+            yield from questions(np.unique(np.concatenate(seen)), last)
+
+    return _by_block(rows.select("block", "text")).mapInArrow(different, "part long, block long, hashes binary")
+
+
+def _equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of the runs of equal values."""
+    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return zip([0, *cuts] if len(values) else [], [*cuts, len(values)], strict=len(values) > 0)
+
+
+def _by_block(rows: DataFrame, *then: str) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", *then)
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each run ``bounds[i]:bounds[i + 1]`` of ``values``."""
     ends = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _with_levels(texts: DataFrame, made: DataFrame, parts: int, section_parts: int) -> DataFrame:
-    """``texts`` (kept, text, row) with the levels of each row's n-grams in the
-    order of ``_asked``, looked up in one section of the filter after another."""
-    spark = texts.sparkSession
-    segments, section_segments = parts * _SEGMENTS_PER_PART, section_parts * _SEGMENTS_PER_PART
+def _answer(asked: DataFrame, made: DataFrame, parts: int) -> DataFrame:
+    """block, hashes and levels of all that was asked.  A part of the filter
+    comes before its questions."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, own = None, -1
         for batch in batches:
-            for block in word_blocks(batch.column(1), _WORDS):
-                hashes, row, section, _ = _asked(*_tokens(block), segments, section_segments)
-                first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (section[1:] != section[:-1])]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(block.first + row[first])),
-                                                  _packed(hashes, np.append(first, len(hashes))), pa.array(section[first])],
-                                                 ["row", "hashes", "section"])
-
-    asked = saved(texts.select("row", "text").mapInArrow(ask, "row long, hashes binary, section long"), "ngram-lookups", "section")
-    made = _saved_last(made.withColumn("section", F.floor(F.col("part") / section_parts)), "ngram-filter", "section")
-    path, schema = run_folder(spark, "ngram-levels"), "row long, section long, levels binary"
-    for section in range(-(-parts // section_parts)):
-        first = section * section_parts
-        shared = spark.sparkContext.broadcast(
-            _collected(made.where(F.col("section") == section), parts, first, min(first + section_parts, parts)))
-
-        def answer(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                wanted = batch.column(2).to_pylist()
-                hashes = np.frombuffer(b"".join(wanted), np.uint64)
-                levels = [shared.value.levels(hashes[at : at + _LOOKUPS]) for at in range(0, len(hashes), _LOOKUPS)]
-                bounds = np.cumsum([0, *(len(w) // 8 for w in wanted)])
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
-                                                  _packed(np.concatenate([*levels, []]).astype(np.uint8), bounds)],
-                                                 ["row", "section", "levels"])
-
-        asked.where(F.col("section") == section).select("row", "section", "hashes").mapInArrow(answer, schema) \
-            .write.mode("append").parquet(path)
-        shared.destroy()
-    levels = spark.read.schema(schema).parquet(path).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("section", "levels")))["levels"].alias("levels"))
-    return texts.join(levels, "row").select("kept", "text", "levels")
+            levels = []
+            for part, bits, hashes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(3), strict=True):
+                if bits.is_valid:
+                    known, own = CountFilter(np.frombuffer(bits.as_buffer(), np.uint8).copy(), parts * _SEGMENTS_PER_PART, part * _SEGMENTS_PER_PART), part
+                    continue
+                wanted = np.frombuffer(hashes.as_buffer(), np.uint64)
+                levels.append((known.levels(wanted) if own == part else np.zeros(len(wanted))).astype(np.uint8))
+            questions = batch.filter(batch.column(3).is_valid())
+            bounds = np.cumsum([0, *(len(x) for x in levels)])
+            yield pa.RecordBatch.from_arrays([questions.column(2), questions.column(3), _packed(np.concatenate([*levels, np.zeros(0, np.uint8)]), bounds)],
+                                             ["block", "hashes", "levels"])
+
+    rows = made.select("part", "bits", F.lit(None).cast("long").alias("block"), F.lit(None).cast("binary").alias("hashes")).unionByName(
+        asked.withColumn("bits", F.lit(None).cast("binary")))
+    return rows.repartition("part").sortWithinPartitions("part", F.col("block").asc_nulls_first()).mapInArrow(
+        look_up, "block long, hashes binary, levels binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id",
@@ -288,53 +313,73 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     head = words.where(F.col("count") >= float(least)).toArrow()
     order = np.argsort(hashes := head["hash"].to_numpy().view(np.uint64))
     part_bits = _SEGMENT_BITS * _SEGMENTS_PER_PART
-    parts, section_parts = max(1, -(-entries * BITS_PER_ENTRY // part_bits)), max(1, MOST_BITS // part_bits)
-    made, whole = _filter_parts(counts, parts), parts <= section_parts
-    shared = spark.sparkContext.broadcast((_collected(made, parts, 0, parts) if whole else None,
-                                           hashes[order], head["count"].to_numpy()[order]))
+    parts = max(1, -(-entries * BITS_PER_ENTRY // part_bits))
+    made, whole = _filter_parts(counts, parts), parts * part_bits <= max(MOST_BITS, part_bits)
+    shared = spark.sparkContext.broadcast((_collected(made, parts) if whole else None, hashes[order], head["count"].to_numpy()[order]))
     norm = float(total + vocabulary + 1)
 
+    def scores(kept: pa.Array, texts: pa.Array, known: CountFilter | Answers) -> Iterator[pa.RecordBatch]:
+        _, head_hashes, head_counts = shared.value
+        for block in word_blocks(texts, _WORDS):
+            tokens, before, bounds = _tokens(block)
+            starts = bounds[:-1]
+            different, which = np.unique(tokens, return_inverse=True)
+            at = np.minimum(np.searchsorted(head_hashes, different), max(len(head_hashes) - 1, 0))
+            exact = np.where(head_hashes[at] == different, head_counts[at], 0) if len(head_hashes) else np.zeros(len(different), int)
+            of_start = _LEVEL_COUNT[known.levels(np.array([_START | _PAIR]))[0]]
+            count, pair = _LEVEL_COUNT[known.levels(different)][which], known.levels(_pairs(tokens, before))
+            context = np.concatenate([[of_start], count[:-1]])
+            context[starts] = of_start
+            pair = np.minimum(_LEVEL_COUNT[pair], context)
+            chance = PAIR_WEIGHT * pair / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * (count + 1) / norm
+            seen = exact[which]
+            open_ = seen == 0
+            yield pa.RecordBatch.from_arrays([
+                kept.slice(block.first, block.rows()),
+                pa.array(np.diff(bounds)),
+                pa.array(np.add.reduceat((~open_).astype(np.int64), starts)),
+                pa.array(np.add.reduceat(np.log10(seen + 1.0), starts)),
+                pa.array(np.add.reduceat(np.log10(chance), starts)),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(open_)])[bounds].astype(np.int32)),
+                                         pa.array(tokens[open_].view(np.int64))),
+            ], ["kept", "n_tokens", "n_known", "base", "score", "rare"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filter_, head_hashes, head_counts = shared.value
         for batch in batches:
-            for block in word_blocks(batch.column(1), _WORDS):
-                tokens, before, bounds = _tokens(block)
-                starts = bounds[:-1]
-                different, which = np.unique(tokens, return_inverse=True)
-                at = np.minimum(np.searchsorted(head_hashes, different), max(len(head_hashes) - 1, 0))
-                exact = np.where(head_hashes[at] == different, head_counts[at], 0) if len(head_hashes) else np.zeros(len(different), int)
-                if whole:
-                    of_start = filter_.levels(np.array([_START | _PAIR]))
-                    count, pair = filter_.levels(different)[which], filter_.levels(_pairs(tokens, before))
-                else:
-                    levels = batch.column(2).slice(block.first, block.rows()).flatten().to_pylist()
-                    place = _asked(tokens, before, bounds, parts * _SEGMENTS_PER_PART, section_parts * _SEGMENTS_PER_PART)[3]
-                    of_start, count, pair = np.split(np.frombuffer(b"".join(levels), np.uint8)[place],
-                                                     [len(starts), len(starts) + len(tokens)])
-                of_start, count = _LEVEL_COUNT[of_start[0]], _LEVEL_COUNT[count]
-                context = np.concatenate([[of_start], count[:-1]])
-                context[starts] = of_start
-                pair = np.minimum(_LEVEL_COUNT[pair], context)
-                chance = PAIR_WEIGHT * pair / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * (count + 1) / norm
-                known = exact[which]
-                open_ = known == 0
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, block.rows()),
-                    pa.array(np.diff(bounds)),
-                    pa.array(np.add.reduceat((~open_).astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(np.log10(known + 1.0), starts)),
-                    pa.array(np.add.reduceat(np.log10(chance), starts)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(open_)])[bounds].astype(np.int32)),
-                                             pa.array(tokens[open_].view(np.int64))),
-                ], ["kept", "n_tokens", "n_known", "base", "score", "rare"])
+            yield from scores(batch.column(0), batch.column(1), shared.value[0])
+
+    def score_answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A block's answers come before its texts."""
+        hashes, levels, known, last = [], [], None, None
+        for batch in batches:
+            for a, b in _equal_runs(batch.column(0).to_numpy()):
+                rows = batch.slice(a, b - a)
+                if rows.column(0)[0].as_py() != last:
+                    hashes, levels, known, last = [], [], None, rows.column(0)[0].as_py()
+                answers = rows.filter(rows.column(3).is_valid())
+                hashes += answers.column(3).to_pylist()
+                levels += answers.column(4).to_pylist()
+                texts = rows.filter(rows.column(3).is_null())
+                if texts.num_rows:
+                    if known is None:
+                        found = np.frombuffer(b"".join(hashes), np.uint64)
+                        order = np.argsort(found)
+                        known, hashes, levels = Answers(found[order], np.frombuffer(b"".join(levels), np.uint8)[order]), [], []
+                    yield from scores(texts.column(1), texts.column(2), known)
 
     rows = docs.select(F.struct(F.col(key).alias("key"), held.alias("held_out")).alias("kept"), F.col(text).alias("text"))
     schema = rows.select("kept").schema.add("n_tokens", "long").add("n_known", "long").add("base", "double") \
         .add("score", "double").add("rare", ArrayType(LongType()))
-    if not whole:
-        texts = saved(rows.withColumn("row", F.monotonically_increasing_id()), "ngram-texts")
-        rows = _with_levels(texts, made, parts, section_parts)
-    scored = saved(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
+    if whole:
+        scored = rows.mapInArrow(score, schema)
+    else:
+        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        blocked = rows.select(F.pmod(F.xxhash64("kept", "text"), F.lit(size // BLOCK_TEXT + 1)).alias("block"), "kept", "text")
+        answers = _saved_last(_answer(_saved_last(_ask(blocked, parts), "ngram-questions"), made, parts), "ngram-answers")
+        both = blocked.withColumns({"hashes": F.lit(None).cast("binary"), "levels": F.lit(None).cast("binary")}).unionByName(
+            answers, allowMissingColumns=True)
+        scored = _by_block(both.withColumn("later", F.col("hashes").isNull()), "later").drop("later").mapInArrow(score_answered, schema)
+    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
     rare = scored.select("row", F.explode("rare").alias("hash")).join(
         words.where(F.col("count") < float(least)), "hash").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_base"))
