@@ -10,8 +10,7 @@ The filter takes ``BITS_PER_ENTRY`` bits for each entry, at every size.  Up to
 ``MOST_BITS`` it is broadcast whole.  A larger one stays on the executors, cut by
 hash into parts of half a megabyte.  Texts are then taken in blocks of about
 ``BLOCK_TEXT`` bytes: the different n-grams of a block are sent to the parts that
-know them, and the levels found go back to the block's texts.  What this writes
-grows with the different n-grams of a block, not with all words.
+know them, and one byte for each comes back to the block's texts.
 
 Scoring: P(w | v) = PAIR_WEIGHT * c(v w) / c(v) + (1 - PAIR_WEIGHT) * P(w)
 with P(w) = (c(w) + 1) / (N + V + 1), all counts from the filter.
@@ -40,7 +39,7 @@ from gridlake.llm.words import Block, alphabet, mix, word_blocks
 
 BITS_PER_ENTRY = 12
 MOST_BITS = 1 << 30
-BLOCK_TEXT = 1 << 26
+BLOCK_TEXT = 1 << 24
 HEAD_WORDS = 1 << 21
 HEAD_COUNT = 4
 PAIR_WEIGHT = 0.2
@@ -207,50 +206,41 @@ class Answers:
     found: np.ndarray
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
-        return self.found[np.searchsorted(self.hashes, hashes)]
-
-
-def _ask(rows: DataFrame, parts: int) -> DataFrame:
-    """The different n-grams of every block, by the part of the filter that
-    knows them: part, block and hashes."""
-
-    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def questions(hashes: np.ndarray, block: int) -> Iterator[pa.RecordBatch]:
-            part = _segment(hashes, parts * _SEGMENTS_PER_PART) // _SEGMENTS_PER_PART
-            order = np.argsort(part, kind="stable")
-            hashes, part = hashes[order], part[order]
-            starts = np.searchsorted(part, np.unique(part))
-            cuts = np.unique(np.concatenate([starts, *(np.arange(a, b, _LOOKUPS) for a, b in zip(starts, [*starts[1:], len(part)], strict=True))]))
-            for at in range(0, len(cuts), 4096):
-                first = cuts[at : at + 4096]
-                end = np.append(first, cuts[at + 4096] if at + 4096 < len(cuts) else len(hashes))
-                yield pa.RecordBatch.from_arrays([pa.array(part[first]), pa.array(np.full(len(first), block)),
-                                                  _packed(hashes[end[0] : end[-1]], end - end[0])], ["part", "block", "hashes"])
-
-        seen, waiting, last = [np.array([_START | _PAIR])], 0, None
-        for batch in batches:
-            numbers = batch.column(0).to_numpy()
-            for a, b in _equal_runs(numbers):
-                if last is not None and numbers[a] != last:
-                    yield from questions(np.unique(np.concatenate(seen)), last)
-                    seen, waiting = [np.array([_START | _PAIR])], 0
+        different, which = np.unique(hashes, return_inverse=True)
+        return self.found[np.searchsorted(self.hashes, different)][which]
+
+
+def _different(texts: list[pa.Array], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of some texts in ascending order, and the order
+    that puts them together by the part of the filter that knows them."""
+    seen = [np.array([_START | _PAIR])]
+    for column in texts:
+        for block in word_blocks(column, _WORDS):
+            tokens, before, _ = _tokens(block)
+            seen += [np.unique(tokens), np.unique(_pairs(tokens, before))]
+    hashes = np.unique(np.concatenate(seen))
+    return hashes, np.argsort(_part(hashes, parts), kind="stable")
+
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return _segment(hashes, parts * _SEGMENTS_PER_PART) // _SEGMENTS_PER_PART
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
+    """The rows of each value of the first column; equal values come together."""
+    last, rows = None, []
+    for batch in batches:
+        numbers = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(numbers[1:] != numbers[:-1]) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(numbers)], strict=True):
+            if a < b and rows and numbers[a] != last:
+                yield last, rows
+                rows = []
+            if a < b:
                 last = int(numbers[a])
-                for block in word_blocks(batch.column(1).slice(a, b - a), _WORDS):
-                    tokens, before, _ = _tokens(block)
-                    seen += [np.unique(tokens), np.unique(_pairs(tokens, before))]
-                    waiting += len(seen[-1]) + len(seen[-2])
-                    if waiting > 2 * len(seen[0]) + (1 << 22):
-                        seen, waiting = [np.unique(np.concatenate(seen))], 0
-        if last is not None:
-            yield from questions(np.unique(np.concatenate(seen)), last)
-
-    return _by_block(rows.select("block", "text")).mapInArrow(different, "part long, block long, hashes binary")
-
-
-def _equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bounds of the runs of equal values."""
-    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return zip([0, *cuts] if len(values) else [], [*cuts, len(values)], strict=len(values) > 0)
+                rows.append(batch.slice(a, b - a))
+    if rows:
+        yield last, rows
 
 
 def _by_block(rows: DataFrame, *then: str) -> DataFrame:
@@ -263,29 +253,41 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _answer(asked: DataFrame, made: DataFrame, parts: int) -> DataFrame:
-    """block, hashes and levels of all that was asked.  A part of the filter
-    comes before its questions."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(texts: DataFrame, made: DataFrame, parts: int) -> DataFrame:
+    """For every block of ``texts`` (block, text), the levels of its different
+    n-grams in pieces: block, place and levels."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _blocks(batches):
+            hashes, order = _different([r.column(1) for r in rows], parts)
+            hashes = hashes[order]
+            part = _part(hashes, parts)
+            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+            bounds = np.unique(np.concatenate([starts, np.arange(0, len(part), _LOOKUPS), [len(part)]]))
+            for a in range(0, len(bounds) - 1, 1024):
+                cut = bounds[a : a + 1025]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(part[cut[:-1]]), pa.nulls(len(cut) - 1, pa.binary()), pa.array(np.full(len(cut) - 1, number)), pa.array(cut[:-1]),
+                    _packed(hashes[cut[0] : cut[-1]], cut - cut[0])], ["part", "bits", "block", "place", "hashes"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A part of the filter comes before its questions."""
         known, own = None, -1
         for batch in batches:
             levels = []
-            for part, bits, hashes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(3), strict=True):
+            for part, bits, hashes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(4), strict=True):
                 if bits.is_valid:
                     known, own = CountFilter(np.frombuffer(bits.as_buffer(), np.uint8).copy(), parts * _SEGMENTS_PER_PART, part * _SEGMENTS_PER_PART), part
                     continue
                 wanted = np.frombuffer(hashes.as_buffer(), np.uint64)
                 levels.append((known.levels(wanted) if own == part else np.zeros(len(wanted))).astype(np.uint8))
-            questions = batch.filter(batch.column(3).is_valid())
-            bounds = np.cumsum([0, *(len(x) for x in levels)])
-            yield pa.RecordBatch.from_arrays([questions.column(2), questions.column(3), _packed(np.concatenate([*levels, np.zeros(0, np.uint8)]), bounds)],
-                                             ["block", "hashes", "levels"])
+            asked = batch.filter(batch.column(1).is_null())
+            yield pa.RecordBatch.from_arrays([asked.column(2), asked.column(3), pa.array([x.tobytes() for x in levels], pa.binary())],
+                                             ["block", "place", "levels"])
 
-    rows = made.select("part", "bits", F.lit(None).cast("long").alias("block"), F.lit(None).cast("binary").alias("hashes")).unionByName(
-        asked.withColumn("bits", F.lit(None).cast("binary")))
-    return rows.repartition("part").sortWithinPartitions("part", F.col("block").asc_nulls_first()).mapInArrow(
-        look_up, "block long, hashes binary, levels binary")
+    asked = _by_block(texts).mapInArrow(ask, "part long, bits binary, block long, place long, hashes binary")
+    return made.unionByName(asked, allowMissingColumns=True).repartition("part").sortWithinPartitions(
+        "part", F.col("block").asc_nulls_first()).mapInArrow(answer, "block long, place long, levels binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id",
@@ -350,22 +352,14 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
 
     def score_answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's answers come before its texts."""
-        hashes, levels, known, last = [], [], None, None
-        for batch in batches:
-            for a, b in _equal_runs(batch.column(0).to_numpy()):
-                rows = batch.slice(a, b - a)
-                if rows.column(0)[0].as_py() != last:
-                    hashes, levels, known, last = [], [], None, rows.column(0)[0].as_py()
-                answers = rows.filter(rows.column(3).is_valid())
-                hashes += answers.column(3).to_pylist()
-                levels += answers.column(4).to_pylist()
-                texts = rows.filter(rows.column(3).is_null())
-                if texts.num_rows:
-                    if known is None:
-                        found = np.frombuffer(b"".join(hashes), np.uint64)
-                        order = np.argsort(found)
-                        known, hashes, levels = Answers(found[order], np.frombuffer(b"".join(levels), np.uint8)[order]), [], []
-                    yield from scores(texts.column(1), texts.column(2), known)
+        for _, rows in _blocks(batches):
+            levels = [x for r in rows for x in r.column(4).drop_null().to_pylist()]
+            texts = [r.filter(r.column(4).is_null()) for r in rows]
+            hashes, order = _different([r.column(2) for r in texts], parts)
+            found = np.empty(len(hashes), np.uint8)
+            found[order] = np.frombuffer(b"".join(levels), np.uint8)
+            for r in texts:
+                yield from scores(r.column(1), r.column(2), Answers(hashes, found))
 
     rows = docs.select(F.struct(F.col(key).alias("key"), held.alias("held_out")).alias("kept"), F.col(text).alias("text"))
     schema = rows.select("kept").schema.add("n_tokens", "long").add("n_known", "long").add("base", "double") \
@@ -375,10 +369,9 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     else:
         size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         blocked = rows.select(F.pmod(F.xxhash64("kept", "text"), F.lit(size // BLOCK_TEXT + 1)).alias("block"), "kept", "text")
-        answers = _saved_last(_answer(_saved_last(_ask(blocked, parts), "ngram-questions"), made, parts), "ngram-answers")
-        both = blocked.withColumns({"hashes": F.lit(None).cast("binary"), "levels": F.lit(None).cast("binary")}).unionByName(
-            answers, allowMissingColumns=True)
-        scored = _by_block(both.withColumn("later", F.col("hashes").isNull()), "later").drop("later").mapInArrow(score_answered, schema)
+        answers = _saved_last(_answers(blocked.select("block", "text"), made, parts), "ngram-answers")
+        both = blocked.withColumns({"place": F.lit(-1).cast("long"), "levels": F.lit(None).cast("binary")}).unionByName(answers, allowMissingColumns=True)
+        scored = _by_block(both.withColumn("later", F.col("levels").isNull()), "later", "place").drop("later").mapInArrow(score_answered, schema)
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
     rare = scored.select("row", F.explode("rare").alias("hash")).join(
         words.where(F.col("count") < float(least)), "hash").groupBy("row").agg(
