@@ -145,7 +145,7 @@ def _nearest(q: np.ndarray, own: np.ndarray, ids: np.ndarray, x: np.ndarray, blo
         row, at = np.nonzero((rough >= bound[asking, None]) & (ids[rows] != own[asking, None]))
         kept.append((asking[row], at + rows.start, rough[row, at]))
         waiting += len(row)
-        if waiting > _CHUNK // 4:
+        if waiting > 128 * len(q):
             kept = [best()]
             waiting = 0
     row, at, _ = best()
@@ -206,7 +206,7 @@ def search(vectors: DataFrame, is_query: Column, most: int = 20, key: str = "vec
                     row, bucket = np.nonzero((success >= limit[:, None]) | (table.codes == table.code(q)[:, None]))
                     several = table.several[bucket]
                     row, group = np.repeat(row, several), np.repeat(table.groups[bucket] - np.cumsum(several) + several, several) + np.arange(several.sum())
-                    row, group = np.unique(np.stack([row, group]), axis=1)
+                    row, group = np.divmod(np.unique(row * groups + group), groups)
                     at = pa.array(a + row)
                     yield pa.RecordBatch.from_arrays([pa.array(group), pa.nulls(len(row), pa.int64()), batch.column(0).take(at), batch.column(1).take(at),
                                                       pa.array(limit[row])], ["group", "code", "id", "vector", "limit"])
@@ -265,7 +265,7 @@ def search(vectors: DataFrame, is_query: Column, most: int = 20, key: str = "vec
     dealt = f"group long, code long, id long, vector {kind}, limit double"
     members = member.withColumn("hash", F.abs(F.xxhash64("id", "vector") % (1 << 40))).mapInArrow(deal, dealt)
     queries = indexed.where("asks").select("id", "vector").mapInArrow(visit, dealt)
-    near = members.unionByName(queries).repartition("group").sortWithinPartitions("group", F.col("code").asc_nulls_last()).mapInArrow(
+    near = members.unionByName(queries).repartition(groups, "group").sortWithinPartitions("group", F.col("code").asc_nulls_last()).mapInArrow(
         compare, "query_id long, vec_id long, score double")
     # a vector found in several tables has the same score, and so the same rank, each time
     best = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
