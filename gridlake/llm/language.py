@@ -9,6 +9,9 @@ A text is cut into windows from its first to its last byte.  The windows' log
 probabilities are averaged, weighted by their letters, and normalised again:
 the largest one names the language and is the score.  A text without letters,
 an empty one and NULL are ``und`` with score 0.
+
+Without a single labelled text no language is known: every text is ``und``, and
+no text is rejected for its language.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -156,7 +159,7 @@ def train_on(docs: DataFrame, text: str = "text", language: str = "lang", key: s
         F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(key).alias("hash"))
     sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageModel((), *(np.zeros(0),) * 4)
     share = F.coalesce(*[F.when(F.col("language") == name, rows_per_language / n) for name, n in sizes.items()])
     picked = F.pmod("hash", F.lit(1 << 30)) < share * float(1 << 30)
     start = F.floor(F.pmod(F.shiftright("hash", 30), F.lit(1 << 20)) / float(1 << 20)
@@ -168,6 +171,8 @@ def train_on(docs: DataFrame, text: str = "text", language: str = "lang", key: s
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str | Column, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row of ``docs`` with ``lang_pred`` and ``score``."""
+    if not model.languages:
+        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +189,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = LEAST_SCORE) -> DataFrame:
     """The rows of ``docs`` in a language of the model, with all their columns;
     those without letters or with a score below ``least`` go."""
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     at = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,8 +9,10 @@ words in a window, the one with the smallest hash.  Equal windows have equal
 anchors, so only documents that share an anchor can share a passage.  Around
 shared anchors the matches are extended to all windows that the anchor stands
 for, in both directions; windows that were seen before are merged into maximal
-passages.  All steps are sorts of single occurrences, never pairs of them, so
-a passage found in very many documents costs one row per occurrence.
+passages, which are what is removed and reported.  All steps are sorts of single
+occurrences, never pairs of them.  Of equal occurrences in one block of texts
+only the first needs to meet those of other blocks; the others are spread over
+all tasks, so a passage found in very many documents does not end up in one.
 
 Texts are compared by their words, unchanged.  NULL and empty texts have no
 words.  Rows with equal id and text are one document and get equal results;
@@ -25,6 +27,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ ANCHOR = 8
 _WORDS = alphabet()
 # an occurrence is its word position and these low bits of its text's hash
 _TEXT_BITS = 24
+_PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _anchors(block: Block, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,31 +63,47 @@ def _places(block: Block, words: np.ndarray, texts: np.ndarray) -> tuple[np.ndar
     return block.first + rows, ((words - block.bounds[rows]) << _TEXT_BITS) | texts[block.first + rows]
 
 
-def _occurrences(batch: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(places)],
-                                      ["hash", "id", "place"])
+def _occurrences(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
+    """hash, id and place of occurrences of one block, and ``spread``: NULL for
+    the first of each hash with ``n``, how many there are, and any number for
+    those that have an earlier one here.  ``ranks`` order the rows by id."""
+    order = np.lexsort([places, ranks[rows], hashes])
+    rows, places, hashes = rows[order], places[order], hashes[order]
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]]) if len(rows) else np.zeros(0, bool)
+    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(rows) else rows
+    later = (places != places[first]) | (ranks[rows] != ranks[rows[first]])
+    count = np.diff(np.append(np.flatnonzero(new), len(rows)))[np.cumsum(new) - 1] if len(rows) else rows
+    return pa.RecordBatch.from_arrays([
+        pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(places),
+        pa.array(np.arange(len(rows)), pa.int64(), mask=~later), pa.array(count)], ["hash", "id", "place", "spread", "n"])
+
+
+def _ranks(ids: pa.Array) -> np.ndarray:
+    """A number for every row that orders the rows by id, NULL first."""
+    return pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """``key``, n_words, n_removed and the ``kept`` words of each text, joined
-    by single blanks, for every row of ``docs``."""
+    """``key``, n_words, n_removed, the ``kept`` words of each text, joined by
+    single blanks, and the removed ``passages`` (first word and the one after the
+    last, from 0) for every row of ``docs``."""
     low = F.xxhash64(text).bitwiseAND(F.lit((1 << _TEXT_BITS) - 1))
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), low.alias("low"))
     id_type = rows.schema["id"].dataType.simpleString()
-    found = f"hash long, id {id_type}, place long"
+    found = f"hash long, id {id_type}, place long, spread long, n long"
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).to_numpy()
+            texts, ranks = batch.column(2).to_numpy(), _ranks(batch.column(0))
             for block in word_blocks(batch.column(1), _WORDS):
                 _, at, hashes = _anchors(block, window, anchor)
                 at, one = np.unique(at, return_index=True)
-                yield _occurrences(batch, *(lambda r, p: (r, hashes[one], p))(*_places(block, at, texts)))
+                yield _occurrences(batch, *_places(block, at, texts), hashes[one], ranks)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column(3).is_valid())
-            texts = batch.column(2).to_numpy()
+            texts, ranks = batch.column(2).to_numpy(), _ranks(batch.column(0))
             for block in word_blocks(batch.column(1), _WORDS):
                 shared = np.zeros(len(block.hashes) + 1, bool)
                 for i in range(block.rows()):
@@ -94,26 +114,30 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", windo
                 start = start[shared[at]]
                 hashes, bounds = block.ngrams(window)
                 row = np.searchsorted(block.bounds, start, side="right") - 1
-                yield _occurrences(batch, *(lambda r, p: (r, hashes[start - block.bounds[row] + bounds[row]], p))(
-                    *_places(block, start, texts)))
+                yield _occurrences(batch, *_places(block, start, texts), hashes[start - block.bounds[row] + bounds[row]], ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_words, n_removed, kept = [], [], []
+            n_words, n_removed, kept, passages = [], [], [], []
             for value, low_bits, places in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
                 words = value.as_py().encode().split() if value.is_valid else []
                 n_words.append(len(words))
+                passages.append([])
                 if places.is_valid:
                     places = places.values.to_numpy()
                     starts = places[places & ((1 << _TEXT_BITS) - 1) == low_bits.as_py()] >> _TEXT_BITS
                     edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, starts + window, -1)
-                    words = list(compress(words, np.cumsum(edges[:-1]) == 0))
+                    covered = np.cumsum(edges) > 0
+                    words = list(compress(words, ~covered[:-1]))
+                    ends = np.flatnonzero(np.diff(covered, prepend=False))
+                    passages[-1] = [{"start": a, "end": b} for a, b in ends.reshape(-1, 2).tolist()]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                                              pa.array(kept, pa.string())], [key, "n_words", "n_removed", "kept"])
+                                              pa.array(kept, pa.string()), pa.array(passages, _PASSAGES)],
+                                             [key, "n_words", "n_removed", "kept", "passages"])
 
     def by_document(occurrences: DataFrame) -> DataFrame:
         """The rows with the occurrences found in each; both uses share one
@@ -121,9 +145,9 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", windo
         listed = occurrences.groupBy(F.col("id").alias("of")).agg(F.collect_list("place").alias("places"))
         return rows.repartition("id").join(listed, F.col("id") == F.col("of"), "left").drop("of")
 
-    more_than_one = F.count("*").over(Window.partitionBy("hash"))
-    anchors = rows.mapInArrow(seeds, found).withColumn("n", more_than_one).where("n > 1")
+    alike = Window.partitionBy("hash", "spread")
+    anchors = rows.mapInArrow(seeds, found).withColumn("all", F.sum("n").over(alike)).where('all > 1')
     # equal rows of a repeated document have equal places and so equal ranks
-    seen_before = F.rank().over(Window.partitionBy("hash").orderBy("id", "place"))
-    later = by_document(anchors).mapInArrow(extend, found).withColumn("n", seen_before).where("n > 1")
-    return by_document(later).mapInArrow(cut, f"`{key}` {id_type}, n_words long, n_removed long, kept string")
+    seen_before = F.rank().over(alike.orderBy("id", "place"))
+    later = by_document(anchors).mapInArrow(extend, found).withColumn("rank", seen_before).where("spread is not null or rank > 1")
+    return by_document(later).mapInArrow(cut, f"`{key}` {id_type}, n_words long, n_removed long, kept string, passages array<struct<start: int, end: int>>")

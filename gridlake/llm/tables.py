@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from gridlake.plans.workspace import run_folder
 
+# folders written since the start of each saved_alone step that is under way
+_written: list[list[str]] = []
+
 
 def saved(df: DataFrame, name: str, *by: str) -> DataFrame:
     """``df`` written as Parquet to a new folder in the session's shared folder
@@ -13,5 +18,25 @@ def saved(df: DataFrame, name: str, *by: str) -> DataFrame:
     have a sub-folder of its own.  A lost executor costs a re-read of files, not the steps
     that led to them."""
     path = run_folder(df.sparkSession, name)
+    if _written:
+        _written[-1].append(path)
     df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def saved_alone(step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``step`` returns, saved.  The tables that were saved on the way to
+    it are removed."""
+    _written.append([])
+    try:
+        df = step()
+        spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+        df.write.parquet(path)
+    finally:
+        made = _written.pop()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for folder in map(hadoop.Path, made):
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    if _written:
+        _written[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)
