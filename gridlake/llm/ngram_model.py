@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from gridlake.llm.tables import saved
+from gridlake.llm.tables import Save, only_for_now, saved
 from gridlake.llm.words import Block, alphabet, mix, word_blocks
 
 BITS_PER_ENTRY = 12
@@ -150,14 +150,14 @@ def _places(hashes: np.ndarray, level: int | np.ndarray) -> list[np.ndarray]:
     return [((x >> np.uint64(shift)) & np.uint64(_SEGMENT_BITS - 1)).astype(np.int64) for shift in (0, 16, 32, 48)]
 
 
-def _saved_last(df: DataFrame, name: str, *by: str) -> DataFrame:
+def _saved_last(df: DataFrame, name: str, save: Save = saved) -> DataFrame:
     """``df`` saved, where nothing else will run ``df`` again: the disk of its
     shuffles is free once the table is written."""
     conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(key, "false")
     conf.set(key, "true")
     try:
-        return saved(df, name, *by)
+        return save(df, name)
     finally:
         conf.set(key, before)
 
@@ -274,16 +274,23 @@ def _answers(texts: DataFrame, made: DataFrame, parts: int) -> DataFrame:
         """A part of the filter comes before its questions."""
         known, own = None, -1
         for batch in batches:
-            levels = []
-            for part, bits, hashes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(4), strict=True):
-                if bits.is_valid:
-                    known, own = CountFilter(np.frombuffer(bits.as_buffer(), np.uint8).copy(), parts * _SEGMENTS_PER_PART, part * _SEGMENTS_PER_PART), part
-                    continue
-                wanted = np.frombuffer(hashes.as_buffer(), np.uint64)
-                levels.append((known.levels(wanted) if own == part else np.zeros(len(wanted))).astype(np.uint8))
-            asked = batch.filter(batch.column(1).is_null())
-            yield pa.RecordBatch.from_arrays([asked.column(2), asked.column(3), pa.array([x.tobytes() for x in levels], pa.binary())],
-                                             ["block", "place", "levels"])
+            levels: list[bytes] = []
+            part, bits, hashes = batch.column(0).to_numpy(), batch.column(1), batch.column(4).to_pylist()
+            cuts = np.flatnonzero((part[1:] != part[:-1]) | np.asarray(bits.is_valid())[:-1]) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(part)], strict=True):
+                if a < b and bits[int(a)].is_valid:
+                    data = np.frombuffer(bits[int(a)].as_buffer(), np.uint8).copy()
+                    known, own = CountFilter(data, parts * _SEGMENTS_PER_PART, int(part[a]) * _SEGMENTS_PER_PART), part[a]
+                elif a < b:
+                    wanted = np.frombuffer(b"".join(hashes[a:b]), np.uint64)
+                    found = [known.levels(wanted[i : i + (1 << 17)]) if own == part[a] else np.zeros(len(wanted[i : i + (1 << 17)]))
+                             for i in range(0, len(wanted), 1 << 17)]
+                    answered, at = np.concatenate(found).astype(np.uint8).tobytes(), 0
+                    for own_hashes in hashes[a:b]:
+                        levels.append(answered[at : at + len(own_hashes) // 8])
+                        at += len(own_hashes) // 8
+            asked = batch.filter(bits.is_null())
+            yield pa.RecordBatch.from_arrays([asked.column(2), asked.column(3), pa.array(levels, pa.binary())], ["block", "place", "levels"])
 
     asked = _by_block(texts).mapInArrow(ask, "part long, bits binary, block long, place long, hashes binary")
     return made.unionByName(asked, allowMissingColumns=True).repartition("part").sortWithinPartitions(
@@ -298,26 +305,30 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     spark = docs.sparkSession
     held = F.coalesce(held_out, F.lit(False))
     is_word = F.col("hash").bitwiseAND(F.lit(1)) == 0
-    counts = _saved_last(count_ngrams(docs.where(~held), text), "ngram-counts")
-    words = counts.where(is_word)
-    level = F.floor(F.log2("count") + 1e-9) + 1
-    stats = counts.groupBy(is_word.alias("word"), level.alias("level")).agg(
-        F.count("*").alias("n"), F.sum("count").alias("total")).collect()
-    entries = sum(r["n"] * r["level"] for r in stats)
-    total, vocabulary = (sum(r[c] for r in stats if r["word"]) for c in ("total", "n"))
-    least, room = 2**63, head_words
-    for r in sorted((r for r in stats if r["word"]), key=lambda r: -r["level"]):
-        room -= r["n"]
-        if room < 0:
-            break
-        least = 2 ** (r["level"] - 1)
-    least = max(least, HEAD_COUNT)
-    head = words.where(F.col("count") >= float(least)).toArrow()
-    order = np.argsort(hashes := head["hash"].to_numpy().view(np.uint64))
-    part_bits = _SEGMENT_BITS * _SEGMENTS_PER_PART
-    parts = max(1, -(-entries * BITS_PER_ENTRY // part_bits))
-    made, whole = _filter_parts(counts, parts), parts * part_bits <= max(MOST_BITS, part_bits)
-    shared = spark.sparkContext.broadcast((_collected(made, parts) if whole else None, hashes[order], head["count"].to_numpy()[order]))
+    with only_for_now(spark) as keep:
+        counts = _saved_last(count_ngrams(docs.where(~held), text), "ngram-counts")
+        level = F.floor(F.log2("count") + 1e-9) + 1
+        stats = counts.groupBy(is_word.alias("word"), level.alias("level")).agg(
+            F.count("*").alias("n"), F.sum("count").alias("total")).collect()
+        entries = sum(r["n"] * r["level"] for r in stats)
+        total, vocabulary = (sum(r[c] for r in stats if r["word"]) for c in ("total", "n"))
+        least, room = 2**63, head_words
+        for r in sorted((r for r in stats if r["word"]), key=lambda r: -r["level"]):
+            room -= r["n"]
+            if room < 0:
+                break
+            least = 2 ** (r["level"] - 1)
+        least = max(least, HEAD_COUNT)
+        head = counts.where(is_word & (F.col("count") >= float(least))).toArrow()
+        order = np.argsort(hashes := head["hash"].to_numpy().view(np.uint64))
+        part_bits = _SEGMENT_BITS * _SEGMENTS_PER_PART
+        parts = max(1, -(-entries * BITS_PER_ENTRY // part_bits))
+        made, whole = _filter_parts(counts, parts), parts * part_bits <= max(MOST_BITS, part_bits)
+        filter_ = _collected(made, parts) if whole else None
+        if not whole:
+            made = _saved_last(made, "ngram-filter", keep)
+        words = keep(counts.where(is_word & (F.col("count") < float(least))), "ngram-words")
+    shared = spark.sparkContext.broadcast((filter_, hashes[order], head["count"].to_numpy()[order]))
     norm = float(total + vocabulary + 1)
 
     def scores(kept: pa.Array, texts: pa.Array, known: CountFilter | Answers) -> Iterator[pa.RecordBatch]:
@@ -374,7 +385,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
         scored = _by_block(both.withColumn("later", F.col("levels").isNull()), "later", "place").drop("later").mapInArrow(score_answered, schema)
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "ngram-scores")
     rare = scored.select("row", F.explode("rare").alias("hash")).join(
-        words.where(F.col("count") < float(least)), "hash").groupBy("row").agg(
+        words, "hash").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_base"))
     more = lambda c: F.coalesce(F.col(c), F.lit(0))
     return scored.drop("rare").join(rare, "row", "left").select(

@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.plans.workspace import run_folder
 
-# folders written since the start of each saved_alone step that is under way
-_written: list[list[str]] = []
+Save = Callable[[DataFrame, str], DataFrame]
 
+# folders written since the start of each step that removes what it saves
+_written: list[list[str]] = [[]]
 
-def saved(df: DataFrame, name: str, *by: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder in the session's shared folder
-    and read back; ``by`` names its last columns, if each of their values is to
-    have a sub-folder of its own.  A lost executor costs a re-read of files, not the steps
-    that led to them."""
+
+def _save(df: DataFrame, name: str, among: list[str]) -> DataFrame:
     path = run_folder(df.sparkSession, name)
-    if _written:
-        _written[-1].append(path)
-    df.write.partitionBy(*by).parquet(path)
+    among.append(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def saved_alone(step: Callable[[], DataFrame], name: str) -> DataFrame:
-    """What ``step`` returns, saved.  The tables that were saved on the way to
-    it are removed."""
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder in the session's shared folder
+    and read back.  A lost executor costs a re-read of files, not the steps that
+    led to them."""
+    return _save(df, name, _written[-1])
+
+
+@contextmanager
+def only_for_now(spark: SparkSession) -> Iterator[Save]:
+    """The tables that are ``saved`` within it are removed at its end.  It gives
+    a function like ``saved`` for those that are to stay."""
+    outside = _written[-1]
     _written.append([])
     try:
-        df = step()
-        spark, path = df.sparkSession, run_folder(df.sparkSession, name)
-        df.write.parquet(path)
+        yield lambda df, name: _save(df, name, outside)
     finally:
-        made = _written.pop()
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    for folder in map(hadoop.Path, made):
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    if _written:
-        _written[-1].append(path)
-    return spark.read.schema(df.schema).parquet(path)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        for folder in map(hadoop.Path, _written.pop()):
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
