@@ -8,8 +8,6 @@ more than the current stage.  An empty table of documents gives an empty corpus.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from gridlake.llm.language import keep_known_languages, train_on
 from gridlake.llm.mixing import mix_documents
 from gridlake.llm.personal_data import mask_personal_data
 from gridlake.llm.similar_documents import keep_one_of_each
-from gridlake.llm.tables import saved_alone
+from gridlake.llm.tables import only_for_now
 from gridlake.sources.tables import read_table
 
 
@@ -60,11 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mixed corpus of the folder's documents.  Only the result stays on
     disk; what led to it is removed as soon as it has been used."""
-
-    def last_stage() -> DataFrame:
+    with only_for_now(spark) as keep:
         docs = read_table(spark, sf_dir, "documents")
         for name, stage in STAGES[:-1]:
-            docs = saved_alone(partial(stage, spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
-        return STAGES[-1][1](spark, docs, sf_dir)
-
-    return saved_alone(last_stage, "corpus")
+            with only_for_now(spark) as pass_on:
+                docs = pass_on(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        return keep(STAGES[-1][1](spark, docs, sf_dir), "corpus")
