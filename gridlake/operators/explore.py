@@ -8,13 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The seven numeric attributes used to segment customers, in table order.
-FEATURES = ["contract_amount", "amount_act", "switch_amount", "avg_billing", "avg_kwh", "bill_qty", "payment_qty"]
+from gridlake.operators.segments import WIDE_FEATURES as FEATURES
 
 
 def select_columns(df: DataFrame, include: Sequence[str] | None = None,
                    exclude: Sequence[str] | None = None) -> DataFrame:
-    """Projects by a list (in list order) or by exclusion (in table order)."""
+    """Projects by a list of names or columns (in list order) or by exclusion (in table order)."""
     if include is not None:
         return df.select(*include)
     return df.drop(*(exclude or []))
@@ -25,28 +24,25 @@ def filter_open_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFram
     return df.where((F.col(col) > lo) & (F.col(col) < hi))
 
 
-def fill_nulls(df: DataFrame, value: float = 0.0, columns: Sequence[str] | None = None) -> DataFrame:
-    """Replaces NULL and NaN in numeric columns (or the listed ones) by ``value``."""
-    numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
-    names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() in numeric or
-                        f.dataType.simpleString().startswith("decimal")]
-    out = []
-    for c in df.columns:
-        if c in names:
-            col = F.col(c)
-            out.append(F.when(col.isNull() | F.isnan(col), F.lit(value)).otherwise(col).cast(df.schema[c].dataType)
-                       .alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+def fill_nulls(df: DataFrame, value: float = 0, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replaces NULL and NaN in numeric columns (or the listed ones) by
+    ``value``; every column keeps its type and its other values."""
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    numeric = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+    names = columns if columns is not None else [c for c, kind in kinds.items() if kind.split("(")[0] in numeric]
+
+    def filled(c: str):
+        known = F.nanvl(c, F.lit(None).cast(kinds[c])) if kinds[c] in ("float", "double") else F.col(c)
+        return F.coalesce(known, F.lit(value).cast(kinds[c])).alias(c)
+
+    return df.select(*[filled(c) if c in names else F.col(c) for c in df.columns])
 
 
 def feature_matrix(attributes: DataFrame, features: Sequence[str] = FEATURES,
                    id_col: str = "business_partner_no") -> DataFrame:
     """Id plus the features as doubles, NULL and NaN replaced by 0, unscaled."""
-    cols = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(0.0)).alias(c)
-            for c in features]
-    return attributes.select(F.col(id_col), *cols)
+    numbers = select_columns(attributes, [id_col, *(F.col(c).cast("double").alias(c) for c in features)])
+    return fill_nulls(numbers, 0, features)
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence, rank_col: str = "rank") -> DataFrame:

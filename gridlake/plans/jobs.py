@@ -32,7 +32,7 @@ from gridlake.plans import lake
 from gridlake.plans.workspace import lasting_folder, run_folder
 from gridlake.sources import insert_dump as dump
 from gridlake.sources.catalog import register_table, scan_table
-from gridlake.sources.files import write_parquet_overwrite
+from gridlake.sources.files import scan_parquet, write_parquet_overwrite
 from gridlake.sources.tables import read_conformed, read_conformed_tables, read_landing, read_table, stream_source
 
 AS_OF = "2025-01-01"
@@ -593,7 +593,7 @@ def activities_by_day_folders(spark: SparkSession, root: str) -> DataFrame:
 
     path = run_folder(spark, "activities-by-day")
     write_parquet_by_day(act.customer_activities(read_conformed_tables(spark, root)), path)
-    return spark.read.parquet(path).select(*act.ACTIVITY_COLUMNS)
+    return scan_parquet(spark, path).select(*act.ACTIVITY_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams

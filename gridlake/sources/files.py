@@ -159,6 +159,5 @@ def write_daily_index(activities: DataFrame, path: str, prefix: str = DAILY_INDE
 
 def read_daily_index(spark: SparkSession, path: str) -> DataFrame:
     """Reads index folders back: index_name and the parsed document fields."""
-    raw = spark.read.option("basePath", path).text(path)
-    doc = F.from_json(F.col("value"), ACTIVITY_DOCUMENT_SCHEMA)
-    return raw.select(F.col("index_name").cast("string"), doc.alias("d")).select("index_name", "d.*")
+    documents = scan_json_lines(spark, path, ACTIVITY_DOCUMENT_SCHEMA + ", index_name string")
+    return documents.select("index_name", *[c for c in documents.columns if c != "index_name"])

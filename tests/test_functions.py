@@ -71,3 +71,14 @@ def test_drop_null_fields_drops_columns_not_rows(spark):
     assert out.columns == ["a", "c"] and out.count() == 2
     empty = spark.createDataFrame([], "a int, b string")
     assert drop_null_fields(empty).columns == ["a", "b"]
+
+
+def test_filling_keeps_types_and_large_numbers(spark):
+    from gridlake.operators.explore import fill_nulls
+
+    rows = [(2**60 + 1, float("nan"), None, None, "1.50"), (None, 2.5, "x", 7, None)]
+    table = spark.createDataFrame(rows, "a bigint, b double, c string, d int, e string").withColumn("e", F.col("e").cast("decimal(5,2)"))
+    found = fill_nulls(table)
+    assert found.schema.simpleString() == table.schema.simpleString()
+    assert [tuple(map(str, r)) for r in found.collect()] == [(str(2**60 + 1), "0.0", "None", "0", "1.50"), ("0", "2.5", "x", "7", "0.00")]
+    assert fill_nulls(table, 3, ["a"]).collect()[1].a == 3

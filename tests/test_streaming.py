@@ -115,7 +115,8 @@ def test_daily_index_stream_routes_by_day_once(spark, sf0001, scratch):
     activities.where(half == 1).write.json(f"{scratch}/src/p1", dateFormat="yyyy-MM-dd")
     # A line that is not JSON, made up for the test: it must be dropped.
     spark.createDataFrame([("{not json",)], "value string").write.text(f"{scratch}/src/p2")
-    stream_daily_index(spark, f"{scratch}/src/*", f"{scratch}/index", f"{scratch}/ck")
+    query = stream_daily_index(spark, f"{scratch}/src/*", f"{scratch}/index", f"{scratch}/ck")
+    assert sum(p["observedMetrics"]["lines"]["unreadable"] for p in query.recentProgress if p["observedMetrics"]) == 1
     stream_daily_index(spark, f"{scratch}/src/*", f"{scratch}/index", f"{scratch}/ck")
     got = read_daily_index(spark, f"{scratch}/index")
     dated = activities.where(F.col("activity_date").isNotNull())
