@@ -4,7 +4,9 @@ Known licence sentences have identifiers.  A sentence is compared by its
 words, in lower case and without punctuation, so line breaks and spacing do
 not matter; it has to begin and end at a sentence end, a line end, or the
 text's.  The identifiers found, in text order, are then matched against rules:
-a rule is a sequence of identifiers and fits where they follow each other.
+a rule is a sequence of identifiers and fits where they follow each other.  A
+rule that fits only inside a longer one does not count, so a licence with three
+conditions is not taken for the one with two.
 
 NULL and empty texts have no licence.  Repeated rows are scanned row by row.
 """
@@ -19,6 +21,12 @@ from pyspark.sql import DataFrame
 
 from gridlake.llm.words import Block, alphabet, mix, word_blocks
 
+def _free_software(noun: str, kind: str, version: str, first: str = ":", second: str = ",") -> str:
+    """The notice that the GNU licences ask for; older versions have semicolons."""
+    return (f"This {noun} is free software{first} you can redistribute it and/or modify it under the terms of the GNU {kind} "
+            f"as published by the Free Software Foundation{second} either version {version} of the License, or (at your option) any later version.")
+
+
 # Public licence wording: notices that name a licence, and the sentences of
 # short licences.
 SENTENCES = {
@@ -38,10 +46,28 @@ SENTENCES = {
                  "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
                  "the following conditions are met:",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+                  "disclaimer.",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+                  "disclaimer in the documentation and/or other materials provided with the distribution.",
+    "bsd-name": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                "derived from this software without specific prior written permission.",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                 "License version 2 as published by the Free Software Foundation.",
+    "gpl2-notice": _free_software("program", "General Public License", "2", ";", ";"),
+    "lgpl21-notice": _free_software("library", "Lesser General Public License", "2.1", ";", ";"),
+    "lgpl3-notice": _free_software("library", "Lesser General Public License", "3"),
+    "lgpl3-program": _free_software("program", "Lesser General Public License", "3"),
+    "agpl3-notice": _free_software("program", "Affero General Public License", "3"),
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl2-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "mpl2-copy-plain": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "epl2-notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                   "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl1-notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+                   "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                  "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                  "option) any later version.",
+    "gpl-notice": _free_software("program", "General Public License", "3"),
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
@@ -56,7 +82,19 @@ RULES = (
     ("MIT", ("mit-notice-licensed",)),
     ("MIT", ("mit-grant", "mit-condition")),
     ("ISC", ("isc-grant",)),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")),
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD", ("bsd-grant",)),
+    ("GPL-2.0-only", ("gpl2-only",)),
+    ("GPL-2.0-or-later", ("gpl2-notice",)),
+    ("LGPL-2.1-or-later", ("lgpl21-notice",)),
+    ("LGPL-3.0-or-later", ("lgpl3-notice",)),
+    ("LGPL-3.0-or-later", ("lgpl3-program",)),
+    ("AGPL-3.0-or-later", ("agpl3-notice",)),
+    ("MPL-2.0", ("mpl2-terms", "mpl2-copy")),
+    ("MPL-2.0", ("mpl2-terms", "mpl2-copy-plain")),
+    ("EPL-2.0", ("epl2-notice",)),
+    ("EPL-1.0", ("epl1-notice",)),
     ("GPL-3.0", ("gpl3-notice",)),
     ("GPL-3.0-or-later", ("gpl-notice",)),
     ("CC-BY-4.0", ("cc-by",)),
@@ -106,13 +144,11 @@ def _sentences_in(block: Block, index: dict[int, dict[int, str]]) -> list[tuple[
 
 def match_rules(identifiers: list[str], rules=RULES) -> list[str]:
     """Licences whose identifiers follow each other in ``identifiers``, each
-    once, in the order of their first match."""
-    found = []
-    for at in range(len(identifiers)):
-        for licence, rule in rules:
-            if tuple(identifiers[at : at + len(rule)]) == tuple(rule) and licence not in found:
-                found.append(licence)
-    return found
+    once, in the order of their first match.  Matches inside longer ones are left out."""
+    fits = [(at, at + len(rule), licence) for at in range(len(identifiers)) for licence, rule in rules
+            if tuple(identifiers[at : at + len(rule)]) == tuple(rule)]
+    inside = lambda a, b: any(x <= a and b <= y and b - a < y - x for x, y, _ in fits)
+    return list(dict.fromkeys(licence for a, b, licence in fits if not inside(a, b)))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", sentences=SENTENCES, rules=RULES) -> DataFrame:

@@ -14,6 +14,8 @@ labelled more than once is good if all its labels are.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from gridlake.llm.tables import saved
 
 LEAST_GOOD = 0.5
 DEVIATIONS = 2.0
-#: Suffixes of two labels under which domains are registered.
-DOUBLE_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz", "co.in", "com.mx", "co.za")
+# Under a country's suffix, domains are also registered under these kinds of names, as in example.co.uk.
+_KINDS = "ac|co|com|edu|gob|gouv|gov|go|id|info|ltd|me|mil|ne|net|nhs|nom|or|org|plc|sch"
+DOUBLE_SUFFIX = rf"^({_KINDS})\.[a-z]{{2}}$"
 
 _AFTER_SCHEME = "CASE WHEN instr(url, '://') > 0 THEN substring(url, instr(url, '://') + 3) ELSE '' END"
 _ASCII_LOWER = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -46,11 +49,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found)
 
 
-def _groups(host: Column) -> tuple[Column, Column]:
-    """Registered domain and suffix of a host."""
-    double = F.substring_index(host, ".", -2).isin(*DOUBLE_SUFFIXES)
-    return (F.when(double, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2)),
-            F.when(double, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1)))
+def registered_domain(host: Column, suffixes: Collection[str] = ()) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host.  A suffix has two labels if it
+    is a kind of name under a country, or one of ``suffixes``."""
+    last = F.substring_index(host, ".", -2)
+    double = last.rlike(DOUBLE_SUFFIX) | last.isin(*suffixes)
+    return F.when(double, F.substring_index(host, ".", -3)).otherwise(last), F.when(double, last).otherwise(F.substring_index(host, ".", -1))
 
 
 def _weight(groups: DataFrame) -> float:
@@ -62,10 +66,10 @@ def _weight(groups: DataFrame) -> float:
     return 1 / correlation - 1
 
 
-def host_reputation(hosts: DataFrame) -> DataFrame:
+def host_reputation(hosts: DataFrame, suffixes: Collection[str] = ()) -> DataFrame:
     """host, share_good and its upper bound from ``hosts`` (host, pages, good):
     the labelled pages of every host, 0 where there are none."""
-    domain, suffix = _groups(F.col("host"))
+    domain, suffix = registered_domain(F.col("host"), suffixes)
     hosts = saved(hosts.select("host", "pages", "good", domain.alias("domain"), suffix.alias("suffix")), "hosts")
     whole = hosts.agg(F.sum("pages").alias("pages"), F.sum("good").alias("good")).first()
     # one page of either kind keeps the overall mean away from 0 and 1
@@ -83,19 +87,20 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     return groups.select("host", share.alias("share_good"), F.least(share + DEVIATIONS * deviation, F.lit(1.0)).alias("bound"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], suffixes: Collection[str] = ()) -> DataFrame:
     """page_id, host, path, rule, verdict, share_good and bound for every row of
     ``pages`` (page_id, url).
 
     ``outcomes`` (page_id, good) are labelled pages; ``rules`` maps rules to
-    ``allow`` or ``block`` and overrides reputation."""
+    ``allow`` or ``block`` and overrides reputation; ``suffixes`` are further
+    suffixes of two labels, such as those of hosting services."""
     host, path = url_parts()
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     labelled = outcomes.where("good IS NOT NULL").groupBy("page_id").agg(F.min(F.col("good").cast("int")).alias("good"))
     hosts = parts.select("page_id", "host").join(labelled, "page_id", "left") \
         .groupBy("host").agg(F.count("good").alias("pages"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
     # the rebalance step lets a join partition with a very frequent host be split
-    judged = parts.join(host_reputation(hosts).hint("rebalance"), "host")
+    judged = parts.join(host_reputation(hosts, suffixes).hint("rebalance"), "host")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule")) if rules \
         else F.lit(None).cast("string")
