@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.words import Block, alphabet, word_blocks
+from gridlake.llm.words import Block, alphabet, distinct, word_blocks
 
 SHINGLE = 5
 CONTAINED = 0.8
@@ -62,7 +62,7 @@ def index_items(ids: list, texts: list[str], contained: float = CONTAINED) -> It
         ngrams = {n: block.ngrams(n) for n in range(1, SHINGLE + 1)}
         for i, n in enumerate(np.clip(np.diff(block.bounds), 1, SHINGLE).tolist()):
             hashes, bounds = ngrams[n]
-            shingles.append(np.unique(hashes[bounds[i] : bounds[i + 1]]))
+            shingles.append(distinct(hashes[bounds[i] : bounds[i + 1]]))
             words.append(n)
     by_size: dict[tuple[int, int], list[int]] = {}
     for i, s in enumerate(shingles):
@@ -105,7 +105,7 @@ def _matches_of(block: Block, index: ItemIndex, words: int) -> list[tuple[int, i
     found, known, own = [], -1, hashes
     for row, item in np.unique(np.concatenate(pairs), axis=0) if pairs else ():
         if row != known:
-            known, own = row, np.unique(hashes[bounds[row] : bounds[row + 1]])
+            known, own = row, distinct(hashes[bounds[row] : bounds[row + 1]])
         wanted = index.shingles[item]
         at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
         hits = int((own[at] == wanted).sum())

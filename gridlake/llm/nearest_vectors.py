@@ -42,6 +42,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.tables import saved
+from gridlake.llm.words import distinct
 
 TABLES = 2
 SAMPLE = 64
@@ -206,7 +207,7 @@ def search(vectors: DataFrame, is_query: Column, most: int = 20, key: str = "vec
                     row, bucket = np.nonzero((success >= limit[:, None]) | (table.codes == table.code(q)[:, None]))
                     several = table.several[bucket]
                     row, group = np.repeat(row, several), np.repeat(table.groups[bucket] - np.cumsum(several) + several, several) + np.arange(several.sum())
-                    row, group = np.divmod(np.unique(row * groups + group), groups)
+                    row, group = np.divmod(distinct(row * groups + group), groups)
                     at = pa.array(a + row)
                     yield pa.RecordBatch.from_arrays([pa.array(group), pa.nulls(len(row), pa.int64()), batch.column(0).take(at), batch.column(1).take(at),
                                                       pa.array(limit[row])], ["group", "code", "id", "vector", "limit"])

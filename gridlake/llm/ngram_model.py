@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from gridlake.llm.tables import Save, only_for_now, saved
-from gridlake.llm.words import Block, alphabet, mix, word_blocks
+from gridlake.llm.words import Block, alphabet, distinct, mix, word_blocks
 
 BITS_PER_ENTRY = 12
 MOST_BITS = 1 << 30
@@ -173,7 +173,7 @@ def _filter_parts(counts: DataFrame, parts: int) -> DataFrame:
             hashes = batch.column(0).to_numpy().view(np.uint64)
             levels = np.frexp(batch.column(1).to_numpy().astype(float))[1]  # 1 + floor(log2 count)
             part, within = np.divmod(_segment(hashes, segments), _SEGMENTS_PER_PART)
-            for p in np.unique(part):
+            for p in distinct(part):
                 bits = made.setdefault(int(p), np.zeros(_SEGMENT_BITS * _SEGMENTS_PER_PART, bool))
                 mine = part == p
                 h, base, top = hashes[mine], within[mine] * _SEGMENT_BITS, levels[mine]
@@ -217,9 +217,10 @@ def _different(texts: list[pa.Array], parts: int) -> tuple[np.ndarray, np.ndarra
     for column in texts:
         for block in word_blocks(column, _WORDS):
             tokens, before, _ = _tokens(block)
-            seen += [np.unique(tokens), np.unique(_pairs(tokens, before))]
-    hashes = np.unique(np.concatenate(seen))
-    return hashes, np.argsort(_part(hashes, parts), kind="stable")
+            seen += [distinct(tokens), distinct(_pairs(tokens, before))]
+    hashes = distinct(np.concatenate(seen))
+    part = _part(hashes, parts)
+    return hashes, np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.components import connected_components
 from gridlake.llm.tables import saved
-from gridlake.llm.words import Block, alphabet, mix, word_blocks
+from gridlake.llm.words import Block, alphabet, distinct, mix, word_blocks
 from gridlake.operators.sizing import broadcast_if_small
 
 GROUPS = 128
@@ -62,7 +62,7 @@ def _sets(block: Block, n: int) -> list[np.ndarray]:
         for h in block.hashes[block.bounds[i] : block.bounds[i + 1]]:
             whole = mix(np.array([whole]) + h)[0]
         sets[i] = np.array([whole])
-    return [np.unique(s) for s in sets]
+    return [distinct(s) for s in sets]
 
 
 def _sketch(docs: DataFrame, n: int, percent: int) -> DataFrame:

@@ -40,6 +40,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; for many hashes far quicker
+    than ``np.unique``, which builds a hash table."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _powers_of(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
         steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
