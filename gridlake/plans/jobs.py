@@ -24,6 +24,7 @@ from gridlake.operators import explore as exp
 from gridlake.operators import generate as gen
 from gridlake.operators import graph
 from gridlake.operators import quality as qual
+from gridlake.operators import readings
 from gridlake.operators import segments as seg
 from gridlake.operators import settlement, survival, versions
 from gridlake.operators import conform as cf
@@ -697,13 +698,20 @@ def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return active.active_customers(spark.read.parquet(path), "2015-01-01", f"{LAST_FULL_YEAR}-12-31", ACTIVE_LENGTHS)
 
 
-RISK_CUTOFF = "2024-01-01"
+MODEL_CUTOFF = "2024-01-01"
 
 
 def switch_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each contract running on the cutoff switches supplier within a year."""
     t = read_conformed_tables(spark, root, ["contract", "business_partner", "supplier_switch", "consumption_monthly"])
-    return churn.switch_risk(t["contract"], t["business_partner"], t["supplier_switch"], t["consumption_monthly"], RISK_CUTOFF)
+    return churn.switch_risk(t["contract"], t["business_partner"], t["supplier_switch"], t["consumption_monthly"], MODEL_CUTOFF)
+
+
+def forecast_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Expected kWh of every running contract for each month of the year from the cutoff on."""
+    read = _distinct_rows(spark, root, "consumption_monthly").where("co_consumption_date is not null").select(
+        F.col("co_contract_no").alias("contract_no"), F.col("co_consumption_date").alias("date"), F.col("co_kwh_month").alias("kwh"))
+    return readings.forecast_readings(read, read_conformed(spark, root, "contract"), MODEL_CUTOFF)
 
 
 def customer_communities(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,32 @@ def test_jumps_are_unusual_and_seasons_are_not(spark):
     assert readings.unusual_readings(table.limit(0)).count() == 0
 
 
+def test_forecast_beats_last_years_readings(spark, sf001):
+    table = [r for r in read_conformed(spark, sf001, "consumption_monthly").distinct().select("co_contract_no", "co_consumption_date", "co_kwh_month").collect()
+             if r[1] and r[2] is not None]
+    found = {(r.contract_no, r.month.month): r.kwh for r in jobs.forecast_consumption(spark, sf001).collect()}
+    year = lambda y: [(n, d.month, kwh) for n, d, kwh in table if d.year == y]
+    last, same = {}, {}
+    for n, month, kwh in year(2023):
+        last.setdefault(n, []).append(kwh)
+        same.setdefault((n, month), []).append(kwh)
+    mean = lambda values: sum(values) / len(values)
+    later = [(n, m, kwh) for n, m, kwh in year(2024) if (n, m) in found]
+    error = sum(abs(found[n, m] - kwh) for n, m, kwh in later)
+    assert len(later) > 1000 and error <= 0.8 * sum(abs(mean(same.get((n, m), last[n])) - kwh) for n, m, kwh in later)
+    assert len(found) == 12 * len({n for n, _ in found}) and {n for n, _ in found} <= last.keys()
+
+
+def test_forecast_of_odd_contracts(spark):
+    day = lambda text: dt.date.fromisoformat(text)
+    rows = [(1, day("2023-05-01"), 0.0), (2, day("2022-05-01"), 5.0), (3, day("2023-12-31"), 7.0), (3, day("2024-01-01"), 9e9), (4, day("2023-06-01"), 3.0)]
+    table = spark.createDataFrame(rows, "contract_no bigint, date date, kwh double")
+    contract = spark.createDataFrame([(4, day("2023-12-31")), (3, None)], "c_contract_no bigint, c_contract_end_date date")
+    found = readings.forecast_readings(table, contract, CUTOFF).collect()
+    assert Counter(r.contract_no for r in found) == {1: 12, 3: 12}
+    assert all(r.kwh == (0 if r.contract_no == 1 else pytest.approx(7, rel=0.01)) for r in found)
+
+
 def _people(spark):
     """Invented customers; every fifth landed twice with other spelling and less data."""
     rng = random.Random(9)
