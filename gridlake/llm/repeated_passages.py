@@ -39,6 +39,7 @@ ANCHOR = 8
 _WORDS = alphabet()
 # an occurrence is its word position and these low bits of its text's hash
 _TEXT_BITS = 24
+_LATER, _SEVERAL = 1 << 61, 1 << 62
 _PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -64,18 +65,17 @@ def _places(block: Block, words: np.ndarray, texts: np.ndarray) -> tuple[np.ndar
 
 
 def _occurrences(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
-    """hash, id and place of occurrences of one block, and ``spread``: NULL for
-    the first of each hash with ``n``, how many there are, and any number for
-    those that have an earlier one here.  ``ranks`` order the rows by id."""
+    """hash, id and place of the occurrences of one block.  Places are marked
+    ``_SEVERAL`` if the block has more than one of a hash, and ``_LATER`` if an
+    earlier one is among them.  ``ranks`` order the rows by id."""
     order = np.lexsort([places, ranks[rows], hashes])
     rows, places, hashes = rows[order], places[order], hashes[order]
-    new = np.concatenate([[True], hashes[1:] != hashes[:-1]]) if len(rows) else np.zeros(0, bool)
-    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(rows) else rows
+    new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]) if len(rows) else [])
+    count = np.diff(np.append(new, len(rows)))
+    first, several = np.repeat(new, count), np.repeat(count > 1, count)
     later = (places != places[first]) | (ranks[rows] != ranks[rows[first]])
-    count = np.diff(np.append(np.flatnonzero(new), len(rows)))[np.cumsum(new) - 1] if len(rows) else rows
-    return pa.RecordBatch.from_arrays([
-        pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(places),
-        pa.array(np.arange(len(rows)), pa.int64(), mask=~later), pa.array(count)], ["hash", "id", "place", "spread", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(rows)),
+                                       pa.array(places | several * np.int64(_SEVERAL) | later * np.int64(_LATER))], ["hash", "id", "place"])
 
 
 def _ranks(ids: pa.Array) -> np.ndarray:
@@ -90,7 +90,7 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", windo
     low = F.xxhash64(text).bitwiseAND(F.lit((1 << _TEXT_BITS) - 1))
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), low.alias("low"))
     id_type = rows.schema["id"].dataType.simpleString()
-    found = f"hash long, id {id_type}, place long, spread long, n long"
+    found = f"hash long, id {id_type}, place long"
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,9 +145,11 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", windo
         listed = occurrences.groupBy(F.col("id").alias("of")).agg(F.collect_list("place").alias("places"))
         return rows.repartition("id").join(listed, F.col("id") == F.col("of"), "left").drop("of")
 
-    alike = Window.partitionBy("hash", "spread")
-    anchors = rows.mapInArrow(seeds, found).withColumn("all", F.sum("n").over(alike)).where('all > 1')
+    later, several = (F.col("place").bitwiseAND(F.lit(mark)) != 0 for mark in (_LATER, _SEVERAL))
+    place = F.col("place").bitwiseAND(F.lit(_LATER - 1))
+    alike = Window.partitionBy("hash", F.when(later, F.col("place")))
+    anchors = rows.mapInArrow(seeds, found).withColumn("n", F.count("*").over(alike)).where(several | (F.col("n") > 1)).withColumn("place", place)
     # equal rows of a repeated document have equal places and so equal ranks
-    seen_before = F.rank().over(alike.orderBy("id", "place"))
-    later = by_document(anchors).mapInArrow(extend, found).withColumn("rank", seen_before).where("spread is not null or rank > 1")
-    return by_document(later).mapInArrow(cut, f"`{key}` {id_type}, n_words long, n_removed long, kept string, passages array<struct<start: int, end: int>>")
+    seen_before = F.rank().over(alike.orderBy("id", place))
+    repeats = by_document(anchors).mapInArrow(extend, found).withColumn("n", seen_before).where(later | (F.col("n") > 1)).withColumn("place", place)
+    return by_document(repeats).mapInArrow(cut, f"`{key}` {id_type}, n_words long, n_removed long, kept string, passages array<struct<start: int, end: int>>")

@@ -80,7 +80,8 @@ def test_common_passages_are_spread_over_tasks(spark):
     rows = np.repeat(range(block.rows()), np.diff(bounds))
     batch = repeated_passages._occurrences(pa.record_batch([pa.array(range(len(texts)))], ["id"]), rows, np.arange(len(rows)), hashes,
                                            np.arange(len(texts)))
-    assert max(Counter(zip(batch["hash"].to_pylist(), batch["spread"].to_pylist(), strict=True)).values()) == 1
+    waiting = [h for h, place in zip(batch["hash"].to_pylist(), batch["place"].to_pylist(), strict=True) if not place & repeated_passages._LATER]
+    assert len(waiting) == len(set(waiting)) < 0.95 * batch.num_rows
 
 
 @pytest.fixture()
