@@ -527,15 +527,15 @@ def generate_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Generates as many customers as the landed partner table has rows,
     writes the six tables as Parquet and returns one row per table written."""
     n = read_table(spark, root, "business_partner").count()
-    tables = gen.generate_dataset(spark, read_table(spark, root, "customer_profiles"), n, AS_OF, SEED)
     folder = run_folder(spark, "generated")
-    rows = []
-    for name, df in tables.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        rows.append((name, written.count(), len(written.columns)))
-    return spark.createDataFrame(rows, "table_name string, rows bigint, columns int")
+
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        write_parquet_overwrite(rows, f"{folder}/{name}")
+        return scan_parquet(spark, f"{folder}/{name}")
+
+    tables = gen.generate_dataset(spark, read_table(spark, root, "customer_profiles"), n, AS_OF, SEED, save)
+    return spark.createDataFrame([(name, rows.count(), len(rows.columns)) for name, rows in tables.items()],
+                                 "table_name string, rows bigint, columns int")
 
 
 # ---------------------------------------------------------------- lake

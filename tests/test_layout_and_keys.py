@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlake.operators import generate as gen
 from gridlake.operators import graph
+from gridlake.operators.billing import rate_bills
 from gridlake.plans import jobs, lake
 from gridlake.schemas import LANDING_NAMES, OPERATIONAL_TABLES, trusted_name
 from gridlake.sources import files
@@ -83,3 +85,36 @@ def test_refreshes_add_up_to_one_load(spark, sf0001, scratch):
     assert_same_rows(rows_of_spark(scan_table(spark, "refined", "customer_attributes")),
                      rows_of_spark(jobs._attributes(spark, sf0001)))
     assert all(0 < r.new_rows < r.total_rows for r in report if r.zone == "trusted")
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins shuffle even small tables, and partitions count as skewed early."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_joins_split_a_busy_customer(spark, sf0001, shuffled_joins):
+    """Made-up readings and bills of which one customer holds nine in ten."""
+    profiles = read_table(spark, sf0001, "customer_profiles")
+    partner = spark.range(1, 400).select(F.col("id").alias("business_partner_no"), F.lit("Family").alias("business_partner_type"),
+                                           F.lit("2020-01-01").cast("date").alias("relation_start_date"))
+    customer = F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id") % 399 + 1).cast("bigint")
+    day = F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 1000).cast("int"))
+    rows = spark.range(0, 60000, 1, 12)
+    contract = rows.select(F.col("id").alias("c_contract_no"), F.lit(True).alias("c_contract_ebill_flag"))
+    readings = rows.select(customer.alias("co_business_partner_no"), F.col("id").alias("co_contract_no"), day.alias("co_consumption_date"),
+                           F.rand(1).alias("co_kwh_month"))
+    bills = rows.select(customer.alias("b_business_partner_no"), F.col("id").alias("b_contract_no"), F.col("id").alias("b_billing_no"),
+                        day.alias("b_billing_date"), F.lit("email").alias("b_billing_type"), F.rand(2).alias("b_billing_kwh"), F.rand(3).alias("b_billing_amount"))
+    for made in (rate_bills(readings, partner, contract, profiles), gen.derive_payments(bills, partner, profiles, "2025-01-01")):
+        assert len(made.collect()) > 50000
+        assert "skewed" in made._jdf.queryExecution().executedPlan().toString()
