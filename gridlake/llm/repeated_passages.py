@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.llm.words import Block, alphabet, word_blocks
+from gridlake.llm.words import Block, alphabet, mix, word_blocks
 
 WINDOW = 20
 ANCHOR = 8
@@ -65,16 +65,20 @@ def _places(block: Block, words: np.ndarray, texts: np.ndarray) -> tuple[np.ndar
 
 
 def _occurrences(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
-    """hash, id and place of the occurrences of one block.  Places are marked
-    ``_SEVERAL`` if the block has more than one of a hash, and ``_LATER`` if an
-    earlier one is among them.  ``ranks`` order the rows by id."""
+    """hash, id and place of the occurrences of one block, in the order given.
+
+    Places are marked ``_SEVERAL`` if the block has more than one of a hash, and
+    ``_LATER`` if an earlier one is among them.  Later ones get a hash of their
+    own, which spreads them over all tasks.  ``ranks`` order the rows by id."""
     order = np.lexsort([places, ranks[rows], hashes])
-    rows, places, hashes = rows[order], places[order], hashes[order]
-    new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]) if len(rows) else [])
+    sorted_hashes = hashes[order]
+    new = np.flatnonzero(np.concatenate([[True], sorted_hashes[1:] != sorted_hashes[:-1]]) if len(rows) else [])
     count = np.diff(np.append(new, len(rows)))
-    first, several = np.repeat(new, count), np.repeat(count > 1, count)
+    first, several = np.empty(len(rows), np.int64), np.empty(len(rows), bool)
+    first[order], several[order] = order[np.repeat(new, count)], np.repeat(count > 1, count)
     later = (places != places[first]) | (ranks[rows] != ranks[rows[first]])
-    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(rows)),
+    own = mix(hashes.sum(dtype=np.uint64) + np.arange(len(rows), dtype=np.uint64))
+    return pa.RecordBatch.from_arrays([pa.array(np.where(later, own, hashes).view(np.int64)), batch.column(0).take(pa.array(rows)),
                                        pa.array(places | several * np.int64(_SEVERAL) | later * np.int64(_LATER))], ["hash", "id", "place"])
 
 
@@ -147,7 +151,7 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", windo
 
     later, several = (F.col("place").bitwiseAND(F.lit(mark)) != 0 for mark in (_LATER, _SEVERAL))
     place = F.col("place").bitwiseAND(F.lit(_LATER - 1))
-    alike = Window.partitionBy("hash", F.when(later, F.col("place")))
+    alike = Window.partitionBy("hash")
     anchors = rows.mapInArrow(seeds, found).withColumn("n", F.count("*").over(alike)).where(several | (F.col("n") > 1)).withColumn("place", place)
     # equal rows of a repeated document have equal places and so equal ranks
     seen_before = F.rank().over(alike.orderBy("id", place))
