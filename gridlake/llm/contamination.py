@@ -14,7 +14,8 @@ then verified on all shingles of the item.
 
 Items are held in blocks of at most about ``BLOCK_CHARS`` characters, one pass
 over the documents for each.  Items without words match nothing; NULL and empty
-texts contain nothing.  Repeated rows are searched row by row.
+texts contain nothing.  Repeated rows are searched row by row.  Empty tables
+give an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from gridlake.llm.tables import saved
 from gridlake.llm.words import Block, alphabet, distinct, word_blocks
 
 SHINGLE = 5
@@ -127,8 +130,9 @@ def item_indexes(items: DataFrame, key: str = "item_id", text: str = "text", con
 def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                        contained: float = CONTAINED) -> DataFrame:
     """doc_id, item_id and containment of every item contained in a document."""
-    id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {docs.schema[key].dataType.simpleString()}, item_id {id_type}, containment double"
+    id_type = items.schema["item_id"].dataType
+    batch_type = to_arrow_type(id_type)
+    schema = f"doc_id {docs.schema[key].dataType.simpleString()}, item_id {id_type.simpleString()}, containment double"
     found = docs.sparkSession.createDataFrame([], schema)
     for index in item_indexes(items, contained=contained):
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
@@ -140,8 +144,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
                             pa.array([index.ids[item] for _, item, _ in hits], batch_type),
                             pa.array([share for _, _, share in hits], pa.float64())], ["doc_id", "item_id", "containment"])
 
-        batch_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
-        found = found.unionByName(docs.select(key, text).mapInArrow(search, schema))
+        # saved at once, so the driver holds one block's index at a time
+        found = found.unionByName(saved(docs.select(key, text).mapInArrow(search, schema), "contamination"))
     return found
 
 

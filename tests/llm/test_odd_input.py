@@ -114,3 +114,9 @@ def test_pipeline_of_odd_rows_leaves_only_its_result(spark, folder):
     ids = {r.doc_id for r in found}
     assert corpus.columns == docs.columns and not ids & {7, 50, 51, 52} and ids <= set(range(40)) | {53, 54} and ids
     assert all("@" not in r.text for r in found)
+
+
+def test_items_with_ids_of_any_kind(spark):
+    docs = _table(spark, [(0, _words(1, 40))])
+    items = spark.createDataFrame([("7.50", _words(1, 40))], "id string, text string").select(F.col("id").cast("decimal(5,2)").alias("item_id"), "text")
+    assert [float(r.item_id) for r in contamination.find_contamination(docs, items).collect()] == [7.5]
