@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.llm.words import Block, alphabet, mix, word_blocks
+from gridlake.llm.words import Block, alphabet, word_blocks
 
 WINDOW = 20
 ANCHOR = 8
@@ -68,8 +68,9 @@ def _occurrences(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, ha
     """hash, id and place of the occurrences of one block, in the order given.
 
     Places are marked ``_SEVERAL`` if the block has more than one of a hash, and
-    ``_LATER`` if an earlier one is among them.  Later ones get a hash of their
-    own, which spreads them over all tasks.  ``ranks`` order the rows by id."""
+    ``_LATER`` if an earlier one is among them.  Later ones get a number of their
+    own for a hash, which spreads them over all tasks; numbers in sequence pack
+    well.  ``ranks`` order the rows by id."""
     order = np.lexsort([places, ranks[rows], hashes])
     sorted_hashes = hashes[order]
     new = np.flatnonzero(np.concatenate([[True], sorted_hashes[1:] != sorted_hashes[:-1]]) if len(rows) else [])
@@ -77,7 +78,7 @@ def _occurrences(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, ha
     first, several = np.empty(len(rows), np.int64), np.empty(len(rows), bool)
     first[order], several[order] = order[np.repeat(new, count)], np.repeat(count > 1, count)
     later = (places != places[first]) | (ranks[rows] != ranks[rows[first]])
-    own = mix(hashes.sum(dtype=np.uint64) + np.arange(len(rows), dtype=np.uint64))
+    own = (hashes.sum(dtype=np.uint64) & np.uint64(0xFFFFFF)) << np.uint64(24) | np.arange(len(rows), dtype=np.uint64)
     return pa.RecordBatch.from_arrays([pa.array(np.where(later, own, hashes).view(np.int64)), batch.column(0).take(pa.array(rows)),
                                        pa.array(places | several * np.int64(_SEVERAL) | later * np.int64(_LATER))], ["hash", "id", "place"])
 
