@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.dates import as_date
 from gridlake.operators import generate as gen
+from gridlake.operators.billing import billing_schedule
 from gridlake.plans import jobs
 from gridlake.sources.tables import read_table
 
@@ -85,3 +86,14 @@ def test_dataset_is_consistent(spark, profiles):
         F.col("b_billing_date") >= F.col("s_switch_date"))
     assert late.count() == 0
     assert bills.where(F.col("b_billing_date") >= as_date(AS_OF)).count() == 0
+
+
+def test_readings_do_not_broadcast_the_schedule(spark, profiles):
+    partner = spark.sql("SELECT 'Family' AS business_partner_type, id AS business_partner_no, DATE'2000-01-01' AS relation_start_date FROM range(3)")
+    contract = spark.sql("SELECT id AS c_business_partner_no, id AS c_contract_no, DATE'2000-01-01' AS c_contract_start_date, "
+                         "DATE'9999-01-01' AS c_contract_end_date FROM range(3)")
+    readings = gen.generate_readings(billing_schedule(contract, AS_OF), partner, profiles)
+    assert readings.count() == 3 * 300
+    plan = readings._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin [c_business_partner_no" not in plan
+    assert "SortMergeJoin [c_business_partner_no" in plan
