@@ -53,10 +53,10 @@ def _current_contracts(versions: DataFrame) -> DataFrame:
 
 def _added(batch: DataFrame) -> DataFrame:
     """Per customer, what the portion's bills and payments add."""
-    bills = conform(batch.where("kind = 'billing'").select("row.*"), "billing").groupBy(F.col("b_business_partner_no").alias(KEY)).agg(
+    bills = conform(batch.where("kind = 'billing'"), "billing").groupBy(F.col("b_business_partner_no").alias(KEY)).agg(
         F.sum("b_billing_amount").alias("billed"), F.count("b_billing_amount").alias("billed_n"), F.sum("b_billing_kwh").alias("kwh"),
         F.count("b_billing_kwh").alias("kwh_n"), F.count("*").alias("bills"), F.count("b_billing_date").alias("dated_bills"))
-    payments = conform(batch.where("kind = 'payment'").select("row.*"), "payment").groupBy(F.col("p_business_partner_no").alias(KEY)).agg(
+    payments = conform(batch.where("kind = 'payment'"), "payment").groupBy(F.col("p_business_partner_no").alias(KEY)).agg(
         F.count("*").alias("payments"), F.count("p_payment_date").alias("dated_payments"))
     return bills.join(payments, KEY, "full")
 
@@ -78,9 +78,10 @@ def stream_customer_attributes(spark: SparkSession, partner: DataFrame, contract
         customers.start(first.withColumns({name: F.lit(0).cast(kind) for name, kind in _SUMS.items()}))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # kept as plain columns, which Spark compresses; it would keep structs as they are
+        batch = batch.select("kind", "row.*").persist()
         before = contracts.rows(batch_id)
-        arrived = batch.where("kind = 'contract'").select("row.op", "row.seq", *(f"row.{c}" for c in CONTRACT_VALUE_COLUMNS))
+        arrived = batch.where("kind = 'contract'").select("op", "seq", *CONTRACT_VALUE_COLUMNS)
         known = before.join(arrived.select("contract_no").distinct(), "contract_no", "left_semi")
         winners = latest_of(known.unionByName(arrived), ["contract_no"], CONTRACT_VALUE_COLUMNS, CONTRACT_TIE_ORDER)
         contracts.change(winners, batch_id)
