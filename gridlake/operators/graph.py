@@ -108,12 +108,13 @@ def activity_graph(timeline: DataFrame, key: str = "business_partner_no") -> Dat
     dated = timeline.where(F.col("activity_date").isNotNull())
     groups = dated.groupBy(key, "activity_date", "activity_type").agg(F.count(F.lit(1)).alias("n"))
     history = Window.partitionBy(key).orderBy("activity_date", "activity_type")
-    following = groups.select(F.lag("activity_type").over(history).alias("prev"), "activity_type")
-    steps = following.where(F.col("prev").isNotNull()).select(
-        *undirected(F.col("prev"), F.col("activity_type")), F.lit(1).cast("bigint").alias("w"))
-    loops = groups.where(F.col("n") > 1).select(
-        F.col("activity_type").alias("a"), F.col("activity_type").alias("b"), (F.col("n") - 1).alias("w"))
-    return steps.unionAll(loops).groupBy("a", "b").agg(F.sum("w").cast("bigint").alias("weight"))
+    following = groups.select(F.lag("activity_type").over(history).alias("prev"), "activity_type", "n")
+    # few rows from here on: one per pair of types
+    pairs = following.groupBy("prev", "activity_type").agg(F.count("prev").alias("steps"), F.sum(F.col("n") - 1).alias("loops"))
+    edges = pairs.select(F.inline(F.array(
+        F.struct(*undirected(F.coalesce("prev", "activity_type"), F.col("activity_type")), F.col("steps").alias("w")),
+        F.struct(F.col("activity_type").alias("a"), F.col("activity_type").alias("b"), F.col("loops").alias("w")))))
+    return edges.where("w > 0").groupBy("a", "b").agg(F.sum("w").cast("bigint").alias("weight"))
 
 
 # ---------------------------------------------------------------- result statements (DuckDB)
