@@ -161,3 +161,12 @@ def test_activity_documents_round_trip(spark):
     doc = df.select(activity_json(df.columns).alias("d"))
     row = doc.select("d", activity_date_of("d").alias("back")).first()
     assert '"activity_date":"2020-02-29"' in row.d and row.back == dt.date(2020, 2, 29)
+
+
+def test_index_rows_are_sorted_before_they_become_documents(spark):
+    from gridlake.sources.files import activity_documents
+
+    rows = spark.sql("SELECT 'Billing' AS activity_type, 'Bill Issued' AS activity_subtype, id AS activity_id, "
+                     "date_add(DATE'2024-01-01', CAST(id AS INT)) AS activity_date, 2024 AS year, 1 AS month, 1 AS day FROM range(9)")
+    plan = activity_documents(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert 0 <= plan.index(" AS value#") < plan.index("Sort [index_name")
