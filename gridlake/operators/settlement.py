@@ -13,6 +13,8 @@ only the last charge and credit of each section are carried on to the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,13 +47,19 @@ def _entries(billing: DataFrame, payment: DataFrame) -> DataFrame:
     return bills.unionAll(payments).where("amount is not null")
 
 
-def allocate_payments(billing: DataFrame, payment: DataFrame) -> DataFrame:
+def allocate_payments(billing: DataFrame, payment: DataFrame,
+                      save: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows) -> DataFrame:
     """One row per charge and credit of a customer that share money, from the
     landed tables.  Charges are bills above zero; credits are payments and
     bills below zero.  What stays unpaid of a charge has no credit; what is
-    left of a credit has no bill.  Rows landed identically count once."""
-    placed = with_total_before(_entries(billing, payment), ["business_partner_no", "side"], ["date", "kind"], "number", ["amount"], "amount", "start")
-    sizes = placed.groupBy("business_partner_no").agg(
+    left of a credit has no bill.  Rows landed identically count once.
+
+    ``save`` takes the name and rows of each step that later ones read several
+    times and returns them.  One that writes them and reads them back keeps
+    amounts and dates from being parsed, and totals from being made, again."""
+    entries = save("entries", _entries(billing, payment))
+    placed = save("placed", with_total_before(entries, ["business_partner_no", "side"], ["date", "kind"], "number", ["amount"], "amount", "start"))
+    sizes = entries.groupBy("business_partner_no").agg(
         F.count("*").alias("rows"), *(F.coalesce(F.sum(F.when(F.col("side") == side, F.col("amount"))), F.lit(0)).cast(_TOTAL).alias(side)
                                       for side in ("charge", "credit")))
     # behind its last charge and its last credit, a customer has an endless one without a number

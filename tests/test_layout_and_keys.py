@@ -118,3 +118,24 @@ def test_joins_split_a_busy_customer(spark, sf0001, shuffled_joins):
     for made in (rate_bills(readings, partner, contract, profiles), gen.derive_payments(bills, partner, profiles, "2025-01-01")):
         assert len(made.collect()) > 50000
         assert "skewed" in made._jdf.queryExecution().executedPlan().toString()
+
+
+def test_activity_graph_reads_the_timeline_once(spark):
+    timeline = spark.range(40).select((F.col("id") % 3).alias("business_partner_no"), F.lit(dt.date(2024, 1, 1)).alias("activity_date"),
+                                      F.when(F.col("id") % 2 == 0, "Billing").otherwise("Switch").alias("activity_type"))
+    steps = graph.activity_graph(timeline)
+    assert steps._jdf.queryExecution().sparkPlan().toString().count("Range (") == 1
+    assert {(r.a, r.b): r.weight for r in steps.collect()} == {("Billing", "Billing"): 17, ("Billing", "Switch"): 3, ("Switch", "Switch"): 17}
+
+
+def test_allocation_parses_landed_tables_once(spark, sf0001):
+    read = jobs.allocate_payments(spark, sf0001).inputFiles()
+    assert read and not any(name.endswith(("/billing.parquet", "/payment.parquet")) for name in read)
+
+
+def test_streamed_portions_are_kept_as_plain_columns(spark, sf0001, monkeypatch):
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.dtypes) or persist(self, *level))
+    jobs.stream_customer_attributes(spark, sf0001)
+    assert kept and not any(kind.startswith("struct") for columns in kept for _, kind in columns)
